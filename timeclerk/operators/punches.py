@@ -135,9 +135,10 @@ def flag_drivers(
 ) -> DataFrame:
     """Add is_driver (never null) by exact key match; the row count does not change.
 
-    `driver_keys` must hold distinct keys (see `timeclerk.sources.drivers.load_drivers`).
+    `driver_keys` must hold distinct keys in a column named `key` (see
+    `timeclerk.sources.drivers.load_drivers`).
     """
-    keys = driver_keys.select(F.col("account_id").alias(key), F.lit(True).alias("_drv"))
+    keys = driver_keys.select(F.col(key), F.lit(True).alias("_drv"))
     out = df.join(checked_broadcast(keys, broadcast_rows), key, "left")
     return out.withColumn("is_driver", F.coalesce(F.col("_drv"), F.lit(False))).drop("_drv")
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
-from timeclerk.operators import attendance, punches, quality
+from timeclerk.operators import attendance, deductions, leave, punches, quality
 from timeclerk.sources import drivers, sheets, tables
 
 
@@ -100,3 +100,80 @@ class SwipeData:
     @cached_property
     def bounds(self):
         return attendance.date_bounds(self.valid)
+
+
+class LeaveData:
+    """Leave grids of one data set folder, optionally with the swipe data for class lookups."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        swipes: SwipeData | None = None,
+        with_drivers: bool = True,
+        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    ):
+        self.spark = spark
+        self.base_dir = base_dir
+        self.swipes = swipes
+        self.with_drivers = with_drivers
+        self.broadcast_rows = broadcast_rows
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return tables.leave_rows(self.spark, self.base_dir)
+
+    @cached_property
+    def layout(self) -> DataFrame:
+        return leave.leave_file_layout(self.rows)
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        return leave.fill_down(self.rows, self.layout, self.broadcast_rows)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return leave.with_entries(leave.leave_grid_cells(self.grid))
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        return leave.leave_entries(self.cells)
+
+    @cached_property
+    def typed(self) -> DataFrame:
+        return leave.typed_entries(self.entries)
+
+    @cached_property
+    def days(self) -> DataFrame:
+        return leave.leave_days(self.typed)
+
+    @cached_property
+    def priced(self) -> DataFrame:
+        return deductions.leave_deductions(self.days)
+
+    @cached_property
+    def lookup(self) -> DataFrame | None:
+        if self.swipes is None:
+            return None
+        return deductions.class_lookup(self.swipes.day_stats)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return deductions.enrich_leave(self.priced, self.lookup, self.broadcast_rows)
+
+    @cached_property
+    def driver_emp_keys(self) -> DataFrame:
+        listing = tables.driver_list(self.spark, self.base_dir) if self.with_drivers else None
+        return drivers.load_drivers(listing, self.spark, key="emp_id")
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return deductions.leave_monthly_summary(self.enriched, self.driver_emp_keys, self.broadcast_rows)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return (
+            leave.leave_file_rejects(self.layout)
+            .unionByName(leave.past_month_end(self.grid))
+            .unionByName(leave.amount_over_max(self.entries))
+        )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DRIVER_KEYS_SCHEMA = T.StructType(
-    [T.StructField("account_id", T.StringType()), T.StructField("is_driver", T.BooleanType())]
-)
+
+def _keys_schema(key: str) -> T.StructType:
+    return T.StructType([T.StructField(key, T.StringType()), T.StructField("is_driver", T.BooleanType())])
 
 
 def drop_empty(df: DataFrame) -> DataFrame:
@@ -29,16 +29,17 @@ def drop_empty(df: DataFrame) -> DataFrame:
 def load_drivers(listing: DataFrame | None, spark: SparkSession | None = None, key: str = "account_id") -> DataFrame:
     """Distinct non-null driver keys, compared exactly as written, with is_driver true.
 
-    A missing list (None) or a list without the key column gives an empty
-    frame with the same schema.
+    The key column keeps its name (account_id for attendance, emp_id for leave
+    deductions).  A missing list (None) or a list without the key column gives
+    an empty frame with the same schema.
     """
     if listing is None or key not in listing.columns:
         if spark is None:
             spark = listing.sparkSession if listing is not None else SparkSession.getActiveSession()
-        return spark.createDataFrame([], DRIVER_KEYS_SCHEMA)
+        return spark.createDataFrame([], _keys_schema(key))
     return (
         listing.filter(F.col(key).isNotNull())
-        .select(F.col(key).alias("account_id"))
+        .select(F.col(key))
         .distinct()
         .withColumn("is_driver", F.lit(True))
     )
