@@ -18,12 +18,14 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +47,10 @@ _DECODED_SCHEMA = T.StructType(
     [f if f.name != "modified" else T.StructField("modified", T.TimestampType()) for f in SHEET_ROWS_SCHEMA.fields]
 )
 
+# The decoder runs in Python workers, which may not have this package installed:
+# its functions travel with the task instead of being imported there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
