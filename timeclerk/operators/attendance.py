@@ -1,8 +1,9 @@
 """Attendance views over integrated day rows: date lists, the gap-filled calendar and its figures.
 
 The calendar is identities x days by definition, so it is generated per
-identity with `explode(sequence(first, last))` from the two bounds of the swipe
-dates (a single-row result), never with a cross join.  Figures that only need
+identity with `explode(sequence(first, last))`, where the two bounds of the
+swipe dates are scalar subqueries (Spark evaluates them once, merged into one
+aggregation), never with a cross join.  Figures that only need
 counts over the calendar (totals, per-employee rows, absence runs, class
 rates) are computed from the integrated rows and the number of spine days,
 which is the same result without materializing identities x days.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeclerk.functions.dates import (
@@ -21,7 +22,7 @@ from timeclerk.functions.dates import (
     weekday_sunday0,
     weekday_zh_sunday_first,
 )
-from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
+from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.operators.punches import IDENTITY, flag_drivers
 
 DRIVER_MARK = " (司機)"  # appended to a driver's name in employee listings
@@ -31,10 +32,13 @@ PRINT_EMPTY = "－"  # U+FF0D, printed where a day has no swipes
 # ---------------------------------------------------------------- dates
 
 
-def date_bounds(valid: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """Earliest and latest swipe date (one row computed on the cluster)."""
-    row = valid.agg(F.min("punch_date"), F.max("punch_date")).first()
-    return row[0], row[1]
+def date_bounds(valid: DataFrame) -> tuple[Column, Column]:
+    """Earliest and latest swipe date as lazy scalar subqueries (null without swipes)."""
+    return valid.agg(F.min("punch_date")).scalar(), valid.agg(F.max("punch_date")).scalar()
+
+
+def _as_col(d: Column | dt.date | None) -> Column:
+    return d if isinstance(d, Column) else F.lit(d).cast("date")
 
 
 def date_spine(valid: DataFrame) -> DataFrame:
@@ -82,23 +86,14 @@ def identities(integrated: DataFrame) -> DataFrame:
     return integrated.select(*IDENTITY).distinct()
 
 
-def attendance_calendar(
-    integrated: DataFrame,
-    first: dt.date | None,
-    last: dt.date | None,
-) -> DataFrame:
+def attendance_calendar(integrated: DataFrame, first: Column | dt.date | None, last: Column | dt.date | None) -> DataFrame:
     """Every identity that ever swiped, on every day from `first` to `last`.
 
     The matching integrated row is found on account, class (null equal to
     null) and date; gaps get '' and 0.  Rostered people who never swiped are
     absent.
     """
-    spark = integrated.sparkSession
-    if first is None or last is None:
-        schema = "emp_id string, account_id string, name string, shift_class string, date date, " \
-                 "weekday_zh string, times_text string, punch_count int"
-        return spark.createDataFrame([], schema)
-    cal = identities(integrated).withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    cal = identities(integrated).withColumn("date", F.explode(F.sequence(_as_col(first), _as_col(last))))
     rows = integrated.select(
         F.col("account_id").alias("_acc"), F.col("shift_class").alias("_cls"), F.col("punch_date").alias("_d"),
         F.array_join("punch_times", ", ").alias("_times"), F.size("punch_times").alias("_n"),
@@ -128,12 +123,12 @@ def attendance_sheet(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _spine_days(first: dt.date | None, last: dt.date | None) -> int:
-    return 0 if first is None or last is None else (last - first).days + 1
+def _spine_days(first: Column | dt.date | None, last: Column | dt.date | None) -> Column:
+    return F.coalesce(F.datediff(_as_col(last), _as_col(first)) + 1, F.lit(0))
 
 
 def attendance_totals(
-    integrated: DataFrame, driver_keys: DataFrame, first: dt.date | None, last: dt.date | None,
+    integrated: DataFrame, driver_keys: DataFrame, first: Column | dt.date | None, last: Column | dt.date | None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Headline figures of the calendar, computed from its identities and the spine length.
@@ -146,21 +141,21 @@ def attendance_totals(
     ids = flag_drivers(identities(integrated), driver_keys, broadcast_rows=broadcast_rows)
     agg = ids.agg(
         F.count_distinct("emp_id").alias("employee_count"),
-        (F.count(F.lit(1)) * F.lit(days)).cast("bigint").alias("calendar_rows"),
+        (F.count(F.lit(1)) * days).cast("bigint").alias("calendar_rows"),
         F.count(F.lit(1)).alias("_ids"),
         F.count_distinct(F.when(F.col("is_driver"), F.col("account_id"))).alias("driver_accounts"),
     )
     has = F.col("_ids") > 0
     return agg.select(
         "employee_count", "calendar_rows",
-        F.when(has, F.lit(first).cast("date")).alias("first_date"),
-        F.when(has, F.lit(last).cast("date")).alias("last_date"),
+        F.when(has, _as_col(first)).alias("first_date"),
+        F.when(has, _as_col(last)).alias("last_date"),
         "driver_accounts",
     )
 
 
 def employee_attendance(
-    integrated: DataFrame, driver_keys: DataFrame, first: dt.date | None, last: dt.date | None,
+    integrated: DataFrame, driver_keys: DataFrame, first: Column | dt.date | None, last: Column | dt.date | None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per non-null emp_id: accounts, names (driver-marked), classes, rows with swipes and all rows.
@@ -179,7 +174,7 @@ def employee_attendance(
         F.collect_set("shift_class").alias("_classes"),
         F.collect_list(F.struct("name", "is_driver")).alias("_names"),
         F.sum("present").alias("rows_with_punches"),
-        (F.count(F.lit(1)) * F.lit(days)).cast("bigint").alias("total_rows"),
+        (F.count(F.lit(1)) * days).cast("bigint").alias("total_rows"),
     )
     names = F.array_distinct(F.transform(F.filter("_names", lambda x: x.getField("name").isNotNull()),
                                          lambda x: x.getField("name")))
@@ -200,7 +195,9 @@ def employee_attendance(
     )
 
 
-def absence_streaks(integrated: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+def absence_streaks(
+    integrated: DataFrame, first: Column | dt.date | None, last: Column | dt.date | None
+) -> DataFrame:
     """Per (account, class): runs of consecutive calendar days without swipes.
 
     The present dates of an identity (at most one per spine day) are sorted in
@@ -208,13 +205,12 @@ def absence_streaks(integrated: DataFrame, first: dt.date | None, last: dt.date
     the last, is a run.  gap_runs counts them, longest_gap_days is the longest
     (0 when none) and longest_gap_start its first date, earliest on ties.
     """
-    schema = "account_id string, shift_class string, gap_runs bigint, longest_gap_days bigint, longest_gap_start date"
-    if first is None or last is None:
-        return integrated.sparkSession.createDataFrame([], schema)
     per = integrated.groupBy("account_id", "shift_class").agg(
         F.array_sort(F.collect_set("punch_date")).alias("_d")
     )
-    bounds = F.concat(F.array(F.date_sub(F.lit(first), 1)), F.col("_d"), F.array(F.date_add(F.lit(last), 1)))
+    bounds = F.concat(
+        F.array(F.date_sub(_as_col(first), 1)), F.col("_d"), F.array(F.date_add(_as_col(last), 1))
+    )
     n = F.size(bounds)
     gaps = F.filter(
         F.zip_with(
@@ -236,15 +232,12 @@ def absence_streaks(integrated: DataFrame, first: dt.date | None, last: dt.date
 
 
 def attendance_rate_by_class(
-    integrated: DataFrame, first: dt.date | None, last: dt.date | None
+    integrated: DataFrame, first: Column | dt.date | None, last: Column | dt.date | None
 ) -> DataFrame:
     """Per shift class and spine day: identities of the class, how many swiped, and the share."""
-    schema = "shift_class string, date date, identities bigint, present bigint, rate double"
-    if first is None or last is None:
-        return integrated.sparkSession.createDataFrame([], schema)
     classed = integrated.filter(F.col("shift_class").isNotNull())
     sizes = identities(classed).groupBy("shift_class").agg(F.count(F.lit(1)).alias("identities"))
-    grid = sizes.withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    grid = sizes.withColumn("date", F.explode(F.sequence(_as_col(first), _as_col(last))))
     present = classed.groupBy("shift_class", F.col("punch_date").alias("date")).agg(
         F.count_if(F.col("punch_count") > 0).alias("present")
     )

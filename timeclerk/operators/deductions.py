@@ -58,11 +58,16 @@ def enrich_leave(
 ) -> DataFrame:
     """Attach shift_class by exact emp_id; null when unmatched, '-' when there is no lookup.
 
-    An empty lookup counts as no lookup; the emptiness check reads one row.
+    An empty lookup counts as no lookup.  Both the lookup and its emptiness are
+    lazy: the emptiness is a scalar subquery, and the join size is left to
+    adaptive execution, because the lookup is derived from the whole swipe
+    table and counting it up front would compute that table twice.
     """
-    if lookup is None or lookup.isEmpty():
+    if lookup is None:
         return priced.withColumn("shift_class", F.lit(NO_CLASS))
-    return priced.join(checked_broadcast(lookup, broadcast_rows), "emp_id", "left")
+    has_lookup = lookup.select(F.count(F.lit(1)) > 0).scalar()
+    joined = priced.join(lookup.select("emp_id", F.col("shift_class").alias("_cls")), "emp_id", "left")
+    return joined.withColumn("shift_class", F.when(has_lookup, F.col("_cls")).otherwise(F.lit(NO_CLASS))).drop("_cls")
 
 
 def leave_detail(priced: DataFrame) -> DataFrame:

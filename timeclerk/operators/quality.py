@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timeclerk.functions.dates import clock_time_text, roc_date_text
-from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
+from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.functions.text import blank_to_null, decimal_value, ustrip
 
 ERRORS = "errors"
@@ -201,7 +201,9 @@ def validate_until_error(
 
     The stop row of each file is found with one `min` over a struct of the
     ordering columns (no window, no sort of the data); the one-row-per-file
-    result joins back to the valid rows.
+    result joins back to the valid rows.  It is derived from the whole checked
+    table, so its size is left to adaptive execution, which broadcasts it from
+    the measured size instead of computing it twice for an up-front count.
     """
     pos = F.struct(*[F.col(c) for c in order])
     stops = rejected_rows(checked).groupBy("file").agg(
@@ -217,7 +219,7 @@ def validate_until_error(
         ).alias("stop")
     )
     valid = valid_rows(checked).withColumn("_pos", pos)
-    joined = valid.join(checked_broadcast(stops, broadcast_rows), "file", "left")
+    joined = valid.join(stops, "file", "left")
     stop = F.col("stop")
     return joined.filter(stop.isNull() | (F.col("_pos") < stop.getField("pos"))).select(
         "file",
