@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 # 0x1C-0x1F, NEL, no-break space, Ogham space mark, the U+2000 spaces, line and
 # paragraph separators, narrow no-break space, medium math space and the
 # ideographic space U+3000 that CJK spreadsheets often contain.  Spark's `trim`
-# only removes ASCII spaces, so stripping uses this class instead.  The same
+# only removes ASCII spaces.  This class is for regular expressions; the same
 # pattern text is valid in Java regex and RE2.
 WHITESPACE_CLASS = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain set, for btrim (no regular expression per row).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Full-width digits and their ASCII counterparts, in order.
 FULLWIDTH_DIGITS = "０１２３４５６７８９"
@@ -36,7 +41,7 @@ def col_of(c: Column | str) -> Column:
 
 def ustrip(c: Column | str) -> Column:
     """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

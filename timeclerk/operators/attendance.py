@@ -89,24 +89,24 @@ def identities(integrated: DataFrame) -> DataFrame:
 def attendance_calendar(integrated: DataFrame, first: Column | dt.date | None, last: Column | dt.date | None) -> DataFrame:
     """Every identity that ever swiped, on every day from `first` to `last`.
 
-    The matching integrated row is found on account, class (null equal to
-    null) and date; gaps get '' and 0.  Rostered people who never swiped are
-    absent.
+    Days with swipes are the integrated rows themselves (times joined by ', ');
+    the other days get '' and 0.  Only the narrow (identity, date) pairs are
+    shuffled to find each identity's missing days, so the time lists never
+    move and no join is needed.  Rostered people who never swiped are absent.
     """
-    cal = identities(integrated).withColumn("date", F.explode(F.sequence(_as_col(first), _as_col(last))))
-    rows = integrated.select(
-        F.col("account_id").alias("_acc"), F.col("shift_class").alias("_cls"), F.col("punch_date").alias("_d"),
-        F.array_join("punch_times", ", ").alias("_times"), F.size("punch_times").alias("_n"),
+    present = integrated.select(
+        *IDENTITY, F.col("punch_date").alias("date"),
+        F.array_join("punch_times", ", ").alias("times_text"), F.size("punch_times").cast("int").alias("punch_count"),
     )
-    cond = (
-        (F.col("account_id") == F.col("_acc")) & F.col("shift_class").eqNullSafe(F.col("_cls"))
-        & (F.col("date") == F.col("_d"))
+    per_identity = integrated.groupBy(*IDENTITY).agg(F.collect_set("punch_date").alias("_dates")).withColumn(
+        "_spine", F.sequence(_as_col(first), _as_col(last))
     )
-    joined = cal.join(rows, cond, "left")
-    return joined.select(
-        *IDENTITY, "date", weekday_zh_sunday_first("date").alias("weekday_zh"),
-        F.coalesce("_times", F.lit("")).alias("times_text"),
-        F.coalesce("_n", F.lit(0)).cast("int").alias("punch_count"),
+    gaps = per_identity.select(
+        *IDENTITY, F.explode(F.filter("_spine", lambda d: ~F.array_contains(F.col("_dates"), d))).alias("date"),
+        F.lit("").alias("times_text"), F.lit(0).alias("punch_count"),
+    )
+    return present.unionByName(gaps).select(
+        *IDENTITY, "date", weekday_zh_sunday_first("date").alias("weekday_zh"), "times_text", "punch_count",
     )
 
 
@@ -208,9 +208,10 @@ def absence_streaks(
     per = integrated.groupBy("account_id", "shift_class").agg(
         F.array_sort(F.collect_set("punch_date")).alias("_d")
     )
-    bounds = F.concat(
-        F.array(F.date_sub(_as_col(first), 1)), F.col("_d"), F.array(F.date_add(_as_col(last), 1))
+    per = per.withColumn(
+        "_b", F.concat(F.array(F.date_sub(_as_col(first), 1)), F.col("_d"), F.array(F.date_add(_as_col(last), 1)))
     )
+    bounds = F.col("_b")
     n = F.size(bounds)
     gaps = F.filter(
         F.zip_with(

@@ -57,27 +57,46 @@ def roster_conflicts(valid_roster: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- day aggregation
 
 
+def time_key(t: Column) -> Column:
+    """HH:MM:SS as the integer HHMMSS, which orders like the time."""
+    return F.translate(t, ":", "").cast("int")
+
+
+def time_text(k: Column) -> Column:
+    """The integer HHMMSS back as HH:MM:SS text."""
+    s = F.lpad(k.cast("string"), 6, "0")
+    return F.concat_ws(":", F.substring(s, 1, 2), F.substring(s, 3, 2), F.substring(s, 5, 2))
+
+
 def day_stats(valid: DataFrame) -> DataFrame:
     """First time, last time and swipe count per (account_id, punch_date).
 
-    Pure partial aggregation: a hot account is combined on the map side.
+    Times are aggregated as integers so Spark uses a hash aggregate with
+    map-side partial aggregation (a hot account is combined before the
+    shuffle); text min/max would force a sort-based aggregate.
     """
-    return valid.groupBy(*DAY_KEY).agg(
-        F.min("punch_time").alias("first_time"),
-        F.max("punch_time").alias("last_time"),
-        F.count(F.lit(1)).cast("int").alias("punch_count"),
+    k = time_key(F.col("punch_time"))
+    agg = valid.groupBy(*DAY_KEY).agg(
+        F.min(k).alias("_first"), F.max(k).alias("_last"), F.count(F.lit(1)).cast("int").alias("punch_count")
     )
+    return agg.select(*DAY_KEY, time_text(F.col("_first")).alias("first_time"),
+                      time_text(F.col("_last")).alias("last_time"), "punch_count")
 
 
 def day_time_counts(valid: DataFrame) -> DataFrame:
     """Per (account_id, punch_date): sorted (punch_time, swipes) pairs and the day statistics."""
     per_second = valid.groupBy(*DAY_KEY, "punch_time").agg(F.count(F.lit(1)).alias("swipes"))
-    return per_second.groupBy(*DAY_KEY).agg(
+    days = per_second.groupBy(*DAY_KEY).agg(
         F.array_sort(F.collect_list(F.struct("punch_time", "swipes"))).alias("time_counts"),
-        F.min("punch_time").alias("first_time"),
-        F.max("punch_time").alias("last_time"),
         F.sum("swipes").cast("int").alias("punch_count"),
     )
+    tc = F.col("time_counts")
+    return days.select(
+        *DAY_KEY, "time_counts",
+        F.get(tc, 0).getField("punch_time").alias("first_time"),
+        F.element_at(tc, -1).getField("punch_time").alias("last_time"),
+        "punch_count",
+    )
 
 
 def expand_times(time_counts: Column) -> Column:
