@@ -287,3 +287,41 @@ def night_meal_summary(spark: SparkSession, base_dir: str, threshold: str = allo
 
 def night_meal_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return allowance.night_meal_totals(night_meal_summary(spark, base_dir))
+
+
+# ---------------------------------------------------------------- work segments
+
+
+def _segments(spark: SparkSession, base_dir: str):
+    from timeclerk.operators import shifts
+
+    d = SwipeData(spark, base_dir)
+    rules = shifts.sample_rules(spark)
+    return d, rules, shifts.shift_segments(d.compact, rules)
+
+
+def shift_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's swipes paired into segments and matched to the class's segment rules."""
+    return _segments(spark, base_dir)[2]
+
+
+def rest_gap_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rest between consecutive segments of a day, flagged when under thirty minutes."""
+    from timeclerk.operators import shifts
+
+    return shifts.rest_gap_check(_segments(spark, base_dir)[2])
+
+
+def segment_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late, early, short, open and missing segments and short rests, with severity."""
+    from timeclerk.operators import shifts
+
+    d, rules, segs = _segments(spark, base_dir)
+    return shifts.segment_anomalies(segs, rules, d.day_stats)
+
+
+def overtime_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regular, overtime and rate-weighted overtime hours per account, day and class."""
+    from timeclerk.operators import shifts
+
+    return shifts.overtime_hours(_segments(spark, base_dir)[2])
