@@ -39,14 +39,18 @@ def clock_time_text(raw: Column | str, accept_hhmm: bool = False) -> Column:
     as it is and fails validation.
     """
     s = ustrip(raw)
-    out = F.when(s == "", F.lit(None).cast("string")).when(
-        s.rlike(r"^[0-9]{6}$"), F.regexp_replace(s, r"^(\d{2})(\d{2})(\d{2})$", "$1:$2:$3")
-    )
+    hh, mm, ss = F.substring(s, 1, 2), F.substring(s, 3, 2), F.substring(s, 5, 2)
+    out = F.when(s == "", F.lit(None).cast("string")).when(s.rlike(r"^[0-9]{6}$"), F.concat_ws(":", hh, mm, ss))
     if accept_hhmm:
-        out = out.when(s.rlike(r"^[0-9]{4}$"), F.regexp_replace(s, r"^(\d{2})(\d{2})$", "$1:$2:00"))
+        out = out.when(s.rlike(r"^[0-9]{4}$"), F.concat_ws(":", hh, mm, F.lit("00")))
     return out.otherwise(s)
 
 
+def iso_date(text: Column) -> Column:
+    """A yyyy-MM-dd text as a date, null when it is no calendar date (2025-02-30)."""
+    return text.try_cast("date")
+
+
 def weekday_sunday0(d: Column | str) -> Column:
     """Weekday number with Sunday 0 through Saturday 6."""
     return F.dayofweek(col_of(d)) - 1

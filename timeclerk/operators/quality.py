@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from timeclerk.functions.dates import clock_time_text, roc_date_text
+from timeclerk.functions.dates import clock_time_text, iso_date, roc_date_text
 from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.functions.text import blank_to_null, decimal_value, ustrip
 
@@ -88,7 +88,7 @@ def punch_rules(date_text: Column, time_text: Column) -> list[Rule]:
             "punch_date",
             F.when(date_text.isNull(), F.lit("punch_date is required"))
             .when(~date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.lit("punch_date must look like YYYY-MM-DD"))
-            .when(F.try_to_date(date10, "yyyy-MM-dd").isNull(), F.lit("punch_date is not a calendar date")),
+            .when(iso_date(date10).isNull(), F.lit("punch_date is not a calendar date")),
         ),
         Rule(
             "punch_time",
@@ -125,7 +125,7 @@ def check_punches(records: DataFrame, accept_hhmm: bool = False) -> DataFrame:
             "v_emp_id": blank_to_null("emp_id"),
             "v_account_id": ustrip("account_id"),
             "v_name": blank_to_null("name"),
-            "v_punch_date": F.try_to_date(F.substring("date_text", 1, 10), "yyyy-MM-dd"),
+            "v_punch_date": iso_date(F.substring("date_text", 1, 10)),
             "v_punch_time": F.substring("time_text", 1, 8),
         }
     )

@@ -7,17 +7,35 @@ raw tables and repeated use inside a job can be cached or written once.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
+from timeclerk.plans.workspace import run_dir
 from timeclerk.operators import attendance, deductions, leave, punches, quality
 from timeclerk.sources import drivers, sheets, tables
 
 
+def staged(df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write `df` once under the shared checkpoint folder and read it back.
+
+    Reports that use the clean swipes several times (date bounds, identities,
+    day rows, lookups) then read this copy instead of parsing the exports
+    again, and a lost executor recomputes from it rather than from the raw rows.
+    """
+    path = os.path.join(run_dir(df.sparkSession, job), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class SwipeData:
-    """Swipe exports, roster and driver list of one data set folder, as lazy plans."""
+    """Swipe exports, roster and driver list of one data set folder.
+
+    With `stage` (the default) the validated swipes and the roster lines are
+    written once and read back; without it everything stays one lazy plan.
+    """
 
     def __init__(
         self,
@@ -26,12 +44,14 @@ class SwipeData:
         accept_hhmm: bool = False,
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         with_drivers: bool = True,
+        stage: bool = True,
     ):
         self.spark = spark
         self.base_dir = base_dir
         self.accept_hhmm = accept_hhmm
         self.broadcast_rows = broadcast_rows
         self.with_drivers = with_drivers
+        self.stage = stage
 
     # raw tables
     @cached_property
@@ -57,7 +77,8 @@ class SwipeData:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return quality.typed_punches(self.checked)
+        valid = quality.typed_punches(self.checked)
+        return staged(valid, "swipes", "valid") if self.stage else valid
 
     # roster and drivers
     @cached_property
@@ -70,7 +91,8 @@ class SwipeData:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return punches.roster_lines(self.valid_roster)
+        lines = punches.roster_lines(self.valid_roster)
+        return staged(lines, "swipes", "roster_lines") if self.stage else lines
 
     @cached_property
     def driver_keys(self) -> DataFrame:

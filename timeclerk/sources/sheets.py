@@ -85,8 +85,21 @@ def header_positions(
     )
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give per-row parsing at least one partition per task slot.
+
+    A small table stored as one Parquet row group is read by one task, so all
+    its parsing would run on one core.  Such a scan is spread round-robin
+    before the header join (filters on the parsed values are pushed into that
+    join, so spreading later would pull them back into the single task); a
+    large table already arrives in many splits and is left where it is read.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(slots) if rows.rdd.getNumPartitions() < slots else rows
+
+
 def _attach_positions(data: DataFrame, positions: DataFrame, broadcast_rows: int) -> DataFrame:
-    return data.join(checked_broadcast(positions, broadcast_rows), KEY, "inner")
+    return spread(data).join(checked_broadcast(positions, broadcast_rows), KEY, "inner")
 
 
 def scan_paged_export(
