@@ -34,10 +34,42 @@ PAIRS = {
     "leave_days": (leave_queries.leave_days, reference_sql.LEAVE_RECORDS_SQL),
     "leave_deductions": (leave_queries.leave_deductions, reference_sql.PRICED_LEAVE_SQL),
     "leave_totals": (leave_queries.leave_totals, reference_sql.LEAVE_PERIOD_TOTALS_SQL),
+    "scan_paged_export": (swipe_queries.scan_paged_export, reference_sql.SWIPE_RECORDS_SQL),
+    "normalize_roc_dates": (swipe_queries.normalize_roc_dates, reference_sql.NORMALIZED_DATES_SQL),
+    "normalize_clock_times": (swipe_queries.normalize_clock_times, reference_sql.NORMALIZED_TIMES_SQL),
+    "rejects_by_file": (swipe_queries.rejects_by_file, reference_sql.REJECTS_PER_FILE_SQL),
+    "export_file_stats": (swipe_queries.export_file_stats, reference_sql.EXPORT_FILE_FIGURES_SQL),
+    "scan_sheet_table": (swipe_queries.scan_sheet_table, reference_sql.ROSTER_TABLE_SQL),
+    "validate_roster": (swipe_queries.validate_roster, reference_sql.VALID_ROSTER_SQL),
+    "roster_conflicts": (swipe_queries.roster_conflicts, reference_sql.ROSTER_CONFLICTS_SQL),
+    "load_drivers": (swipe_queries.load_drivers, reference_sql.DRIVER_KEYS_SQL),
+    "validate_drivers": (swipe_queries.validate_drivers, reference_sql.VALID_DRIVERS_SQL),
+    "punch_sequence": (swipe_queries.punch_sequence, reference_sql.PUNCH_POSITIONS_SQL),
+    "punch_times_wide": (swipe_queries.punch_times_wide, reference_sql.WIDE_TIMES_SQL),
+    "daily_punches": (swipe_queries.daily_punches, reference_sql.ONE_DAY_ROWS_SQL),
+    "daily_totals": (swipe_queries.daily_totals, reference_sql.ONE_DAY_TOTALS_SQL),
+    "search_employees": (swipe_queries.search_employees, reference_sql.IDENTITY_SEARCH_SQL),
+    "attendance_sheet": (swipe_queries.attendance_sheet, reference_sql.PRINT_SHEET_SQL),
+    "attendance_totals": (swipe_queries.attendance_totals, reference_sql.CALENDAR_FIGURES_SQL),
+    "employee_attendance": (swipe_queries.employee_attendance, reference_sql.EMPLOYEE_FIGURES_SQL),
+    "attendance_rate_by_class": (swipe_queries.attendance_rate_by_class, reference_sql.CLASS_RATES_SQL),
+    "absence_streaks": (swipe_queries.absence_streaks, reference_sql.ABSENCE_RUNS_SQL),
+    "fill_down": (leave_queries.fill_down, reference_sql.GRID_FILL_SQL),
+    "leave_types": (leave_queries.leave_types, reference_sql.LEAVE_LABELS_SQL),
+    "leave_rest_days": (leave_queries.leave_rest_days, reference_sql.LEAVE_REST_SQL),
+    "leave_unparsed": (leave_queries.leave_unparsed, reference_sql.UNREADABLE_CELLS_SQL),
+    "leave_overlaps": (leave_queries.leave_overlaps, reference_sql.SAME_DAY_LEAVE_SQL),
+    "leave_detail": (leave_queries.leave_detail, reference_sql.LEAVE_LINES_SQL),
+    "enrich_leave": (leave_queries.enrich_leave, reference_sql.CLASS_ENRICHED_LEAVE_SQL),
+    "leave_monthly_summary": (leave_queries.leave_monthly_summary, reference_sql.MONTHLY_LEAVE_SUMMARY_SQL),
+    "leave_deduction_rollup": (leave_queries.leave_deduction_rollup, reference_sql.DEDUCTION_ROLLUP_SQL),
+    "leave_punch_conflicts": (leave_queries.leave_punch_conflicts, reference_sql.LEAVE_SWIPE_CONFLICTS_SQL),
+    "leave_rejects": (leave_queries.leave_rejects, reference_sql.LEAVE_PROBLEMS_SQL),
 }
 
 DUCK_TO_SPARK = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DATE": "date", "BOOLEAN": "boolean",
-                 "VARCHAR[]": "array<string>", "DECIMAL(18,6)": "decimal(18,6)"}
+                 "VARCHAR[]": "array<string>", "DECIMAL(18,6)": "decimal(18,6)", "DOUBLE": "double",
+                 "INTEGER[]": "array<int>", "TIMESTAMP": "timestamp_ntz"}
 
 
 def _norm(v):

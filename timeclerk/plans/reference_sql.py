@@ -334,3 +334,272 @@ SELECT period, count(*) AS record_count, count(DISTINCT emp_id) AS employee_coun
        CAST(coalesce(sum(deduction), 0) AS BIGINT) AS total_deduction
 FROM priced GROUP BY period
 """)
+
+SWIPE_RECORDS_SQL = f"""
+WITH hdr AS (
+  SELECT file, sheet, {_pos('序號')} AS p_seq, {_pos('卡號')} AS p_emp, {_pos('公務帳號')} AS p_acc,
+         {_pos('身分證字號')} AS p_id, {_pos('人員姓名')} AS p_name, {_pos('刷卡日期')} AS p_date,
+         {_pos('刷卡時間')} AS p_time, {_pos('門禁名稱')} AS p_gate, {_pos('進出狀態')} AS p_dir
+  FROM punch_sheet_rows WHERE row_no = 6
+)
+SELECT r.file, r.sheet, r.row_no, r.cells[h.p_seq].value AS seq_no, r.cells[h.p_emp].value AS emp_id,
+       r.cells[h.p_acc].value AS account_id, r.cells[h.p_id].value AS id_number, r.cells[h.p_name].value AS name,
+       r.cells[h.p_date].value AS punch_date, r.cells[h.p_time].value AS punch_time,
+       r.cells[h.p_gate].value AS gate_name, r.cells[h.p_dir].value AS direction
+FROM punch_sheet_rows r JOIN hdr h ON r.file = h.file AND r.sheet = h.sheet
+WHERE r.row_no > 6
+  AND (h.p_seq IS NULL OR coalesce(regexp_full_match({_strip('r.cells[h.p_seq].value')}, {_DECIMAL}), false))
+"""
+
+NORMALIZED_DATES_SQL = _with(SWIPE_STEPS, "SELECT file, sheet, row_no, punch_date AS raw_date, date_text FROM norm")
+
+NORMALIZED_TIMES_SQL = _with(SWIPE_STEPS, "SELECT file, sheet, row_no, punch_time AS raw_time, time_text FROM norm")
+
+REJECTS_PER_FILE_SQL = _with(SWIPE_STEPS, """
+, per_file AS (
+  SELECT file, count(*) AS checked_count,
+         count(*) FILTER (WHERE ok_account AND ok_date AND ok_time AND ok_seq) AS valid_count,
+         count(*) FILTER (WHERE NOT (ok_account AND ok_date AND ok_time AND ok_seq)) AS rejected_count,
+         count(*) FILTER (WHERE NOT ok_account) AS f_account, count(*) FILTER (WHERE NOT ok_date) AS f_date,
+         count(*) FILTER (WHERE NOT ok_time) AS f_time, count(*) FILTER (WHERE NOT ok_seq) AS f_seq
+  FROM chk GROUP BY file
+)
+SELECT file, field, checked_count, valid_count, rejected_count, failed_count FROM (
+  SELECT file, 'account_id' AS field, checked_count, valid_count, rejected_count, f_account AS failed_count FROM per_file
+  UNION ALL SELECT file, 'punch_date', checked_count, valid_count, rejected_count, f_date FROM per_file
+  UNION ALL SELECT file, 'punch_time', checked_count, valid_count, rejected_count, f_time FROM per_file
+  UNION ALL SELECT file, 'seq_no', checked_count, valid_count, rejected_count, f_seq FROM per_file
+)
+""")
+
+EXPORT_FILE_FIGURES_SQL = _with(SWIPE_STEPS, """
+, raw AS (
+  SELECT file, max(modified) AS modified, count(DISTINCT sheet) AS sheet_count, count(*) AS sheet_rows
+  FROM punch_sheet_rows GROUP BY file
+),
+dat AS (
+  SELECT file, count(*) AS data_rows FROM chk GROUP BY file
+),
+val AS (
+  SELECT file, count(*) AS valid_rows, min(punch_date) AS first_date, max(punch_date) AS last_date FROM valid GROUP BY file
+)
+SELECT r.file, r.modified, r.sheet_count, r.sheet_rows, coalesce(d.data_rows, 0) AS data_rows,
+       coalesce(v.valid_rows, 0) AS valid_rows, v.first_date, v.last_date
+FROM raw r LEFT JOIN dat d ON r.file = d.file LEFT JOIN val v ON r.file = v.file
+""")
+
+ROSTER_TABLE_SQL = _with(SWIPE_STEPS, """
+SELECT file, sheet, row_no, shift_class, emp_id, name, account_id, shift_id FROM rtab
+""")
+
+VALID_ROSTER_SQL = _with(SWIPE_STEPS, """
+SELECT file, sheet, row_no, account_id, emp_id, name, shift_class, shift_id FROM vroster
+""")
+
+ROSTER_CONFLICTS_SQL = _with(SWIPE_STEPS, """
+SELECT account_id, count(*) AS line_count, count(DISTINCT shift_class) AS class_count,
+       array_to_string(list_sort(list(DISTINCT shift_class)), ', ') AS classes, count(DISTINCT emp_id) AS emp_id_count
+FROM vroster GROUP BY account_id HAVING count(*) > 1
+""")
+
+DRIVER_KEYS_SQL = """
+SELECT DISTINCT account_id, true AS is_driver FROM driver_list WHERE account_id IS NOT NULL
+"""
+
+VALID_DRIVERS_SQL = f"""
+SELECT {_strip('account_id')} AS account_id, {_blank_null('emp_id')} AS emp_id, {_blank_null('name')} AS name,
+       true AS is_driver
+FROM driver_list WHERE account_id IS NOT NULL AND length({_strip('account_id')}) > 0
+"""
+
+PUNCH_POSITIONS_SQL = _with(SWIPE_STEPS, """
+SELECT account_id, shift_class, punch_date, CAST(p AS INTEGER) AS position, punch_times[p] AS punch_time,
+       p % 2 = 1 AS is_odd
+FROM (SELECT *, unnest(generate_series(1, len(punch_times))) AS p FROM integ)
+""")
+
+WIDE_TIMES_SQL = _with(SWIPE_STEPS, """
+SELECT account_id, emp_id, name, shift_class, punch_date,
+""" + ",\n".join(f"       punch_times[{i}] AS punch_time_{i}" for i in range(1, 11)) + """,
+       CAST(greatest(len(punch_times) - 10, 0) AS INTEGER) AS extra_count
+FROM integ
+""")
+
+ONE_DAY_ROWS_SQL = _with(SWIPE_STEPS, """
+SELECT account_id, emp_id, name, shift_class, punch_date, array_to_string(punch_times, ', ') AS times_text,
+       CAST(len(punch_times) AS INTEGER) AS punch_count
+FROM integ WHERE strftime(punch_date, '%m-%d') = '02-03'
+""")
+
+ONE_DAY_TOTALS_SQL = _with(SWIPE_STEPS, """
+, d AS (SELECT * FROM flagged WHERE strftime(punch_date, '%m-%d') = '02-03')
+SELECT true AS is_total, CAST(NULL AS VARCHAR) AS shift_class, count(*) AS row_count,
+       count(DISTINCT shift_class) AS class_count, count(*) FILTER (WHERE is_driver) AS driver_rows FROM d
+UNION ALL
+SELECT false, shift_class, count(*), CAST(NULL AS BIGINT), count(*) FILTER (WHERE is_driver) FROM d GROUP BY shift_class
+""")
+
+IDENTITY_SEARCH_SQL = _with(SWIPE_STEPS, """
+SELECT DISTINCT emp_id, account_id, name, shift_class FROM integ
+WHERE contains(lower(concat_ws(' ', emp_id, account_id, name, shift_class)), 'a0000001')
+""")
+
+_CALENDAR = """
+, ids AS (SELECT DISTINCT emp_id, account_id, name, shift_class FROM integ),
+spine AS (SELECT CAST(unnest(generate_series(min(punch_date), max(punch_date), INTERVAL 1 DAY)) AS DATE) AS date FROM valid),
+cal AS (
+  SELECT i.emp_id, i.account_id, i.name, i.shift_class, s.date,
+         coalesce(array_to_string(g.punch_times, ', '), '') AS times_text,
+         CAST(coalesce(len(g.punch_times), 0) AS INTEGER) AS punch_count
+  FROM ids i JOIN spine s ON true
+  LEFT JOIN integ g ON g.account_id = i.account_id AND g.shift_class IS NOT DISTINCT FROM i.shift_class AND g.punch_date = s.date
+)
+"""
+
+PRINT_SHEET_SQL = _with(SWIPE_STEPS, _CALENDAR + """
+SELECT account_id, shift_class, date,
+       CASE WHEN punch_count = 0 THEN 'none' WHEN punch_count <= 2 THEN 'low' ELSE 'normal' END AS band,
+       strftime(date, '%m-%d') AS print_date,
+       CASE WHEN times_text = '' OR punch_count = 0 THEN '－' ELSE replace(times_text, ', ', ' | ') END AS print_times
+FROM cal
+""")
+
+CALENDAR_FIGURES_SQL = _with(SWIPE_STEPS, _CALENDAR + """
+SELECT count(DISTINCT emp_id) AS employee_count, count(*) AS calendar_rows, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT account_id) FILTER (WHERE account_id IN (SELECT account_id FROM dkeys)) AS driver_accounts
+FROM cal
+""")
+
+EMPLOYEE_FIGURES_SQL = _with(SWIPE_STEPS, _CALENDAR + """
+, named AS (
+  SELECT emp_id, name, bool_or(account_id IN (SELECT account_id FROM dkeys)) AS drv FROM cal
+  WHERE emp_id IS NOT NULL AND name IS NOT NULL GROUP BY emp_id, name
+)
+SELECT c.emp_id,
+       array_to_string(list_sort(list(DISTINCT c.account_id) FILTER (WHERE c.account_id IS NOT NULL)), '、') AS accounts,
+       (SELECT array_to_string(list_sort(list(CASE WHEN n.drv THEN n.name || ' (司機)' ELSE n.name END)), '、')
+        FROM named n WHERE n.emp_id = c.emp_id) AS names,
+       array_to_string(list_sort(list(DISTINCT c.shift_class) FILTER (WHERE c.shift_class IS NOT NULL)), '、') AS classes,
+       count(*) FILTER (WHERE c.punch_count > 0) AS rows_with_punches, count(*) AS total_rows
+FROM cal c WHERE c.emp_id IS NOT NULL GROUP BY c.emp_id
+""")
+
+CLASS_RATES_SQL = _with(SWIPE_STEPS, _CALENDAR + """
+SELECT shift_class, date, count(*) AS identities, count(*) FILTER (WHERE punch_count > 0) AS present,
+       CAST(count(*) FILTER (WHERE punch_count > 0) AS DOUBLE) / count(*) AS rate
+FROM cal WHERE shift_class IS NOT NULL GROUP BY shift_class, date
+""")
+
+ABSENCE_RUNS_SQL = _with(SWIPE_STEPS, _CALENDAR + """
+, zero AS (
+  SELECT account_id, shift_class, date,
+         date - CAST(row_number() OVER (PARTITION BY account_id, shift_class ORDER BY date) AS INTEGER) AS grp
+  FROM cal WHERE punch_count = 0
+),
+runs AS (
+  SELECT account_id, shift_class, min(date) AS start, count(*) AS len FROM zero GROUP BY account_id, shift_class, grp
+),
+keys AS (SELECT DISTINCT account_id, shift_class FROM cal)
+SELECT k.account_id, k.shift_class, count(r.len) AS gap_runs, CAST(coalesce(max(r.len), 0) AS BIGINT) AS longest_gap_days,
+       arg_min(r.start, struct_pack(neg := -r.len, s := r.start)) AS longest_gap_start
+FROM keys k LEFT JOIN runs r ON r.account_id = k.account_id AND r.shift_class IS NOT DISTINCT FROM k.shift_class
+GROUP BY k.account_id, k.shift_class
+""")
+
+GRID_FILL_SQL = _with(LEAVE_STEPS, """
+SELECT file, row_no, emp_id, name, own_emp IS NULL AND emp_id IS NOT NULL AS filled_emp,
+       own_name IS NULL AND name IS NOT NULL AS filled_name
+FROM grid
+""")
+
+LEAVE_LABELS_SQL = _with(LEAVE_STEPS, "SELECT file, row_no, day, entry_no, lbl AS label, leave_type FROM typed")
+
+LEAVE_REST_SQL = _with(LEAVE_STEPS, "SELECT file, row_no, day, entry_no, CAST(rest_days AS INTEGER[]) AS rest_days FROM typed")
+
+UNREADABLE_CELLS_SQL = _with(LEAVE_STEPS, """
+SELECT file, row_no, day, period, emp_id, name, CAST(year(period) - 1911 AS INTEGER) AS year_roc,
+       CAST(year(period) AS INTEGER) AS year, CAST(month(period) AS INTEGER) AS month, cell_date, cell_text AS raw_text,
+       '無法解析假別或天數' AS reason
+FROM cell_entries WHERE len(ents) = 0
+""")
+
+SAME_DAY_LEAVE_SQL = _with(LEAVE_STEPS, """
+SELECT period, emp_id, name, date, count(*) AS record_count, CAST(sum(leave_day) AS DECIMAL(18, 6)) AS total_days,
+       array_to_string(list_sort(list(DISTINCT leave_type)), ', ') AS types
+FROM leave_days GROUP BY period, emp_id, name, date HAVING count(*) >= 2
+""")
+
+LEAVE_LINES_SQL = _with(LEAVE_STEPS, """
+SELECT file, row_no, cell_day, entry_no, date, period, emp_id, name,
+       CASE WHEN leave_type = '傷病' AND contains(source_text, '生理') THEN '傷病(生理)' ELSE leave_type END AS label,
+       leave_day, deduction,
+       CAST(sum(deduction) OVER (PARTITION BY period, emp_id, name) AS BIGINT) AS subtotal
+FROM priced
+""")
+
+_LOOKUP = """
+, lookup AS (SELECT emp_id, min(shift_class) AS shift_class FROM integ
+             WHERE emp_id IS NOT NULL AND shift_class IS NOT NULL GROUP BY emp_id),
+enriched AS (
+  SELECT p.*, CASE WHEN (SELECT count(*) FROM lookup) > 0 THEN l.shift_class ELSE '-' END AS shift_class
+  FROM priced p LEFT JOIN lookup l ON p.emp_id = l.emp_id
+),
+drv AS (SELECT DISTINCT emp_id FROM driver_list WHERE emp_id IS NOT NULL),
+other_first AS (
+  SELECT period, emp_id, name, leave_type, min(date) AS first_date FROM enriched
+  WHERE leave_type NOT IN ('傷病', '事假') GROUP BY period, emp_id, name, leave_type
+),
+msum AS (
+  SELECT period, emp_id, name, min(shift_class) AS shift_class, bool_or(emp_id IN (SELECT emp_id FROM drv)) AS is_driver,
+    CAST(coalesce(sum(leave_day) FILTER (WHERE leave_type = '傷病'), 0) AS DECIMAL(18, 6)) AS sick_days,
+    CAST(coalesce(sum(deduction) FILTER (WHERE leave_type = '傷病'), 0) AS BIGINT) AS sick_deduction,
+    CAST(coalesce(sum(leave_day) FILTER (WHERE leave_type = '事假'), 0) AS DECIMAL(18, 6)) AS personal_days,
+    CAST(coalesce(sum(deduction) FILTER (WHERE leave_type = '事假'), 0) AS BIGINT) AS personal_deduction,
+    coalesce((SELECT array_to_string(list(o.leave_type ORDER BY o.first_date, o.leave_type), ', ') FROM other_first o
+              WHERE o.period = enriched.period AND o.emp_id = enriched.emp_id AND o.name = enriched.name), '-')
+      AS other_types,
+    CAST(coalesce(sum(leave_day) FILTER (WHERE leave_type NOT IN ('傷病', '事假')), 0) AS DECIMAL(18, 6)) AS other_days
+  FROM enriched WHERE emp_id IS NOT NULL AND name IS NOT NULL GROUP BY period, emp_id, name
+)
+"""
+
+CLASS_ENRICHED_LEAVE_SQL = _with(SWIPE_STEPS + ",\n" + LEAVE_STEPS, _LOOKUP + """
+SELECT file, row_no, cell_day, entry_no, date, emp_id, shift_class, deduction FROM enriched
+""")
+
+MONTHLY_LEAVE_SUMMARY_SQL = _with(SWIPE_STEPS + ",\n" + LEAVE_STEPS, _LOOKUP + """
+SELECT period, emp_id, name, shift_class, is_driver, sick_days, sick_deduction, personal_days, personal_deduction,
+       other_types, other_days, sick_deduction + personal_deduction AS total_deduction
+FROM msum
+""")
+
+DEDUCTION_ROLLUP_SQL = _with(SWIPE_STEPS + ",\n" + LEAVE_STEPS, _LOOKUP + """
+, s AS (SELECT shift_class, period, sick_deduction + personal_deduction AS total_deduction FROM msum)
+SELECT 2 AS level, shift_class, period, count(*) AS employee_rows, CAST(sum(total_deduction) AS BIGINT) AS total_deduction
+FROM s GROUP BY shift_class, period
+UNION ALL
+SELECT 1, shift_class, CAST(NULL AS DATE), count(*), CAST(sum(total_deduction) AS BIGINT) FROM s GROUP BY shift_class
+UNION ALL
+SELECT 0, CAST(NULL AS VARCHAR), CAST(NULL AS DATE), count(*), CAST(coalesce(sum(total_deduction), 0) AS BIGINT) FROM s
+""")
+
+LEAVE_SWIPE_CONFLICTS_SQL = _with(SWIPE_STEPS + ",\n" + LEAVE_STEPS, """
+, acc AS (SELECT DISTINCT emp_id, account_id, punch_date, len(punch_times) AS n FROM integ WHERE emp_id IS NOT NULL),
+sw AS (SELECT emp_id, punch_date, CAST(sum(n) AS BIGINT) AS punch_count FROM acc GROUP BY emp_id, punch_date)
+SELECT l.emp_id, l.date, l.leave_type, count(*) AS leave_records, any_value(sw.punch_count) AS punch_count
+FROM leave_days l JOIN sw ON sw.emp_id = l.emp_id AND sw.punch_date = l.date
+WHERE l.leave_day >= 1
+GROUP BY l.emp_id, l.date, l.leave_type
+""")
+
+LEAVE_PROBLEMS_SQL = _with(LEAVE_STEPS, """
+SELECT file, CAST(NULL AS BIGINT) AS row_no, CAST(NULL AS INTEGER) AS day, 'title' AS reason, CAST(NULL AS VARCHAR) AS raw_text
+FROM layout WHERE file NOT IN (SELECT file FROM periods)
+UNION ALL
+SELECT file, NULL, NULL, 'marker', NULL FROM periods WHERE marker_row IS NULL
+UNION ALL
+SELECT file, row_no, CAST(day AS INTEGER), 'past_month_end', cell_text FROM day_cells
+WHERE coalesce(is_text, false) AND length({strip}) > 0 AND day > day(last_day(period))
+UNION ALL
+SELECT DISTINCT ON (file, row_no, day) file, row_no, day, 'amount_over_max', cell_text FROM entries WHERE amount > 366
+""".replace("{strip}", _strip("cell_text")))
