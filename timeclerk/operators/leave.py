@@ -116,16 +116,15 @@ def leave_file_rejects(layout: DataFrame) -> DataFrame:
 
 
 def fill_down(rows: DataFrame, layout: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Grid rows of readable files with card number and name carried down.
+    """Grid rows of every file with a marker row, with card number and name carried down.
 
-    Grid rows are sheet-1 rows from two below the marker row on, in row order.
+    Grid rows are sheet-1 rows from two below the marker row on, in row order;
+    period is null for a file whose title gives no month.
     A non-empty own value is kept (blank text is a value); an empty one takes
     the nearest earlier non-empty value of the same file, each column on its
     own.  filled_emp / filled_name tell whether the value was carried.
     """
-    readable = layout.filter(F.col("period").isNotNull() & F.col("marker_row").isNotNull()).select(
-        "file", "period", "marker_row"
-    )
+    readable = layout.filter(F.col("marker_row").isNotNull()).select("file", "period", "marker_row")
     grid = rows.filter(F.col("sheet_no") == 1).select("file", "row_no", "cells").join(
         checked_broadcast(readable, broadcast_rows), "file", "inner"
     ).filter(F.col("row_no") >= F.col("marker_row") + 2)
@@ -164,8 +163,8 @@ def _month_days(period: Column) -> Column:
 
 
 def leave_grid_cells(grid: DataFrame) -> DataFrame:
-    """One row per non-blank text day cell whose day exists in the period's month."""
-    cells = _day_cells(grid).filter(F.col("day") <= _month_days(F.col("period")))
+    """One row per non-blank text day cell whose day exists in the period's month (readable files only)."""
+    cells = _day_cells(grid.filter(F.col("period").isNotNull())).filter(F.col("day") <= _month_days(F.col("period")))
     return cells.select(
         "file", "period", "row_no", "day", "emp_id", "name",
         F.date_add(F.col("period"), F.col("day") - 1).alias("cell_date"), "cell_text",
@@ -173,8 +172,8 @@ def leave_grid_cells(grid: DataFrame) -> DataFrame:
 
 
 def past_month_end(grid: DataFrame) -> DataFrame:
-    """Text cells in day positions beyond the month's last day, as rejects."""
-    cells = _day_cells(grid).filter(F.col("day") > _month_days(F.col("period")))
+    """Text cells in day positions beyond the month's last day, as rejects (readable files only)."""
+    cells = _day_cells(grid.filter(F.col("period").isNotNull())).filter(F.col("day") > _month_days(F.col("period")))
     return cells.select(
         "file", "row_no", "day", F.lit("past_month_end").alias("reason"), F.col("cell_text").alias("raw_text")
     )

@@ -8,7 +8,6 @@ same folder; without swipe data the class is '-'.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from timeclerk.operators import deductions, leave
 from timeclerk.plans.context import LeaveData, SwipeData
@@ -98,5 +97,3 @@ def leave_punch_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _leave(spark, base_dir, with_swipes=True)
     return deductions.leave_punch_conflicts(d.days, d.swipes.day_stats)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]

@@ -153,8 +153,8 @@ grid_raw AS (
   SELECT r.file, p.period, r.row_no, r.cells,
          CASE WHEN r.cells[1].value <> '' THEN r.cells[1].value END AS own_emp,
          CASE WHEN r.cells[2].value <> '' THEN r.cells[2].value END AS own_name
-  FROM leave_sheet_rows r JOIN periods p ON r.file = p.file
-  WHERE r.sheet_no = 1 AND p.marker_row IS NOT NULL AND r.row_no >= p.marker_row + 2
+  FROM leave_sheet_rows r JOIN layout l ON r.file = l.file LEFT JOIN periods p ON r.file = p.file
+  WHERE r.sheet_no = 1 AND l.marker_row IS NOT NULL AND r.row_no >= l.marker_row + 2
 ),
 grid AS (
   SELECT *,
@@ -164,7 +164,7 @@ grid AS (
 ),
 day_cells AS (
   SELECT file, period, row_no, emp_id, name, p - 2 AS day, cells[p].value AS cell_text, cells[p].is_text AS is_text
-  FROM (SELECT *, unnest(generate_series(3, greatest(len(cells), 2))) AS p FROM grid)
+  FROM (SELECT *, unnest(generate_series(3, greatest(len(cells), 2))) AS p FROM grid WHERE period IS NOT NULL)
   WHERE p >= 3
 ),
 cells AS (
