@@ -123,3 +123,11 @@ def test_rejects(spark):
     assert got == {("a.xlsx", "title", None), ("b.xlsx", "marker", None), ("c.xlsx", "past_month_end", 30),
                    ("d.xlsx", "amount_over_max", 2)}
     assert leave.leave_days(leave.typed_entries(entries)).filter(F.col("file") == "d.xlsx").count() == 0
+
+
+def test_leave_search_is_case_sensitive_and_blank_matches_none(parsed, spark):
+    keys = spark.createDataFrame([], "emp_id string, is_driver boolean")
+    summary = deductions.leave_monthly_summary(deductions.enrich_leave(parsed["priced"], None), keys)
+    assert {r.emp_id for r in deductions.search_leave_employees(summary, "E00").collect()} >= {"E000", "E001"}
+    assert deductions.search_leave_employees(summary, "e00").count() == 0
+    assert deductions.search_leave_employees(summary, "  ").count() == 0

@@ -128,3 +128,19 @@ def test_valid_plus_rejected_equals_checked(spark, rows):
     assert s.valid_count + s.rejected_count == s.checked_count == len(rows)
     assert quality.typed_punches(checked).count() == s.valid_count
     assert quality.validation_errors(checked).count() == s.error_count
+
+
+def test_digest_caps_the_sample_not_the_count(spark):
+    checked = _checked(spark)
+    digest = quality.validation_digest(checked, k=3).collect()
+    assert len(digest) == 3 and {r.total_errors for r in digest} == {7}
+    assert [r.row_no for r in digest] == sorted(r.row_no for r in digest)
+
+
+def test_integrated_and_night_meal_rules(spark):
+    rows = spark.createDataFrame([("A1", dt.date(2025, 1, 1), "Day", 1, 1), (" ", None, None, 13, 0)],
+                                 "account_id string, punch_date date, shift_class string, month int, day int")
+    got = [sorted(e.field for e in r.errors) for r in quality.check_integrated(rows).collect()]
+    assert got == [[], ["account_id", "punch_date"]]
+    got = [sorted(e.field for e in r.errors) for r in quality.check_night_meal(rows).collect()]
+    assert got == [[], ["account_id", "day", "month", "shift_class"]]

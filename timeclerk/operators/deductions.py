@@ -121,6 +121,15 @@ def leave_monthly_summary(
     )
 
 
+def search_leave_employees(summary: DataFrame, term: str) -> DataFrame:
+    """Summary rows whose emp_id or name contains `term`, case-sensitive; a blank term matches nothing."""
+    if term.strip() == "":
+        return summary.limit(0)
+    t = F.lit(term)
+    return summary.filter(F.coalesce(F.col("emp_id").contains(t), F.lit(False))
+                          | F.coalesce(F.col("name").contains(t), F.lit(False)))
+
+
 def leave_totals(priced: DataFrame) -> DataFrame:
     """Per sheet month: records, distinct employees, and sick, personal and total deductions."""
     t = F.col("leave_type")

@@ -158,6 +158,20 @@ def validation_errors(checked: DataFrame, raw_columns: Sequence[str] = PUNCH_RAW
     ).select("file", "sheet", "row_no", "e.field", "e.error", "data")
 
 
+def validation_digest(checked: DataFrame, k: int = 10, order: Sequence[str] = ("file", "sheet_no", "row_no")) -> DataFrame:
+    """The first `k` failed fields in source order, each with the exact number of failed fields in all.
+
+    This is the one capped listing: only the sample is limited, the count
+    (`total_errors`) is exact.  The top-k runs as a per-partition top-k
+    followed by a merge of k rows per partition, never a full sort.
+    """
+    errors = rejected_rows(checked).select(
+        *order, "sheet", F.posexplode(ERRORS).alias("pos", "e")
+    ).select(*order, "sheet", "pos", "e.field", "e.error")
+    total = checked.select(F.sum(F.size(ERRORS)).cast("bigint").alias("n")).scalar()
+    return errors.orderBy(*order, "pos").limit(k).withColumn("total_errors", total).drop("pos")
+
+
 def validation_summary(checked: DataFrame) -> DataFrame:
     """One row: rows checked, valid and rejected, failed fields, and success."""
     n_err = F.size(ERRORS)
@@ -342,6 +356,30 @@ def validate_roster(table: DataFrame) -> DataFrame:
     )
 
 
+def check_integrated(rows: DataFrame) -> DataFrame:
+    """Integrated day rows with the `errors` array: account of 1-50 characters and a date are required."""
+    return with_errors(
+        rows,
+        [
+            Rule("account_id", _required_id(F.col("account_id"), "account_id")),
+            Rule("punch_date", F.when(F.col("punch_date").isNull(), F.lit("punch_date is required"))),
+        ],
+    )
+
+
+def check_night_meal(rows: DataFrame) -> DataFrame:
+    """Night-meal rows with the `errors` array: class, account and a date in range are required."""
+    return with_errors(
+        rows,
+        [
+            Rule("shift_class", _required_id(F.col("shift_class"), "shift_class")),
+            Rule("account_id", _required_id(F.col("account_id"), "account_id")),
+            Rule("month", F.when(~F.coalesce(F.col("month").between(1, 12), F.lit(False)), F.lit("month must be 1-12"))),
+            Rule("day", F.when(~F.coalesce(F.col("day").between(1, 31), F.lit(False)), F.lit("day must be 1-31"))),
+        ],
+    )
+
+
 def validate_drivers(listing: DataFrame) -> DataFrame:
     """Valid driver-list lines: account present and not blank; the driver flag defaults to true."""
     acc = F.col("account_id")

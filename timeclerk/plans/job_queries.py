@@ -92,7 +92,13 @@ def sink_statements(spark: SparkSession, base_dir: str, day: str = "02-03") -> D
     daily = attendance.daily_punches(s.integrated, day)
     sheet = attendance.attendance_sheet(calendar)
     summary = allowance.night_meal_summary(allowance.night_meal_days(s.flagged_day_stats))
-    detail = deductions.leave_detail(lv.priced)
+    detail = deductions.leave_detail(lv.priced).withColumns(
+        {
+            "days": F.format_number("leave_day", 2),
+            "amount": F.format_number("deduction", 0),
+            "month_total": F.format_number("subtotal", 0),
+        }
+    )
     ident = F.concat_ws(" ", F.col("account_id"), F.coalesce(F.col("shift_class"), F.lit("-")))
     parts = [
         statements.render_statements(
@@ -116,7 +122,7 @@ def sink_statements(spark: SparkSession, base_dir: str, day: str = "02-03") -> D
         ),
         statements.render_statements(
             detail, "deductions", F.concat_ws(" ", F.col("period").cast("string"), F.col("emp_id"), F.col("name")),
-            ["date", "label", "leave_day", "deduction", "subtotal"], ["date", "entry_no"],
+            ["date", "label", "days", "amount", "month_total"], ["date", "entry_no"],
         ),
     ]
     out = parts[0]

@@ -9,6 +9,7 @@ target table.
 
 from __future__ import annotations
 
+import logging
 import os
 import time
 from collections.abc import Mapping, Sequence
@@ -25,6 +26,8 @@ from timeclerk.sinks.csv import sink_csv
 from timeclerk.sinks.tables import sink_table, with_month_parts
 from timeclerk.sources import drivers, sheets
 
+log = logging.getLogger(__name__)
+
 RESULT_SCHEMA = "table_name string, row_count bigint"
 
 
@@ -135,8 +138,10 @@ def punch_etl(
     checked = _stage(quality.check_punches(records, accept_hhmm), work, "checked")
     roster_table = _stage(sheets.scan_sheet_table(roster_rows, broadcast_rows=broadcast_rows), work, "roster")
     valid = quality.typed_punches(checked)
-    if valid.isEmpty():
+    preview = valid.limit(3).collect()
+    if not preview:
         raise NoValidSwipes("no valid swipe row; nothing was written")
+    log.info("first valid swipes: %s", [tuple(r) for r in preview])
     driver_rows = (
         quality.validate_drivers(driver_list)
         if driver_list is not None
