@@ -33,8 +33,10 @@ def staged(df: DataFrame, job: str, name: str) -> DataFrame:
 class SwipeData:
     """Swipe exports, roster and driver list of one data set folder.
 
-    With `stage` (the default) the validated swipes and the roster lines are
-    written once and read back; without it everything stays one lazy plan.
+    With `stage`, the validated swipes and the roster lines are written once
+    and read back, for reports that read them more than once (date bounds plus
+    day rows, a lookup plus its emptiness check); otherwise everything stays
+    one lazy plan.
     """
 
     def __init__(
@@ -44,7 +46,7 @@ class SwipeData:
         accept_hhmm: bool = False,
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         with_drivers: bool = True,
-        stage: bool = True,
+        stage: bool = False,
     ):
         self.spark = spark
         self.base_dir = base_dir

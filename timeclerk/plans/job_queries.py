@@ -85,7 +85,7 @@ def sink_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sink_statements(spark: SparkSession, base_dir: str, day: str = "02-03") -> DataFrame:
     """The six statement layouts over the folder's swipes and leave grids."""
-    s = SwipeData(spark, base_dir)
+    s = SwipeData(spark, base_dir, stage=True)
     lv = LeaveData(spark, base_dir, swipes=s)
     first, last = s.bounds
     calendar = attendance.attendance_calendar(s.integrated, first, last)

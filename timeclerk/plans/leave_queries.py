@@ -17,7 +17,7 @@ RECORD_KEY = ["file", "row_no", "cell_day", "entry_no", "date"]
 
 
 def _leave(spark: SparkSession, base_dir: str, with_swipes: bool = False) -> LeaveData:
-    swipes = SwipeData(spark, base_dir) if with_swipes else None
+    swipes = SwipeData(spark, base_dir, stage=True) if with_swipes else None
     return LeaveData(spark, base_dir, swipes=swipes)
 
 

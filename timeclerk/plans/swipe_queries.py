@@ -239,22 +239,22 @@ def search_employees(spark: SparkSession, base_dir: str, term: str = DEFAULT_TER
 
 
 def attendance_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = SwipeData(spark, base_dir)
+    d = SwipeData(spark, base_dir, stage=True)
     return attendance.attendance_calendar(d.integrated, *d.bounds)
 
 
 def attendance_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = SwipeData(spark, base_dir)
+    d = SwipeData(spark, base_dir, stage=True)
     return attendance.attendance_sheet(attendance.attendance_calendar(d.integrated, *d.bounds))
 
 
 def attendance_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = SwipeData(spark, base_dir)
+    d = SwipeData(spark, base_dir, stage=True)
     return attendance.attendance_totals(d.day_stats, d.driver_keys, *d.bounds, broadcast_rows=d.broadcast_rows)
 
 
 def employee_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = SwipeData(spark, base_dir)
+    d = SwipeData(spark, base_dir, stage=True)
     return attendance.employee_attendance(d.day_stats, d.driver_keys, *d.bounds, broadcast_rows=d.broadcast_rows)
 
 
@@ -264,12 +264,12 @@ def daily_totals(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) ->
 
 
 def absence_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = SwipeData(spark, base_dir)
+    d = SwipeData(spark, base_dir, stage=True)
     return attendance.absence_streaks(d.day_stats, *d.bounds)
 
 
 def attendance_rate_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = SwipeData(spark, base_dir)
+    d = SwipeData(spark, base_dir, stage=True)
     return attendance.attendance_rate_by_class(d.day_stats, *d.bounds)
 
 
@@ -295,7 +295,7 @@ def night_meal_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def _segments(spark: SparkSession, base_dir: str):
     from timeclerk.operators import shifts
 
-    d = SwipeData(spark, base_dir)
+    d = SwipeData(spark, base_dir, stage=True)
     rules = shifts.sample_rules(spark)
     return d, rules, shifts.shift_segments(d.compact, rules)
 
