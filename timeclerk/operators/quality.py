@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timeclerk.functions.barriers import computed_once
 from timeclerk.functions.dates import clock_time_text, iso_date, roc_date_text
 from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.functions.text import blank_to_null, decimal_value, ustrip
@@ -41,13 +42,17 @@ class Rule:
 
 
 def with_errors(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the `errors` array: one (field, error) struct per failing rule."""
+    """Add the `errors` array: one (field, error) struct per failing rule.
+
+    The array is evaluated once per row, so the valid and rejected splits
+    filter on the finished column instead of repeating every rule.
+    """
     items = [
         F.when(r.message.isNotNull(), F.struct(F.lit(r.field).alias("field"), r.message.alias("error")))
         for r in rules
     ]
     errs = F.array_compact(F.array(*items)) if items else F.array().cast(ERROR_TYPE)
-    return df.withColumn(ERRORS, errs)
+    return computed_once(df.withColumn(ERRORS, errs), [ERRORS])
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:

@@ -89,13 +89,17 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give per-row parsing at least one partition per task slot.
 
     A small table stored as one Parquet row group is read by one task, so all
-    its parsing would run on one core.  Such a scan is spread round-robin
-    before the header join (filters on the parsed values are pushed into that
-    join, so spreading later would pull them back into the single task); a
-    large table already arrives in many splits and is left where it is read.
+    its parsing would run on one core.  Such a scan is spread by a hash of the
+    row key before the header join; a large table already arrives in many
+    splits and is left where it is read.  Hashing rather than round-robin
+    matters: round-robin output is only reproducible on a retry if every
+    partition is sorted first, and sorting rows that carry whole `cells`
+    arrays costs more than the parsing it spreads.
     """
     slots = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(slots) if rows.rdd.getNumPartitions() < slots else rows
+    if rows.rdd.getNumPartitions() >= slots:
+        return rows
+    return rows.repartition(slots, *KEY, "row_no")
 
 
 def _attach_positions(data: DataFrame, positions: DataFrame, broadcast_rows: int) -> DataFrame:
