@@ -51,6 +51,20 @@ def test_scan_workbooks_folder(spark, scratch_dir):
     assert [(r.file, r.row_no) for r in only] == [("b.xlsx", 1)]
 
 
+def test_scan_workbooks_hands_back_rows_in_chunks(spark, scratch_dir, monkeypatch):
+    from timeclerk.sources import workbooks
+
+    root = os.path.join(scratch_dir, "chunked")
+    os.makedirs(root)
+    for name in ("a.xlsx", "b.xlsx", "c.xlsx"):
+        write_workbook(os.path.join(root, name), [("第一頁", SHEET_A), ("說明", SHEET_B)])
+    monkeypatch.setattr(workbooks, "OUTPUT_CHUNK_ROWS", 2)
+    got = [(r.file, r.sheet, r.row_no) for r in scan_workbooks(spark, root, relative_to=root).collect()]
+    expected = [(f, "第一頁", n) for f in ("a.xlsx", "b.xlsx", "c.xlsx") for n in (1, 2, 3, 5)]
+    expected += [(f, "說明", 1) for f in ("a.xlsx", "b.xlsx", "c.xlsx")]
+    assert sorted(got) == sorted(expected)
+
+
 def test_missing_folder_is_an_error(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         scan_workbooks(spark, os.path.join(scratch_dir, "nowhere")).collect()

@@ -121,6 +121,12 @@ class SwipeData:
     def flagged_day_stats(self) -> DataFrame:
         return punches.flag_drivers(self.day_stats, self.driver_keys, broadcast_rows=self.broadcast_rows)
 
+    @cached_property
+    def swiping_identities(self) -> DataFrame:
+        """Roster identities of every account with a valid swipe (a distinct combined map-side)."""
+        accounts = self.valid.select("account_id").distinct()
+        return punches.attach_roster(accounts, self.lines, self.broadcast_rows)
+
     @cached_property
     def bounds(self):
         return attendance.date_bounds(self.valid)
@@ -179,7 +185,7 @@ class LeaveData:
     def lookup(self) -> DataFrame | None:
         if self.swipes is None:
             return None
-        return deductions.class_lookup(self.swipes.day_stats)
+        return deductions.class_lookup(self.swipes.swiping_identities)
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -55,6 +55,8 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+# Worksheet rows handed back to Spark per Arrow batch by the decoder.
+OUTPUT_CHUNK_ROWS = 20_000
 
 
 def _column_index(ref: str) -> int:
@@ -185,14 +187,22 @@ def scan_workbooks(
     )
     wanted = None if sheet_names is None else list(sheet_names)
 
+    columns = ["file", "sheet", "sheet_no", "row_no", "modified", "cells"]
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One input batch can hold thousands of workbooks; rows leave in
+        # chunks so a task's memory does not grow with the files it reads.
         for batch in batches:
             out = []
             for p, mtime, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
                 name = _relative(p, relative_to)
                 for sheet, no, row_no, cells in decode_workbook(bytes(content), wanted):
                     out.append((name, sheet, no, row_no, mtime, cells))
-            yield pd.DataFrame(out, columns=["file", "sheet", "sheet_no", "row_no", "modified", "cells"])
+                    if len(out) >= OUTPUT_CHUNK_ROWS:
+                        yield pd.DataFrame(out, columns=columns)
+                        out = []
+            if out:
+                yield pd.DataFrame(out, columns=columns)
 
     rows = files.mapInPandas(decode, _DECODED_SCHEMA)
     return rows.withColumn("modified", F.col("modified").cast("timestamp_ntz"))
