@@ -97,7 +97,9 @@ def attendance_calendar(integrated: DataFrame, first: Column | dt.date | None, l
     Days with swipes are the integrated rows themselves (times joined by ', ');
     the other days get '' and 0.  Only the narrow (identity, date) pairs are
     shuffled to find each identity's missing days, so the time lists never
-    move and no join is needed.  Rostered people who never swiped are absent.
+    move and no join is needed.  The missing days are a hash-based difference
+    of the spine and the identity's dates, linear in the span rather than
+    quadratic.  Rostered people who never swiped are absent.
     """
     present = integrated.select(
         *IDENTITY, F.col("punch_date").alias("date"),
@@ -107,7 +109,7 @@ def attendance_calendar(integrated: DataFrame, first: Column | dt.date | None, l
         "_spine", F.sequence(_as_col(first), _as_col(last))
     )
     gaps = per_identity.select(
-        *IDENTITY, F.explode(F.filter("_spine", lambda d: ~F.array_contains(F.col("_dates"), d))).alias("date"),
+        *IDENTITY, F.explode(F.array_except("_spine", "_dates")).alias("date"),
         F.lit("").alias("times_text"), F.lit(0).alias("punch_count"),
     )
     return present.unionByName(gaps).select(
