@@ -96,6 +96,15 @@ def test_custom_rule_column_and_pandas(spark):
     assert [r.f for r in errs] == [None, None, "custom", "custom"]
 
 
+def test_custom_rule_keeps_awkward_column_names(spark):
+    df = spark.createDataFrame([(1, "x"), (5, None)], "`gate.no` int, `note``s` string")
+    out = quality.validate_custom(df, F.col("`gate.no`") < 3, "gate out of range")
+    assert out.columns == ["gate.no", "note`s", quality.ERRORS]
+    rows = out.collect()
+    assert [(r[0], r[1], len(r[2])) for r in rows] == [(1, "x", 0), (5, None, 1)]
+    assert [r[0] for r in quality.valid_rows(out).collect()] == [1]
+
+
 def test_roster_and_driver_rules(spark):
     table = spark.createDataFrame(
         [("f", "s", 2, " 日班 ", "C1", "甲", " A1", "S1"), ("f", "s", 3, "", "C2", "乙", "A2", None),

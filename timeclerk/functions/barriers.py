@@ -15,12 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _ref(name: str) -> Column:
+    """A column by its exact name, even one holding dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def computed_once(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """`df` with the columns `names` moved to the end and evaluated once per row."""
-    keep = [F.col(c) for c in df.columns if c not in names]
-    one_row = F.array(F.struct(*[F.col(c).alias(c) for c in names]))
+    keep = [_ref(c) for c in df.columns if c not in names]
+    one_row = F.array(F.struct(*[_ref(c).alias(c) for c in names]))
     return df.select(*keep, F.inline(one_row))
