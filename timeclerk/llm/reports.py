@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timeclerk.llm import sharding
+from timeclerk.llm import line_runs, mixing, repetition, sharding
 from timeclerk.llm.storage import table
 
 SHARDS = [f"shard-{number:05d}" for number in range(256)]
@@ -18,3 +18,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The output shard of every document: doc_id, shard_no, shard."""
     documents = table(spark, folder, "documents")
     return sharding.place(documents, sharding.document_key(documents), SHARDS).select("doc_id", "shard_no", "shard")
+
+
+def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier: the columns of documents, n_lines, n_deleted_lines."""
+    return line_runs.delete_repeated_runs(table(spark, folder, "documents"))
+
+
+def mixture_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of sources to target weights takes of every document: doc_id, size, source_size, target, taken."""
+    return mixing.mix_shares(table(spark, folder, "documents"))
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition figures of every document, and whether to keep it."""
+    return repetition.repetition_verdicts(table(spark, folder, "documents"))
