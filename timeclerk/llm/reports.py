@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timeclerk.llm import line_runs, mixing, repetition, sharding
+from timeclerk.llm import line_runs, mixing, phrase_index, repetition, sharding, similarity_join, toxicity
 from timeclerk.llm.storage import table
 
 SHARDS = [f"shard-{number:05d}" for number in range(256)]
@@ -33,3 +33,19 @@ def mixture_shares(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition figures of every document, and whether to keep it."""
     return repetition.repetition_verdicts(table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items every document contains passages of, and how many of its words they cover."""
+    return phrase_index.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with similar word n-grams: doc_id, class_id, n_links."""
+    return similarity_join.similar_documents(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fold."""
+    documents = table(spark, folder, "documents")
+    return toxicity.toxicity_scores(documents, toxicity.learn(documents, table(spark, folder, "labels")))
