@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timeclerk.functions.joins import checked_broadcast
 from timeclerk.llm.storage import staged, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -27,7 +28,7 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_SLOTS = 16_384
 # Slots are made from one row per source; longer runs of slots are first cut into stretches of this length.
-STRETCH = 65_536
+STRETCH = 16_384
 SHUFFLE_ROUNDS = 12
 # Packing sorts each source in this many parts. The order, and with it the result, doesn't depend on their number.
 PACKING_PARTS = 4_096
@@ -85,7 +86,8 @@ def packed(sizes: DataFrame) -> DataFrame:
     bases = parts.groupBy("source_no", "_part").agg(F.sum("size").alias("_words"))
     bases = bases.select("source_no", "_part", F.coalesce(F.sum("_words").over(by_part), F.lit(0)).alias("_base"))
     start = F.col("_base") + F.col("_end") - F.col("size")
-    return ends.join(bases, ["source_no", "_part"]).withColumn("start", start).drop("_order", "_part", "_end", "_base")
+    # Both sides grow with the documents, and `ends` already lies as this join needs it.
+    return ends.join(bases.hint("merge"), ["source_no", "_part"]).withColumn("start", start).drop("_order", "_part", "_end", "_base")
 
 
 def drawn_slots(
@@ -111,7 +113,8 @@ def drawn_slots(
     stretches = quotas.withColumn("stretch", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {STRETCH}"))))
     begin = F.col("stretch") * STRETCH
     number = F.explode(F.sequence(begin, F.least(begin + STRETCH, F.col("slots")) - 1))
-    numbered = stretches.repartition("source_no", "stretch").withColumn("number", number)
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = stretches.repartition(tasks, "source_no", "stretch").withColumn("number", number)
     place = shuffled(F.col("first") + F.col("number"), F.col("all_slots"), F.lit(seed))
     turn = F.expr("number div blocks")
     block = shuffled(F.col("number") % F.col("blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "source_no", turn))
@@ -140,7 +143,7 @@ def sized(documents: DataFrame) -> DataFrame:
 
 def numbered_sizes(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """`sizes` with the columns of their source's row of `targets`."""
-    named = targets.withColumnRenamed("source", "_source")
+    named = checked_broadcast(targets.withColumnRenamed("source", "_source"))
     return sizes.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
@@ -160,7 +163,7 @@ def mix_shares(
     """
     sizes = sized(documents)
     targets = staged(source_targets(sizes, weights, max_repeats), "source_targets")
-    placed = packed(numbered_sizes(sizes, targets))
+    placed = packed(numbered_sizes(sizes.where("size > 0"), targets))
     times = drawn_slots(targets, block_words, max_repeats, seed=seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
     row = ["source_no", "start", "doc_id", "size", "source_size", "target"]  # no two rows with words share a start
     taken = (
@@ -192,7 +195,7 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS, seed:
     )
     sizes = rows.select("row_id", F.col("row.doc_id").alias("doc_id"), F.col("row.source").alias("source"), "size")
     targets = staged(source_targets(sizes), "source_targets")
-    placed = packed(numbered_sizes(sizes, targets)).select("source_no", "start", "size", "row_id")
+    placed = packed(numbered_sizes(sizes.where("size > 0"), targets)).select("source_no", "start", "size", "row_id")
     slots = drawn_slots(targets, block_words, seed=seed).select("source_no", "turn", "block")
     drawn = (
         block_pieces(placed, block_words)

@@ -209,3 +209,20 @@ def similar_documents(
         F.when(F.col("grouped"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+
+
+def one_of_each_class(documents: DataFrame) -> DataFrame:
+    """The rows of `documents` (doc_id, text, ...) without all but one of each class of similar texts.
+
+    The row with the smallest doc_id stays, null coming first.  Texts that are linked with
+    nothing all stay, as do texts without a word.
+    """
+    text_hash = F.xxhash64("text")
+    keyed = documents.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text")
+    linked = staged(similar_documents(keyed).where("n_links > 0"), "linked_documents")
+    marks = linked.groupBy("doc_id").agg((F.first("class_id") == F.first("doc_id")).alias("_stays"), F.count("*").alias("_rows"))
+    marks = marks.where("NOT _stays OR _rows > 1").select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text_hash").alias("_hash"), "_stays")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
+    alone = documents.join(marks, same, "left_anti")
+    repeated = documents.join(marks.where("_stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return alone.unionByName(repeated)

@@ -199,3 +199,16 @@ def toxicity_scores(documents: DataFrame, model: Model) -> DataFrame:
     id_type = documents.schema["doc_id"].dataType.simpleString()
     scores = documents.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double")
     return scores.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(documents: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The rows of `documents` that `model` scores below `limit`, with all their columns."""
+    sent = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [sent.value.scores(texts) for texts in text_slices(batch.column("text"))]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) < limit))
+
+    return documents.mapInArrow(keep, documents.schema)
