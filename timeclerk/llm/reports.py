@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timeclerk.llm import line_runs, mixing, phrase_index, repetition, sharding, similarity_join, toxicity
+from timeclerk.llm import katz, line_runs, mixing, phrase_index, repetition, sharding, similarity_join, toxicity
 from timeclerk.llm.storage import table
 
 SHARDS = [f"shard-{number:05d}" for number in range(256)]
@@ -49,3 +49,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold."""
     documents = table(spark, folder, "documents")
     return toxicity.toxicity_scores(documents, toxicity.learn(documents, table(spark, folder, "labels")))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a backoff language model of the corpus."""
+    return katz.text_scores(table(spark, folder, "documents"))

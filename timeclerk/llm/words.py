@@ -100,8 +100,8 @@ class TextSlice:
         return totals[self.offsets[1:]] - totals[self.offsets[:-1]]
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[TextSlice]:
-    """The texts of an Arrow column in slices; null counts as empty."""
+def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES, most: int = 1 << 30) -> Iterator[TextSlice]:
+    """The texts of an Arrow column in slices of about `size` bytes and at most `most` texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -112,8 +112,8 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[TextSlice]:
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
-        end = min(max(end, row + 1), len(texts))
+        end = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
+        end = min(max(end, row + 1), row + most, len(texts))
         yield TextSlice(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
 
