@@ -39,7 +39,8 @@ HELD_OUT_FOLDS = 10
 FREQUENT_SHARE = 1 / 400
 MAX_DISCOUNTED = 5
 LARGE_DISCOUNT = 0.1
-PARTITION_BYTES = 64 << 20
+# Pairs are counted in partitions that stand for about this much text each; a task needs some 20 times as much memory.
+PARTITION_BYTES = 16 << 20
 SLICE_BYTES = 8 << 20
 SLICE_TEXTS = 32_767  # text numbers and the held-out flag share 16 bits
 
