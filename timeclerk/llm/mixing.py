@@ -168,7 +168,7 @@ def mix_shares(
     row = ["source_no", "start", "doc_id", "size", "source_size", "target"]  # no two rows with words share a start
     taken = (
         block_pieces(placed.select(row), block_words)
-        .join(times, ["source_no", "block"], "left")
+        .join(times.hint("merge"), ["source_no", "block"], "left")  # made from a tiny table, but not small itself
         .groupBy(row)
         .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"))
     )
@@ -199,7 +199,7 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS, seed:
     slots = drawn_slots(targets, block_words, seed=seed).select("source_no", "turn", "block")
     drawn = (
         block_pieces(placed, block_words)
-        .join(slots, ["source_no", "block"])
+        .join(slots.hint("merge"), ["source_no", "block"])
         .groupBy("row_id", "turn")
         .agg(F.sum("words").alias("drawn_words"), F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("pieces"))
     )
