@@ -131,7 +131,7 @@ def test_toxic_documents_are_found_in_the_held_out_fold(spark):
         text = prose(i, 60)
         toxic = i % 6 == 0
         rows.append((i, text.replace(" ", " grumbleface ", 2) if toxic else text))
-        if i % 2 == 0:
+        if i // 6 % 2 == 0:
             labels.append((i, int(toxic)))
     labels += [(None, 1), (3, None)]
     frame, marks = documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int")

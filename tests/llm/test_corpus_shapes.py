@@ -273,7 +273,9 @@ def test_text_scores_match_brute_force(spark, monkeypatch, sizes):
     rows = [(i, " ".join(vocabulary[(i * k * k + k) % (20 + i % 40)] for k in range(5 + i % 50)).title()) for i in range(120)]
     rows += [(None, "some text"), (500, None), (501, ""), (502, "new words only"), (1, "a repeated id")]
     found = katz.text_scores(documents(spark, rows)).collect()
-    assert sorted((str(r.doc_id), *r[1:5], round(r.base_score, 6), round(r.score, 6)) for r in found) == pytest.approx(brute_scores(rows))
+    for row, expected in zip(sorted(found, key=lambda r: (str(r.doc_id), r.held_out, r.n_tokens)), brute_scores(rows), strict=True):
+        assert (str(row.doc_id), *row[1:5]) == expected[:5]
+        assert (row.base_score, row.score) == pytest.approx(expected[5:], abs=1e-5)
 
 
 def test_text_scores_on_odd_rows(spark):

@@ -120,13 +120,11 @@ def _places_of(row: dict, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 def _term_counts(index: DataFrame, terms: np.ndarray) -> np.ndarray:
     """How often each of `terms` occurs in the whole index."""
-    sent = index.sparkSession.sparkContext.broadcast(terms)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(sent.value), np.int64)
+        total = np.zeros(len(terms), np.int64)
         for batch in batches:
             for row in batch.to_pylist():
-                total += _places_of(row, sent.value)[0]
+                total += _places_of(row, terms)[0]
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["term", "n"])
 
@@ -186,10 +184,9 @@ def _united(key: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.nd
 
 
 def _search_block(index: DataFrame, items: pa.Table, size: int, near: int) -> DataFrame:
-    sent = index.sparkSession.sparkContext.broadcast(_phrases(index, items, size))
+    phrases = _phrases(index, items, size)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = sent.value
         for batch in batches:
             for segment in batch.to_pylist():
                 n_words = np.array([d["n_words"] for d in segment.pop("documents")], np.int64)

@@ -68,15 +68,21 @@ class Model:
         return (1 / (1 + np.exp(-np.clip(total, -30, 30)))).mean(axis=1)
 
 
+def _known(features: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Positions in the sorted `features` of those that `text` has."""
+    at = np.minimum(np.searchsorted(features, text), len(features) - 1)
+    return at[features[at] == text]
+
+
 def _selected(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
     """The features that are in several toxic texts, and in a far larger share of them than of the unlabelled ones."""
     found, n_toxic = np.unique(np.concatenate(toxic), return_counts=True)
     found, n_toxic = found[n_toxic >= LEAST_TEXTS], n_toxic[n_toxic >= LEAST_TEXTS]
     if not len(found):
         return found
-    others = np.concatenate(unlabelled) if unlabelled else np.zeros(0, np.uint32)
-    at = np.minimum(np.searchsorted(found, others), len(found) - 1)
-    n_others = np.bincount(at[found[at] == others], minlength=len(found))
+    n_others = np.zeros(len(found), np.int64)
+    for text in unlabelled:
+        n_others[_known(found, text)] += 1
     lift = (n_toxic / len(toxic)) / ((n_others + 1) / (len(unlabelled) + 1))
     strength = np.where(lift >= LEAST_LIFT, n_toxic * np.log(lift), 0)
     best = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
@@ -91,11 +97,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
     if not len(chosen) or not unlabelled:
         return Model(np.zeros(0, np.uint32), np.zeros((0, 1)), np.array([start]))
 
-    def rows(texts: list[np.ndarray]) -> list[np.ndarray]:
-        places = (np.minimum(np.searchsorted(chosen, t), len(chosen) - 1) for t in texts)
-        return [at[chosen[at] == t] for at, t in zip(places, texts)]
-
-    toxic, unlabelled = rows(toxic), rows(unlabelled)
+    toxic, unlabelled = ([_known(chosen, text) for text in texts] for texts in (toxic, unlabelled))
     fitted = [_fit(toxic, unlabelled, len(chosen), prior, start, np.random.default_rng(seed)) for seed in range(CLASSIFIERS)]
     return Model(chosen, np.stack([w[:-1] for w in fitted], axis=1), np.array([w[-1] for w in fitted]))
 
@@ -188,13 +190,11 @@ def toxicity_scores(documents: DataFrame, model: Model) -> DataFrame:
     Texts are scored whole; null and empty ones get the score of a text without any known
     feature.  Only the text enters the score.  Repeated rows are scored one by one.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 ids = batch.column("doc_id").slice(texts.first_row, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sent.value.scores(texts))], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(model.scores(texts))], ["doc_id", "score"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     scores = documents.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double")
@@ -203,11 +203,9 @@ def toxicity_scores(documents: DataFrame, model: Model) -> DataFrame:
 
 def without_toxic(documents: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
     """The rows of `documents` that `model` scores below `limit`, with all their columns."""
-    sent = documents.sparkSession.sparkContext.broadcast(model)
-
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [sent.value.scores(texts) for texts in text_slices(batch.column("text"))]
+            scores = [model.scores(texts) for texts in text_slices(batch.column("text"))]
             if scores:
                 yield batch.filter(pa.array(np.concatenate(scores) < limit))
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,16 +45,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+# Powers that a task has computed so far, by base.
+POWERS: dict[int, np.ndarray] = {}
 
 
-def _up_to(count: int) -> int:
-    """`count` rounded up, so that slices of similar size share their tables."""
-    return max(SLICE_BYTES + 1, 1 << (count - 1).bit_length()) if count > SLICE_BYTES + 1 else SLICE_BYTES + 1
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first `count` powers of `base` modulo 2^64."""
+    if len(POWERS.get(base, ())) < count:
+        powers = np.full(1 << count.bit_length(), base, np.uint64)
+        powers[0] = 1
+        POWERS[base] = np.multiply.accumulate(powers)
+    return POWERS[base][:count]
 
 
 @dataclass
@@ -83,12 +83,11 @@ class TextSlice:
 
     def hashes(self, begins: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
         """64-bit hashes of the byte strings data[begins[i]:ends[i]]."""
-        size = _up_to(len(self.data) + 1)
         values = BYTE_VALUES[LOWER_CASE] if lower else BYTE_VALUES
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(values[self.data] * _powers(BASE, size)[: len(self.data)], out=sums[1:])
+        np.cumsum(values[self.data] * _powers(BASE, len(self.data)), out=sums[1:])
         inverse = pow(BASE, -1, 1 << 64)
-        return mixed((sums[ends] - sums[begins]) * _powers(inverse, size)[begins])
+        return mixed((sums[ends] - sums[begins]) * _powers(inverse, len(self.data) + 1)[begins])
 
     def first_of(self, begins: np.ndarray) -> np.ndarray:
         """For spans that begin at `begins`, where each text's first one is, and their number at the end."""
