@@ -41,7 +41,7 @@ MAX_DISCOUNTED = 5
 LARGE_DISCOUNT = 0.1
 # Pairs are counted in partitions that stand for about this much text each; a task needs some 20 times as much memory.
 PARTITION_BYTES = 16 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 SLICE_TEXTS = 32_767  # text numbers and the held-out flag share 16 bits
 
 START, END = (int(x) for x in mixed(np.array([1, 2], np.uint64)))
