@@ -60,11 +60,6 @@ def weekday_zh_sunday_first(d: Column | str) -> Column:
     return F.substring(F.lit(WEEKDAYS_SUNDAY_FIRST), F.dayofweek(col_of(d)), 1)
 
 
-def weekday_monday0(d: Column | str) -> Column:
-    """Weekday number with Monday 0 through Sunday 6."""
-    return F.weekday(col_of(d))
-
-
 def weekday_zh_monday_first(d: Column | str) -> Column:
     return F.substring(F.lit(WEEKDAYS_MONDAY_FIRST), F.weekday(col_of(d)) + 1, 1)
 

@@ -70,8 +70,3 @@ def decimal_value(c: Column | str, precision: str = "decimal(38,6)") -> Column:
     """The stripped value as a decimal when it is an ASCII decimal number, else null."""
     s = ustrip(c)
     return F.when(is_decimal_text(c), s.try_cast(precision))
-
-
-def sorted_join(values: Column, sep: str) -> Column:
-    """Join an array of strings after sorting it by code point."""
-    return F.array_join(F.array_sort(values), sep)

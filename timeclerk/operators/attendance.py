@@ -72,11 +72,6 @@ def employee_directory(integrated: DataFrame) -> DataFrame:
     return integrated.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def directory_of(integrated: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct values of any identity columns, e.g. (emp_id, name, shift_class) or the classes alone."""
-    return integrated.select(*columns).distinct()
-
-
 def search_employees(directory: DataFrame, term: str) -> DataFrame:
     """Identities whose card, account, name or class contains `term`, ignoring case."""
     text = F.lower(F.concat_ws(" ", *[F.col(c) for c in IDENTITY]))

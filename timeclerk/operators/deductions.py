@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,15 +72,15 @@ def enrich_leave(
     return joined.withColumn("shift_class", F.when(has_lookup, F.col("_cls")).otherwise(F.lit(NO_CLASS))).drop("_cls")
 
 
-def leave_detail(priced: DataFrame) -> DataFrame:
-    """Records with the display label and the employee's month subtotal (window per employee-month)."""
+def leave_detail(priced: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Records with the display label and the employee's month subtotal (window per employee-month), plus `extra` columns."""
     label = F.when(
         (F.col("leave_type") == SICK) & F.col("source_text").contains(MENSTRUAL_MARK), F.lit(MENSTRUAL_LABEL)
     ).otherwise(F.col("leave_type"))
     w = Window.partitionBy("period", "emp_id", "name")
     return priced.select(
         "file", "row_no", "cell_day", "entry_no", "date", "period", "emp_id", "name", label.alias("label"),
-        "leave_day", "deduction", F.sum("deduction").over(w).cast("bigint").alias("subtotal"),
+        "leave_day", "deduction", F.sum("deduction").over(w).cast("bigint").alias("subtotal"), *extra,
     )
 
 

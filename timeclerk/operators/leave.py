@@ -32,6 +32,8 @@ GRID_MARKER = "人事編號"
 TITLE_PATTERN = f"([0-9]+){WHITESPACE_CLASS}*年{WHITESPACE_CLASS}*([0-9]+){WHITESPACE_CLASS}*月"
 # Clock ranges such as 08:00~09:00 are deleted from a cell before reading entries.
 CLOCK_RANGE_PATTERN = f"[0-9]{{1,2}}:[0-9]{{2}}{WHITESPACE_CLASS}*~{WHITESPACE_CLASS}*[0-9]{{1,2}}:[0-9]{{2}}"
+# An amount with more digits than a decimal holds counts as this one, which is over any limit.
+BEYOND_DECIMAL = "9" * 32
 # One leave entry: a label without digits or ASCII commas, then an amount.
 ENTRY_PATTERN = r"([^0-9,]+)([0-9]+(?:\.[0-9]+)?)"
 # ASCII-bracketed notes are removed from a label to get its leave type.
@@ -189,7 +191,9 @@ def _entry_array(cell_text: Column) -> Column:
     amounts = F.regexp_extract_all(text, F.lit(ENTRY_PATTERN), 2)
     pairs = F.zip_with(
         labels, amounts,
-        lambda lab, amt: F.struct(lab.alias("raw_label"), amt.try_cast("decimal(38,6)").alias("amount")),
+        lambda lab, amt: F.struct(
+            lab.alias("raw_label"), F.coalesce(amt.try_cast("decimal(38,6)"), F.lit(BEYOND_DECIMAL).cast("decimal(38,6)")).alias("amount")
+        ),
     )
     return F.filter(pairs, lambda p: p.getField("amount") != 0)
 
@@ -199,7 +203,10 @@ def with_entries(cells: DataFrame) -> DataFrame:
 
 
 def leave_entries(cells_with_entries: DataFrame) -> DataFrame:
-    """One row per (label, amount) entry of a cell, numbered from 1 among kept entries."""
+    """One row per (label, amount) entry of a cell, numbered from 1 among kept entries.
+
+    An amount of over twelve digits, which is over any limit, is null in `amount`.
+    """
     e = cells_with_entries.select(
         "file", "period", "row_no", "day", "emp_id", "name", "cell_date", "cell_text",
         F.posexplode("_entries").alias("_i", "_e"),
@@ -207,7 +214,7 @@ def leave_entries(cells_with_entries: DataFrame) -> DataFrame:
     return e.select(
         "file", "period", "row_no", "day", (F.col("_i") + 1).cast("int").alias("entry_no"), "emp_id", "name",
         "cell_date", F.col("_e.raw_label").alias("raw_label"), F.col("_e.amount").alias("amount_exact"),
-        F.col("_e.amount").cast("decimal(18,6)").alias("amount"), "cell_text",
+        F.col("_e.amount").try_cast("decimal(18,6)").alias("amount"), "cell_text",
     )
 
 
@@ -268,7 +275,7 @@ def leave_days(typed: DataFrame, max_days: int = MAX_LEAVE_DAYS) -> DataFrame:
     reported as rejects).
     """
     amt = F.col("amount_exact")
-    n = amt.cast("int")
+    n = F.least(amt, F.lit(max_days + 1)).cast("int")
     whole = (amt >= 1) & (amt == F.floor(amt))
     window = F.sequence(F.col("cell_date"), F.date_add(F.col("cell_date"), n * EXPANSION_FACTOR - 1))
     workdays = F.filter(window, lambda d: ~F.array_contains(F.col("rest_days"), F.weekday(d)))

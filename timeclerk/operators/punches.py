@@ -129,7 +129,11 @@ def integrate_punches(
     double swipe appears twice.  Also carries first_time, last_time and
     punch_count for the reports built on top.
     """
-    compact = integrate_compact(valid, lines, broadcast_rows)
+    return listed_times(integrate_compact(valid, lines, broadcast_rows))
+
+
+def listed_times(compact: DataFrame) -> DataFrame:
+    """Integrated rows with their (time, swipes) pairs written out as a list of times."""
     return compact.select(
         *INTEGRATED[:5],
         expand_times(F.col("time_counts")).alias("punch_times"),
@@ -165,16 +169,9 @@ def flag_drivers(
 # ---------------------------------------------------------------- per-row reports
 
 
-def daily_punch_stats(integrated: DataFrame) -> DataFrame:
+def daily_punch_stats(day_rows: DataFrame) -> DataFrame:
     """First swipe, last swipe and swipe count of each integrated row."""
-    return integrated.select(
-        "account_id",
-        "shift_class",
-        "punch_date",
-        F.array_min("punch_times").alias("first_time"),
-        F.array_max("punch_times").alias("last_time"),
-        F.size("punch_times").cast("int").alias("punch_count"),
-    )
+    return day_rows.select("account_id", "shift_class", "punch_date", "first_time", "last_time", "punch_count")
 
 
 def max_width(integrated: DataFrame) -> int:
@@ -244,17 +241,24 @@ def duplicate_swipes(valid: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_headcount(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_daily_headcount(valid: DataFrame, lg_config_k: int = 14, exact_below: int = 120) -> DataFrame:
     """Approximate distinct accounts per day from mergeable HLL sketches, plus exact swipes.
 
-    With lgConfigK 14 the relative standard error is about 0.8%, and small
-    counts are held exactly in the sketch's list mode.  The sketch aggregates
+    With lgConfigK 14 the relative standard error is about 0.8%.  Days with an
+    estimate of up to `exact_below` are counted exactly in a second step: their
+    accounts are few, and the other days don't take part.  Both steps aggregate
     partially on the map side, so a hot account costs nothing extra.
     """
-    return valid.groupBy("punch_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_config_k)).alias("approx_accounts"),
+    days = valid.groupBy("punch_date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_config_k)).alias("estimate"),
         F.count(F.lit(1)).alias("swipe_count"),
     )
+    small = days.where(F.col("estimate") <= exact_below).select("punch_date")
+    exact = valid.select("punch_date", "account_id").join(small, "punch_date", "left_semi")
+    exact = exact.groupBy("punch_date").agg(F.count_distinct("account_id").alias("exact"))
+    return days.join(exact, "punch_date", "left").select(
+        "punch_date", F.coalesce("exact", "estimate").alias("approx_accounts"), "swipe_count"
+    )
 
 
 def unrostered_accounts(

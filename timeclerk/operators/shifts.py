@@ -1,195 +1,164 @@
-"""Work segments: pair a day's swipes, match them to shift rules, and check them.
-
-A day's sorted swipes pair into segments (1st-2nd, 3rd-4th, ...); an odd
-last swipe leaves an open segment.  Each segment is matched to the rule of
-its shift class whose start time is nearest to the check-in, one segment per
-rule and day.  From the matched
-segments come the rest-gap check, the anomaly list and the overtime hours.
-
-Scale: pairing uses the swipe positions of `punch_sequence` (a window over at
-most one day's distinct seconds per account) and a hash aggregate per
-segment.  The rule table has a few rows per class and is broadcast behind the
-usual row-count check.
+"""Work segments: pair a day's swipes, match them to the class's rules, and check them.
+
+A day's sorted swipes pair into segments (1st-2nd, 3rd-4th, ...); an odd last
+swipe leaves an open segment.  Every rule of the class takes at most one
+segment of the day and every segment at most one rule, nearest pairs first.
+
+All of this happens within the day row of an account, which holds the day's
+times as an array, so the segments need no shuffle of their own: the reports
+below only unpack what `matched_days` has put together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeclerk.functions.joins import checked_broadcast
-from timeclerk.operators.punches import punch_sequence
-
-RULE_SCHEMA = (
-    "shift_class string, segment string, required boolean, start_time string, end_time string, "
-    "min_hours double, tolerance_minutes int, severe_minutes int, is_overtime boolean, overtime_rate double"
-)
-
-# Sample segment rules of the shift-rule design: (class, segment, required, check-in window start and end,
-# minimum hours, late tolerance minutes, severe lateness minutes, overtime, overtime rate).
-SAMPLE_RULES = [
-    ("清運班", "第一段", True, "06:00:00", "06:30:00", 4.0, 30, 60, False, 1.0),
-    ("清運班", "第二段", True, "10:30:00", "11:00:00", 4.0, 30, 60, False, 1.0),
-    ("地勤一班", "加班段", False, "06:00:00", "06:30:00", 2.0, 30, 60, True, 1.33),
-    ("地勤一班", "第一段", True, "08:00:00", "08:30:00", 4.0, 30, 60, False, 1.0),
-    ("地勤一班", "第二段", True, "13:00:00", "13:30:00", 4.0, 30, 60, False, 1.0),
-    ("地勤一班", "第三段", False, "18:00:00", "18:30:00", 2.0, 30, 60, True, 1.33),
-    ("隊部", "第一段", True, "12:30:00", "13:00:00", 4.0, 30, 60, False, 1.0),
-    ("隊部", "第二段", True, "17:30:00", "18:00:00", 4.0, 30, 60, False, 1.0),
-]
+from timeclerk.operators.punches import expand_times
+
+DAY = ["account_id", "emp_id", "name", "shift_class", "punch_date"]
+# How the rule table writes a required segment.
+REQUIRED = "必填"
 # Minimum rest between two segments of a day, in minutes.
 MIN_REST_MINUTES = 30
+# A check-in this far from a rule's start belongs to no work the rule describes.
+MAX_SHIFT_MINUTES = 240
+# A segment this many hours short of its minimum is critical.
+CRITICAL_SHORT_HOURS = 2
 
 
-def sample_rules(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(SAMPLE_RULES, RULE_SCHEMA)
+def seconds(t: Column) -> Column:
+    """HH:MM or HH:MM:SS text as seconds after midnight."""
+    part = lambda at: F.coalesce(F.substring(t, at, 2).try_cast("int"), F.lit(0))
+    return part(1) * 3600 + part(4) * 60 + part(7)
 
 
-def seconds(t: Column) -> Column:
-    """HH:MM:SS text as seconds after midnight."""
-    return (
-        F.substring(t, 1, 2).cast("int") * 3600 + F.substring(t, 4, 2).cast("int") * 60 + F.substring(t, 7, 2).cast("int")
+def class_rules(rules: DataFrame) -> DataFrame:
+    """One row per shift class with its rules as an array, by start time."""
+    rule = F.struct(
+        seconds(F.col("window_start")).alias("start"), "segment", (F.col("kind") == REQUIRED).alias("required"), "window_start",
+        "min_hours", "late_minutes", "severe_minutes", "is_overtime", "rate",
+    )
+    return rules.groupBy("shift_class").agg(F.array_sort(F.collect_list(rule)).alias("rules"))
+
+
+def _segments(times: Column) -> Column:
+    """Sorted times paired into (segment_no, in_time, out_time, previous_out)."""
+    pairs = F.sequence(F.lit(1), F.ceil(F.size(times) / 2).cast("int"))
+    return F.transform(
+        pairs,
+        lambda n: F.struct(
+            n.alias("segment_no"), F.get(times, 2 * n - 2).alias("in_time"), F.get(times, 2 * n - 1).alias("out_time"),
+            F.when(n > 1, F.get(times, 2 * n - 3)).alias("previous_out"),
+        ),
     )
 
 
-def work_segments(compact: DataFrame) -> DataFrame:
-    """One row per (account, day, class, segment_no): check-in, check-out (null when open) and hours."""
-    seq = punch_sequence(compact).withColumn("segment_no", ((F.col("position") + 1) / 2).cast("int"))
-    seg = seq.groupBy("account_id", "shift_class", "punch_date", "segment_no").agg(
-        F.min(F.when(F.col("is_odd"), seconds(F.col("punch_time")))).alias("in_s"),
-        F.max(F.when(~F.col("is_odd"), seconds(F.col("punch_time")))).alias("out_s"),
-        F.min(F.when(F.col("is_odd"), F.col("punch_time"))).alias("in_time"),
-        F.max(F.when(~F.col("is_odd"), F.col("punch_time"))).alias("out_time"),
+def _matches(segments: Column, rules: Column) -> Column:
+    """(distance, rule, segment) for each matched pair: positions in `rules`, and segment numbers."""
+    pairs = F.flatten(
+        F.transform(
+            rules,
+            lambda r, i: F.transform(
+                segments,
+                lambda s: F.struct(F.abs(seconds(s["in_time"]) - r["start"]).alias("distance"), i.alias("rule"), s["segment_no"].alias("segment")),
+            ),
+        )
     )
-    return seg.withColumn("hours", F.round((F.col("out_s") - F.col("in_s")) / 3600.0, 4))
+    near = F.array_sort(F.filter(pairs, lambda p: p["distance"] <= MAX_SHIFT_MINUTES * 60))
+    none = F.array().cast("array<struct<distance:int,rule:int,segment:int>>")
 
+    def take(taken: Column, pair: Column) -> Column:
+        used = F.exists(taken, lambda t: (t["rule"] == pair["rule"]) | (t["segment"] == pair["segment"]))
+        return F.when(used, taken).otherwise(F.array_append(taken, pair))
 
-_RULE_FIELDS = ["segment", "required", "rule_start", "rule_end", "min_hours", "tolerance_minutes", "severe_minutes",
-                "is_overtime", "overtime_rate", "_start_s"]
+    return F.aggregate(near, none, take)
 
 
-def _nearest(cand: DataFrame, keys: list[str]) -> DataFrame:
-    """Per segment, the candidate rule with the nearest start (earlier start on ties)."""
-    dist = F.abs(F.col("in_s") - F.col("_start_s"))
-    best = F.min_by(F.struct(*_RULE_FIELDS, dist.alias("_dist")),
-                    F.struct(F.coalesce(dist, F.lit(1 << 30)), F.coalesce(F.col("_start_s"), F.lit(0))))
-    return cand.groupBy(*keys).agg(best.alias("rule")).select(*keys, "rule.*")
+def matched_days(compact: DataFrame, rules: DataFrame) -> DataFrame:
+    """Day rows of rostered accounts with their segments, rules and matches, each an array."""
+    days = compact.where("shift_class IS NOT NULL").select(*DAY, _segments(expand_times(F.col("time_counts"))).alias("segments"))
+    days = days.join(checked_broadcast(class_rules(rules)), "shift_class", "left")
+    no_rules = F.expr("filter(rules, r -> false)")
+    return days.withColumn("rules", F.coalesce("rules", no_rules)).withColumn(
+        "matches", F.when(F.col("rules").isNotNull(), _matches(F.col("segments"), F.col("rules")))
+    )
 
 
-def shift_segments(compact: DataFrame, rules: DataFrame) -> DataFrame:
-    """Segments with their matched rule.
+def shift_segments(days: DataFrame) -> DataFrame:
+    """One row per segment of `matched_days`, with its rule's columns null where none matches.
 
-    Round one gives every segment the class rule whose start is nearest its
-    check-in; when several segments of a day pick the same rule, the nearest
-    keeps it and the others take the nearest rule no segment kept that day
-    (round two).  Segments of classes without rules, or left without a free
-    rule, keep null rule columns.  Both rounds are joins and aggregations keyed
-    by account, day and segment, so no day is processed in one task.
+    minutes_late is the check-in's distance from the start of the rule's window,
+    negative when early.
     """
-    segs = work_segments(compact.filter(F.col("shift_class").isNotNull()))
-    day = ["account_id", "shift_class", "punch_date"]
-    seg_cols = ["segment_no", "in_time", "out_time", "in_s", "out_s", "hours"]
-    r = checked_broadcast(rules.select(
-        "shift_class", "segment", "required", F.col("start_time").alias("rule_start"),
-        F.col("end_time").alias("rule_end"), "min_hours", "tolerance_minutes", "severe_minutes", "is_overtime",
-        "overtime_rate", seconds(F.col("start_time")).alias("_start_s"),
-    ))
-    cand = segs.join(r, "shift_class", "left")
-    first = _nearest(cand, [*day, *seg_cols])
-    keep = first.groupBy(*day, "segment").agg(
-        F.min_by("segment_no", F.struct("_dist", "segment_no")).alias("segment_no")
-    ).filter(F.col("segment").isNotNull())
-    won = first.join(keep, [*day, "segment", "segment_no"], "left_semi")
-    lost = first.join(keep, [*day, "segment", "segment_no"], "left_anti").select(*day, *seg_cols)
-    taken = keep.select(*day, "segment")
-    free = cand.join(lost.select(*day, "segment_no"), [*day, "segment_no"], "left_semi").join(
-        taken, [*day, "segment"], "left_anti"
-    )
-    second = _nearest(free, [*day, *seg_cols])
-    unmatched = lost.join(second.select(*day, "segment_no"), [*day, "segment_no"], "left_anti")
-    matched = won.unionByName(second).unionByName(unmatched, allowMissingColumns=True)
-    late = F.when(F.col("segment").isNotNull(), ((F.col("in_s") - F.col("_start_s")) / 60).cast("int"))
-    return matched.select(
-        *day, "segment_no", "in_time", "out_time", "hours", "segment", "required", "rule_start", "min_hours",
-        "tolerance_minutes", "severe_minutes", "is_overtime", "overtime_rate", late.alias("late_minutes"),
+    rule = lambda s: F.get(F.col("rules"), F.get(F.filter("matches", lambda m: m["segment"] == s["segment_no"]), 0)["rule"])
+    rows = days.select(*DAY, F.explode(F.transform("segments", lambda s: F.struct(s.alias("s"), rule(s).alias("r")))).alias("x"))
+    hours = (seconds(F.col("x.s.out_time")) - seconds(F.col("x.s.in_time"))) / 3600.0
+    return rows.select(
+        *DAY, "x.s.segment_no", "x.s.in_time", "x.s.out_time", "x.s.previous_out", F.when(F.col("x.s.out_time").isNotNull(), hours).alias("hours"),
+        "x.r.segment", "x.r.required", "x.r.window_start", "x.r.min_hours", "x.r.late_minutes", "x.r.severe_minutes", "x.r.is_overtime", "x.r.rate",
+        ((seconds(F.col("x.s.in_time")) - F.col("x.r.start")) / 60).cast("int").alias("minutes_late"),
     )
 
 
 def rest_gap_check(segments: DataFrame, min_rest_minutes: int = MIN_REST_MINUTES) -> DataFrame:
-    """Consecutive segments of a day with the rest between them; short rests are flagged.
-
-    Segment k meets segment k - 1 through an equi-join on (account, class,
-    day, segment number), so even a shared account with thousands of segments
-    a day spreads over many tasks instead of one ordered window.
-    """
-    keys = ["account_id", "shift_class", "punch_date"]
-    prev = segments.select(
-        *keys, (F.col("segment_no") + 1).alias("next_segment_no"), F.col("out_time").alias("previous_out")
-    )
-    nxt = segments.select(*keys, F.col("segment_no").alias("next_segment_no"), F.col("in_time").alias("next_in"))
-    gaps = nxt.join(prev, [*keys, "next_segment_no"], "inner")
-    rest = ((seconds(F.col("next_in")) - seconds(F.col("previous_out"))) / 60).cast("int")
-    return gaps.select(
-        *keys, "next_segment_no", "previous_out", "next_in", rest.alias("rest_minutes"),
-        F.coalesce(rest >= min_rest_minutes, F.lit(False)).alias("rest_ok"),
+    """Consecutive segments of a day with the rest between them; short rests are flagged."""
+    rest = ((seconds(F.col("in_time")) - seconds(F.col("previous_out"))) / 60).cast("int")
+    return segments.where("previous_out IS NOT NULL").select(
+        *DAY, "segment_no", "previous_out", "in_time", rest.alias("rest_minutes"), (rest >= min_rest_minutes).alias("rest_ok")
     )
 
 
-def segment_anomalies(
-    segments: DataFrame, rules: DataFrame, days: DataFrame, min_rest_minutes: int = MIN_REST_MINUTES
-) -> DataFrame:
-    """Anomalies with type and severity.
+def segment_anomalies(days: DataFrame, min_rest_minutes: int = MIN_REST_MINUTES) -> DataFrame:
+    """Anomalies of `matched_days` with type and severity.
 
-    Types: INCOMPLETE (no check-out), WRONG_TIME (check-in later than the
-    tolerance; CRITICAL beyond the severe limit), INSUFFICIENT_HOURS (below the
-    rule's minimum; CRITICAL when 2 hours or more short), EARLY_OVERTIME (INFO,
-    check-in earlier than the tolerance), INSUFFICIENT_REST (ERROR; CRITICAL
-    with no rest at all) and MISSING_REQUIRED (CRITICAL, a required rule of the
-    class with no matched segment that day).
+    Types: INCOMPLETE (no check-out), WRONG_TIME (check-in later than the rule
+    tolerates; CRITICAL beyond its severe limit), INSUFFICIENT_HOURS (below the
+    rule's minimum; CRITICAL when two hours or more short), EARLY_CHECK_IN (INFO,
+    earlier than the start by more than the tolerance), INSUFFICIENT_REST (ERROR;
+    CRITICAL with no rest at all) and MISSING_REQUIRED (CRITICAL, a required rule
+    that no segment of the day matches).
     """
-    keys = ["account_id", "shift_class", "punch_date"]
-    s = segments
-    late = F.col("late_minutes")
-    short = F.col("min_hours") - F.col("hours")
-    per_segment = F.array(
-        F.when(F.col("out_time").isNull(), F.struct(F.lit("INCOMPLETE").alias("type"), F.lit("ERROR").alias("severity"))),
-        F.when(late > F.col("tolerance_minutes"), F.struct(
-            F.lit("WRONG_TIME").alias("type"),
-            F.when(late > F.col("severe_minutes"), F.lit("CRITICAL")).otherwise(F.lit("ERROR")).alias("severity"))),
-        F.when(short > 0, F.struct(
-            F.lit("INSUFFICIENT_HOURS").alias("type"),
-            F.when(short >= 2, F.lit("CRITICAL")).otherwise(F.lit("ERROR")).alias("severity"))),
-        F.when(late < -F.col("tolerance_minutes"), F.struct(F.lit("EARLY_OVERTIME").alias("type"),
-                                                             F.lit("INFO").alias("severity"))),
-    )
-    seg_rows = s.select(*keys, "segment_no", "segment", F.explode(F.array_compact(per_segment)).alias("a")).select(
-        *keys, "segment_no", "segment", "a.type", "a.severity"
+    segments = shift_segments(days)
+    late, short = F.col("minutes_late"), F.col("min_hours") - F.col("hours")
+    rest = (seconds(F.col("in_time")) - seconds(F.col("previous_out"))) / 60
+
+    def found(condition: Column, kind: str, severity: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(kind).alias("type"), severity.alias("severity")))
+
+    graded = lambda critical: F.when(critical, "CRITICAL").otherwise("ERROR")
+    anomalies = F.array_compact(
+        F.array(
+            found(F.col("out_time").isNull(), "INCOMPLETE", F.lit("ERROR")),
+            found(late > F.col("late_minutes"), "WRONG_TIME", graded(late > F.col("severe_minutes"))),
+            found(short > 0, "INSUFFICIENT_HOURS", graded(short >= CRITICAL_SHORT_HOURS)),
+            found(late < -F.col("late_minutes"), "EARLY_CHECK_IN", F.lit("INFO")),
+            found(rest < min_rest_minutes, "INSUFFICIENT_REST", graded(rest <= 0)),
+        )
     )
-    rest = rest_gap_check(s, min_rest_minutes).filter(~F.col("rest_ok")).select(
-        *keys, F.col("next_segment_no").alias("segment_no"), F.lit(None).cast("string").alias("segment"),
-        F.lit("INSUFFICIENT_REST").alias("type"),
-        F.when(F.col("rest_minutes") <= 0, F.lit("CRITICAL")).otherwise(F.lit("ERROR")).alias("severity"),
-    )
-    required = checked_broadcast(rules.filter("required").select("shift_class", "segment"))
-    expected = days.filter(F.col("shift_class").isNotNull()).select(*keys).join(required, "shift_class")
-    seen = s.filter(F.col("segment").isNotNull()).select(*keys, "segment")
-    missing = expected.join(seen, [*keys, "segment"], "left_anti").select(
-        *keys, F.lit(None).cast("int").alias("segment_no"), "segment", F.lit("MISSING_REQUIRED").alias("type"),
-        F.lit("CRITICAL").alias("severity"),
-    )
-    return seg_rows.unionByName(rest).unionByName(missing)
+    of_segments = segments.select(*DAY, "segment_no", "segment", F.explode(anomalies).alias("a")).select(*DAY, "segment_no", "segment", "a.*")
+    unmatched = F.filter("rules", lambda r, i: r["required"] & ~F.exists("matches", lambda m: m["rule"] == i))
+    missing = days.select(*DAY, F.lit(None).cast("int").alias("segment_no"), F.explode(F.transform(unmatched, lambda r: r["segment"])).alias("segment"))
+    return of_segments.unionByName(missing.withColumns({"type": F.lit("MISSING_REQUIRED"), "severity": F.lit("CRITICAL")}))
 
 
 def overtime_hours(segments: DataFrame) -> DataFrame:
-    """Per account, day and class: regular hours, overtime hours and rate-weighted overtime.
+    """Per employee and day: regular hours, overtime hours and rate-weighted overtime of the matched segments.
 
-    Hours are summed from exact seconds and rounded once, at the end.
+    An account on the rosters of two classes worked its hours once: the class whose
+    rules match most of the day's segments counts, the first by name among equals.
+    Hours of an employee's accounts add up.  Accounts without a card number belong to no
+    employee and are left out.  Hours are summed from seconds and rounded once.
     """
-    complete = segments.filter(F.col("out_time").isNotNull() & F.col("segment").isNotNull())
-    ot = F.coalesce(F.col("is_overtime"), F.lit(False))
-    h = (seconds(F.col("out_time")) - seconds(F.col("in_time"))) / 3600.0
-    return complete.groupBy("account_id", "shift_class", "punch_date").agg(
-        F.round(F.sum(F.when(~ot, h).otherwise(0.0)), 4).alias("regular_hours"),
-        F.round(F.sum(F.when(ot, h).otherwise(0.0)), 4).alias("overtime_hours"),
-        F.round(F.sum(F.when(ot, h * F.col("overtime_rate")).otherwise(0.0)), 4).alias("weighted_overtime_hours"),
+    worked = segments.where("out_time IS NOT NULL AND segment IS NOT NULL AND emp_id IS NOT NULL")
+    overtime = F.when(F.col("is_overtime"), F.col("hours")).otherwise(0.0)
+    by_class = worked.groupBy("emp_id", "account_id", "punch_date", "shift_class").agg(
+        F.count("*").alias("matched"), F.sum(F.col("hours") - overtime).alias("regular"), F.sum(overtime).alias("overtime"),
+        F.sum(overtime * F.col("rate")).alias("weighted"),
+    )
+    best = F.min_by(F.struct("regular", "overtime", "weighted"), F.struct(-F.col("matched"), F.col("shift_class"))).alias("best")
+    return by_class.groupBy("emp_id", "account_id", "punch_date").agg(best).groupBy("emp_id", "punch_date").agg(
+        *[F.round(F.sum(f"best.{kind}"), 4).alias(name) for kind, name in
+          (("regular", "regular_hours"), ("overtime", "overtime_hours"), ("weighted", "weighted_overtime_hours"))]
     )

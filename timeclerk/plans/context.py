@@ -21,9 +21,10 @@ from timeclerk.sources import drivers, sheets, tables
 def staged(df: DataFrame, job: str, name: str) -> DataFrame:
     """Write `df` once under the shared checkpoint folder and read it back.
 
-    Reports that use the clean swipes several times (date bounds, identities,
-    day rows, lookups) then read this copy instead of parsing the exports
-    again, and a lost executor recomputes from it rather than from the raw rows.
+    Reports that use a table several times then read this copy instead of
+    parsing the exports again, and a lost executor recomputes from it rather
+    than from the raw rows.  `workspace.clear_runs` deletes the copies once the
+    reports have been used.
     """
     path = os.path.join(run_dir(df.sparkSession, job), name)
     df.write.parquet(path)
@@ -33,10 +34,10 @@ def staged(df: DataFrame, job: str, name: str) -> DataFrame:
 class SwipeData:
     """Swipe exports, roster and driver list of one data set folder.
 
-    With `stage`, the validated swipes and the roster lines are written once
-    and read back, for reports that read them more than once (date bounds plus
-    day rows, a lookup plus its emptiness check); otherwise everything stays
-    one lazy plan.
+    With `stage`, what reports read more than once is written once and read
+    back: one row per account and day (with its distinct times only where a
+    report lists them), the swiping accounts, and the roster lines.  The swipes
+    themselves are never copied.  Otherwise everything stays one lazy plan.
     """
 
     def __init__(
@@ -79,8 +80,22 @@ class SwipeData:
 
     @cached_property
     def valid(self) -> DataFrame:
-        valid = quality.typed_punches(self.checked)
-        return staged(valid, "swipes", "valid") if self.stage else valid
+        return quality.typed_punches(self.checked)
+
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        return staged(df, "swipes", name) if self.stage else df
+
+    @cached_property
+    def day_times(self) -> DataFrame:
+        """Per account and day: the distinct times with their swipe counts, and the day's figures."""
+        return self._staged(punches.day_time_counts(self.valid), "day_times")
+
+    @cached_property
+    def days(self) -> DataFrame:
+        """Per account and day: first and last swipe and the swipe count."""
+        if "day_times" in self.__dict__:
+            return self.day_times.drop("time_counts")
+        return self._staged(punches.day_stats(self.valid), "days")
 
     # roster and drivers
     @cached_property
@@ -93,8 +108,7 @@ class SwipeData:
 
     @cached_property
     def lines(self) -> DataFrame:
-        lines = punches.roster_lines(self.valid_roster)
-        return staged(lines, "swipes", "roster_lines") if self.stage else lines
+        return self._staged(punches.roster_lines(self.valid_roster), "roster_lines")
 
     @cached_property
     def driver_keys(self) -> DataFrame:
@@ -103,15 +117,15 @@ class SwipeData:
     # integration
     @cached_property
     def compact(self) -> DataFrame:
-        return punches.integrate_compact(self.valid, self.lines, self.broadcast_rows)
+        return punches.attach_roster(self.day_times, self.lines, self.broadcast_rows)
 
     @cached_property
     def integrated(self) -> DataFrame:
-        return punches.integrate_punches(self.valid, self.lines, self.broadcast_rows)
+        return punches.listed_times(self.compact)
 
     @cached_property
     def day_stats(self) -> DataFrame:
-        return punches.integrate_day_stats(self.valid, self.lines, self.broadcast_rows)
+        return punches.attach_roster(self.days, self.lines, self.broadcast_rows)
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -124,12 +138,14 @@ class SwipeData:
     @cached_property
     def swiping_identities(self) -> DataFrame:
         """Roster identities of every account with a valid swipe (a distinct combined map-side)."""
-        accounts = self.valid.select("account_id").distinct()
+        accounts = self.days if "days" in self.__dict__ else self.valid
+        accounts = self._staged(accounts.select("account_id").distinct(), "accounts")
         return punches.attach_roster(accounts, self.lines, self.broadcast_rows)
 
     @cached_property
     def bounds(self):
-        return attendance.date_bounds(self.valid)
+        """First and last swipe date, from the day rows the report uses anyway."""
+        return attendance.date_bounds(self.day_times if "day_times" in self.__dict__ else self.days)
 
 
 class LeaveData:

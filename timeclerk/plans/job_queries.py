@@ -7,12 +7,13 @@ Outputs go to a fresh folder per run under the shared checkpoint folder (see
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclerk.operators import allowance, attendance, deductions
+from timeclerk.operators import allowance, attendance, deductions, punches
 from timeclerk.plans import jobs
 from timeclerk.plans.context import LeaveData, SwipeData
 from timeclerk.plans.workspace import run_dir
@@ -84,51 +85,53 @@ def sink_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sink_statements(spark: SparkSession, base_dir: str, day: str = "02-03") -> DataFrame:
-    """The six statement layouts over the folder's swipes and leave grids."""
+    """Statements over the folder's swipes and leave grids, as pages of escaped HTML.
+
+    One day's swipes per class (on screen and for print), the whole calendar per employee
+    and month (likewise), night-meal allowances per class and month, leave deductions per
+    employee and month, and the month's deductions of all employees.
+    """
     s = SwipeData(spark, base_dir, stage=True)
     lv = LeaveData(spark, base_dir, swipes=s)
-    first, last = s.bounds
-    calendar = attendance.attendance_calendar(s.integrated, first, last)
-    daily = attendance.daily_punches(s.integrated, day)
+    daily = punches.flag_drivers(attendance.daily_punches(s.integrated, day), s.driver_keys, broadcast_rows=s.broadcast_rows)
+    calendar = attendance.attendance_calendar(s.integrated, *s.bounds)
     sheet = attendance.attendance_sheet(calendar)
-    summary = allowance.night_meal_summary(allowance.night_meal_days(s.flagged_day_stats))
-    detail = deductions.leave_detail(lv.priced).withColumns(
-        {
-            "days": F.format_number("leave_day", 2),
-            "amount": F.format_number("deduction", 0),
-            "month_total": F.format_number("subtotal", 0),
-        }
-    )
-    ident = F.concat_ws(" ", F.col("account_id"), F.coalesce(F.col("shift_class"), F.lit("-")))
-    parts = [
-        statements.render_statements(
-            daily, "daily", F.coalesce(F.col("shift_class"), F.lit("-")),
-            ["account_id", "emp_id", "name", "times_text", "punch_count"], ["emp_id", "account_id"],
-        ),
-        statements.render_statements(
-            calendar, "full", ident, ["date", "weekday_zh", "times_text", "punch_count"], ["date"],
+    meals = allowance.night_meal_summary(allowance.night_meal_days(s.flagged_day_stats))
+    detail = deductions.leave_detail(lv.priced, extra=["source_text"])
+    marked = F.concat(F.coalesce("name", F.lit("")), F.when(F.col("is_driver"), attendance.DRIVER_MARK).otherwise(""))
+    person = F.concat_ws(" ", "account_id", F.coalesce("shift_class", F.lit("-")), F.date_format("date", "yyyy-MM"))
+    money = {"扣款合計": F.format_number(F.sum("deduction"), 0)}
+    people = {"人數": F.count_distinct("account_id"), "司機": F.count_distinct(F.when(F.col("is_driver"), F.col("account_id")))}
+    listed = {"account_id": "公務帳號", "emp_id": "卡號", "name": "姓名", "times_text": "刷卡時間", "punch_count": "次數"}
+    layouts = [
+        (daily.withColumn("name", marked), "daily", F.col("shift_class"), listed, ["emp_id", "account_id"], people),
+        (
+            daily.withColumn("name", marked), "printable_daily", F.col("shift_class"),
+            {"emp_id": "卡號", "name": "姓名", "times_text": "刷卡時間"}, ["emp_id", "account_id"], people,
         ),
-        statements.render_statements(
-            summary, "night_meal", F.col("shift_class"),
-            ["emp_id", "account_id", "name", "month_label", "meal_days", "days_text", "is_driver"],
-            ["emp_id", "account_id", "year", "month"],
+        (
+            calendar, "full", person, {"date": "日期", "weekday_zh": "星期", "times_text": "刷卡時間", "punch_count": "次數"}, ["date"],
+            {"出勤日數": F.count_if(F.col("punch_count") > 0)},
         ),
-        statements.render_statements(
-            daily, "printable_daily", F.coalesce(F.col("shift_class"), F.lit("-")),
-            ["emp_id", "name", "times_text"], ["emp_id", "account_id"],
+        (sheet, "printable_full", person, {"print_date": "日期", "band": "分級", "print_times": "刷卡時間"}, ["date"], None),
+        (
+            meals.withColumn("name", marked), "night_meal", F.concat_ws(" ", "shift_class", "year", "month_label"),
+            {"emp_id": "卡號", "account_id": "公務帳號", "name": "姓名", "meal_days": "誤餐日數", "days_text": "日期"}, ["emp_id", "account_id"],
+            people | {"誤餐日數合計": F.sum("meal_days")},
         ),
-        statements.render_statements(
-            sheet, "printable_full", ident, ["print_date", "band", "print_times"], ["date"],
+        (
+            detail.withColumn("leave_day", F.format_number("leave_day", 2)), "deductions",
+            F.concat_ws(" ", F.date_format("period", "yyyy-MM"), "emp_id", "name"),
+            {"date": "日期", "label": "假別", "leave_day": "天數", "deduction": "扣款", "source_text": "原始註記"}, ["date", "entry_no"], money,
         ),
-        statements.render_statements(
-            detail, "deductions", F.concat_ws(" ", F.col("period").cast("string"), F.col("emp_id"), F.col("name")),
-            ["date", "label", "days", "amount", "month_total"], ["date", "entry_no"],
+        (
+            lv.summary.withColumns({"name": marked, "deduction": F.col("total_deduction")}), "deduction_summary", F.date_format("period", "yyyy-MM"),
+            {"emp_id": "卡號", "name": "姓名", "shift_class": "班別", "sick_days": "病假", "personal_days": "事假", "other_days": "其他", "deduction": "扣款"},
+            ["emp_id", "name"], money,
         ),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pages = [statements.render_statements(*layout) for layout in layouts]
+    return functools.reduce(DataFrame.unionByName, pages)
 
 
 def scan_sql(

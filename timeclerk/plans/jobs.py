@@ -23,8 +23,10 @@ from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.operators import deductions, leave, punches, quality
 from timeclerk.plans.workspace import run_dir
 from timeclerk.sinks.csv import sink_csv
-from timeclerk.sinks.tables import sink_table, with_month_parts
+from timeclerk.sinks.tables import replace_table, sink_table, with_month_parts
 from timeclerk.sources import drivers, sheets
+from timeclerk.sources.csv import scan_driver_csv
+from timeclerk.sources.workbooks import decode_files
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +93,8 @@ def etl_run(
         ).first()
         metrics.update(extracted=int(got["extracted"]), valid=int(got["valid"]), errors=int(got["errors"]))
         valid = with_month_parts(quality.typed_punches(checked), "punch_date")
-        metrics.update(success=True, loaded=sink_table(valid, target, mode, partition_by))
+        write = replace_table(valid, target, partition_by) if mode == "replace" else sink_table(valid, target, mode, partition_by)
+        metrics.update(success=True, loaded=write)
     except Exception as exc:  # a failed run reports its reason instead of raising
         metrics["message"] = f"{type(exc).__name__}: {exc}"
     metrics["duration_ms"] = int((time.monotonic() - t0) * 1000)
@@ -137,16 +140,15 @@ def punch_etl(
     records = sheets.scan_paged_export(punch_rows, broadcast_rows=broadcast_rows)
     checked = _stage(quality.check_punches(records, accept_hhmm), work, "checked")
     roster_table = _stage(sheets.scan_sheet_table(roster_rows, broadcast_rows=broadcast_rows), work, "roster")
-    valid = quality.typed_punches(checked)
-    preview = valid.limit(3).collect()
-    if not preview:
-        raise NoValidSwipes("no valid swipe row; nothing was written")
-    log.info("first valid swipes: %s", [tuple(r) for r in preview])
     driver_rows = (
         quality.validate_drivers(driver_list)
         if driver_list is not None
         else spark.createDataFrame([], "account_id string, emp_id string, name string, is_driver boolean")
     )
+    driver_rows = _stage(driver_rows, work, "drivers")
+    valid = quality.typed_punches(checked)
+    if valid.isEmpty():
+        raise NoValidSwipes("no valid swipe row; nothing was written")
     lines = punches.roster_lines(quality.validate_roster(roster_table))
     integrated = punches.integrate_punches(valid, lines, broadcast_rows).select(
         "account_id", "emp_id", "name", "shift_class", "punch_date", "punch_times"
@@ -156,24 +158,66 @@ def punch_etl(
         F.try_to_date(F.substring("date_text", 1, 10), "yyyy-MM-dd").alias("_d"),
     )
     months = ("year", "month")
-    written = [
-        ("punch", sink_table(with_month_parts(valid, "punch_date"), os.path.join(out_dir, "punch"), "replace", months)),
-        (
-            "punch_rejects",
-            sink_table(with_month_parts(rejects, "_d").drop("_d"), os.path.join(out_dir, "punch_rejects"), "replace",
-                       months),
-        ),
-        ("roster", sink_table(roster_table, os.path.join(out_dir, "roster"), "replace")),
-        ("drivers", sink_table(driver_rows, os.path.join(out_dir, "drivers"), "replace")),
-        (
-            "integrated_punch",
-            sink_table(with_month_parts(integrated, "punch_date"), os.path.join(out_dir, "integrated_punch"),
-                       "replace", months),
-        ),
-    ]
+    tables = {
+        "punch": (with_month_parts(valid, "punch_date"), months),
+        "punch_rejects": (with_month_parts(rejects, "_d").drop("_d"), months),
+        "roster": (roster_table, ()),
+        "drivers": (driver_rows, ()),
+        "integrated_punch": (with_month_parts(integrated, "punch_date"), months),
+    }
+    written = [(name, replace_table(df, os.path.join(out_dir, name), by)) for name, (df, by) in tables.items()]
+    log.info("rows written: %s", dict(written))
     return _counts(spark, written)
 
 
+IMPORT_SCHEMA = "file string, kind string, is_read boolean, reason string, rows_read bigint, rows_loaded bigint"
+
+
+def import_folders(
+    spark: SparkSession,
+    export_dir: str,
+    roster_dir: str,
+    driver_csv: str | None,
+    out_dir: str,
+    relative_to: str | None = None,
+) -> DataFrame:
+    """The swipe job from files: export and roster workbooks and the driver CSV to the tables of `punch_etl`.
+
+    Every workbook is decoded once.  Unreadable ones are left out and reported, and never
+    stop the others.  Returns one row per file (IMPORT_SCHEMA): whether it could be read,
+    why not, and its rows as read and as loaded into punch, roster or drivers.  `relative_to`
+    turns file paths into paths relative to that folder.
+    """
+    work = run_dir(spark, "import_folders")
+    decoded = {
+        "punch": _stage(decode_files(spark, export_dir, relative_to=relative_to), work, "exports"),
+        "roster": _stage(decode_files(spark, roster_dir, relative_to=relative_to), work, "rosters"),
+    }
+    rows, reports = {}, []
+    for kind, files in decoded.items():
+        ends = files.where("row_no IS NULL").select("file", F.lit(kind).alias("kind"), F.col("problem").alias("reason"))
+        unread = ends.where("reason IS NOT NULL").select("file")
+        rows[kind] = files.where("row_no IS NOT NULL").drop("problem").join(unread, "file", "left_anti")
+        reports.append(ends.join(rows[kind].groupBy("file").agg(F.count("*").alias("rows_read")), "file", "left"))
+    drivers_read = _stage(scan_driver_csv(spark, driver_csv), work, "driver_list") if driver_csv else None
+
+    counts = {r["table_name"]: r["row_count"] for r in punch_etl(spark, rows["punch"], rows["roster"], drivers_read, out_dir).collect()}
+    loaded = [
+        spark.read.parquet(os.path.join(out_dir, kind)).groupBy("file").agg(F.count("*").alias("rows_loaded")) for kind in decoded
+    ]
+    report = reports[0].unionByName(reports[1]).join(loaded[0].unionByName(loaded[1]), "file", "left")
+    if driver_csv:
+        name = driver_csv.removeprefix(relative_to.rstrip("/") + "/") if relative_to else driver_csv
+        driver_row = [(name, "driver", None, drivers_read.count(), counts["drivers"])]
+        report = report.unionByName(
+            spark.createDataFrame(driver_row, "file string, kind string, reason string, rows_read bigint, rows_loaded bigint")
+        )
+    return report.select(
+        "file", "kind", F.col("reason").isNull().alias("is_read"), "reason",
+        F.coalesce("rows_read", F.lit(0)).alias("rows_read"), F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+    )
+
+
 # ---------------------------------------------------------------- leave job
 
 
@@ -210,15 +254,17 @@ def leave_etl(
     rejects = (
         leave.leave_file_rejects(layout).unionByName(leave.past_month_end(grid)).unionByName(leave.amount_over_max(entries))
     )
-    written = [
-        ("leave_days", sink_table(priced, os.path.join(out_dir, "leave_days"), "replace", ("period",))),
-        ("leave_unparsed", sink_table(unparsed, os.path.join(out_dir, "leave_unparsed"), "replace", ("period",))),
-        ("leave_rejects", sink_table(rejects, os.path.join(out_dir, "leave_rejects"), "replace")),
-        ("leave_summary", sink_table(summary, os.path.join(out_dir, "leave_summary"), "replace", ("period",))),
-    ]
-    sink_csv(priced, os.path.join(out_dir, "export", "leave_records"))
-    sink_csv(unparsed, os.path.join(out_dir, "export", "leave_unparsed"), skip_empty=True)
-    sink_table(deductions.leave_totals(priced), os.path.join(out_dir, "leave_totals"), "replace")
+    tables = {
+        "leave_days": (priced, ("period",)),
+        "leave_unparsed": (unparsed, ("period",)),
+        "leave_rejects": (rejects, ()),
+        "leave_summary": (summary, ("period",)),
+    }
+    written = [(name, replace_table(df, os.path.join(out_dir, name), by)) for name, (df, by) in tables.items()]
+    export = os.path.join(out_dir, "export", os.path.basename(work))  # each run exports to a folder of its own
+    sink_csv(priced, os.path.join(export, "leave_records"))
+    sink_csv(unparsed, os.path.join(export, "leave_unparsed"), skip_empty=True)
+    replace_table(deductions.leave_totals(priced), os.path.join(out_dir, "leave_totals"))
     return _counts(spark, written)
 
 
@@ -233,7 +279,7 @@ def merge_integrated(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     A key in both gets the stored times plus the batch's, sorted; identity
     comes from the batch (the same roster lines).  The class matches null to
-    null.
+    null.  `stored` must not hold the batch's swipes already.
     """
     s = stored.select(
         *[F.col(c).alias(f"s_{c}") for c in ["account_id", "emp_id", "name", "shift_class", "punch_date", "punch_times"]]
@@ -280,10 +326,9 @@ def incremental_integrate(
         return punches.integrate_punches(valid, lines, broadcast_rows).select(*cols)
 
     months = ["year", "month"]
-    sink_table(with_month_parts(integrate(initial_rows), "punch_date"), table_path, "replace", months)
+    replace_table(with_month_parts(integrate(initial_rows), "punch_date"), table_path, months)
     batch = _stage(with_month_parts(integrate(batch_rows), "punch_date"), work, "batch")
-    touched = batch.select(*months).distinct()
-    stored = spark.read.parquet(table_path).join(touched, months, "left_semi")
+    stored = in_months(spark.read.parquet(table_path), batch)
     merged = _stage(with_month_parts(merge_integrated(stored, batch), "punch_date"), work, "merged")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*months).parquet(
         table_path
@@ -291,6 +336,18 @@ def incremental_integrate(
     return spark.read.parquet(table_path).select(*cols)
 
 
+def in_months(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The partitions of `stored` whose (year, month) occurs in `batch`.
+
+    The months come to the driver, one row each, since a literal filter keeps Spark
+    from reading the other partitions, which a join doesn't.
+    """
+    wanted = F.lit(False)
+    for row in batch.select("year", "month").distinct().collect():
+        wanted = wanted | ((F.col("year") == row["year"]) & (F.col("month") == row["month"]))
+    return stored.where(wanted)
+
+
 def split_by_modified(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """Worksheet rows of files modified before `cutoff`, and of files at or after it."""
     ts = F.lit(cutoff).cast("timestamp_ntz")

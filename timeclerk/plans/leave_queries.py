@@ -13,6 +13,8 @@ from timeclerk.operators import deductions, leave
 from timeclerk.plans.context import LeaveData, SwipeData
 
 ENTRY_KEY = ["file", "row_no", "day", "entry_no"]
+# The search term used when none is given.
+DEFAULT_TERM = "00001"
 RECORD_KEY = ["file", "row_no", "cell_day", "entry_no", "date"]
 
 
@@ -77,6 +79,12 @@ def enrich_leave(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def search_leave_employees(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
+    """Distinct (emp_id, name) of the priced leave records that contain `term`."""
+    employees = _leave(spark, base_dir).priced.where("emp_id IS NOT NULL AND name IS NOT NULL").select("emp_id", "name")
+    return deductions.search_leave_employees(employees.distinct(), term)
+
+
 def leave_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     return deductions.leave_detail(_leave(spark, base_dir).priced)
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclerk.operators import allowance, attendance, punches, quality
-from timeclerk.plans.context import SwipeData
-from timeclerk.sources import drivers, sheets
+from timeclerk.operators import allowance, attendance, payroll, punches, quality, shifts
+from timeclerk.plans.context import LeaveData, SwipeData
+from timeclerk.sources import drivers, sheets, tables
 
 # The day and search term the reports use when none is given.
 DEFAULT_DAY = "02-03"
@@ -183,7 +183,7 @@ def flag_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_punch_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return punches.daily_punch_stats(SwipeData(spark, base_dir).integrated)
+    return punches.daily_punch_stats(SwipeData(spark, base_dir).day_stats)
 
 
 def punch_times_wide(spark: SparkSession, base_dir: str, width: int | None = DEFAULT_WIDE_COLUMNS) -> DataFrame:
@@ -219,7 +219,7 @@ def export_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def available_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return attendance.available_dates(SwipeData(spark, base_dir).integrated)
+    return attendance.available_dates(SwipeData(spark, base_dir).day_stats)
 
 
 def date_spine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,11 +231,11 @@ def daily_punches(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) ->
 
 
 def employee_directory(spark: SparkSession, base_dir: str) -> DataFrame:
-    return attendance.employee_directory(SwipeData(spark, base_dir).integrated)
+    return attendance.employee_directory(SwipeData(spark, base_dir).day_stats)
 
 
 def search_employees(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
-    return attendance.search_employees(attendance.employee_directory(SwipeData(spark, base_dir).integrated), term)
+    return attendance.search_employees(attendance.employee_directory(SwipeData(spark, base_dir).day_stats), term)
 
 
 def attendance_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,36 +292,46 @@ def night_meal_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- work segments
 
 
-def _segments(spark: SparkSession, base_dir: str):
-    from timeclerk.operators import shifts
-
-    d = SwipeData(spark, base_dir, stage=True)
-    rules = shifts.sample_rules(spark)
-    return d, rules, shifts.shift_segments(d.compact, rules)
+def _matched_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    rules = tables.read_table(spark, base_dir, tables.SHIFT_RULES)
+    return shifts.matched_days(SwipeData(spark, base_dir).compact, rules)
 
 
 def shift_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each day's swipes paired into segments and matched to the class's segment rules."""
-    return _segments(spark, base_dir)[2]
+    return shifts.shift_segments(_matched_days(spark, base_dir)).drop("previous_out")
 
 
 def rest_gap_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rest between consecutive segments of a day, flagged when under thirty minutes."""
-    from timeclerk.operators import shifts
-
-    return shifts.rest_gap_check(_segments(spark, base_dir)[2])
+    return shifts.rest_gap_check(shifts.shift_segments(_matched_days(spark, base_dir)))
 
 
 def segment_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late, early, short, open and missing segments and short rests, with severity."""
-    from timeclerk.operators import shifts
-
-    d, rules, segs = _segments(spark, base_dir)
-    return shifts.segment_anomalies(segs, rules, d.day_stats)
+    return shifts.segment_anomalies(_matched_days(spark, base_dir))
 
 
 def overtime_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Regular, overtime and rate-weighted overtime hours per account, day and class."""
-    from timeclerk.operators import shifts
+    """Regular, overtime and rate-weighted overtime hours per employee and day."""
+    return shifts.overtime_hours(shifts.shift_segments(_matched_days(spark, base_dir)))
+
+
+# ---------------------------------------------------------------- payroll
 
-    return shifts.overtime_hours(_segments(spark, base_dir)[2])
+
+def night_meal_corrections(spark: SparkSession, base_dir: str, pay_day: int = 10) -> DataFrame:
+    """Night-meal days still owed for paid months, because their swipes came in later exports."""
+    d = SwipeData(spark, base_dir)
+    valid = quality.typed_punches(d.checked, extra=["modified"])
+    return payroll.night_meal_corrections(valid, d.lines, pay_day, broadcast_rows=d.broadcast_rows)
+
+
+def payroll_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each employee's attendance days, night-meal days, overtime and leave deductions per month."""
+    d = SwipeData(spark, base_dir, stage=True)
+    rules = tables.read_table(spark, base_dir, tables.SHIFT_RULES)
+    overtime = shifts.overtime_hours(shifts.shift_segments(shifts.matched_days(d.compact, rules)))
+    meals = allowance.night_meal_days(d.flagged_day_stats)
+    leave = LeaveData(spark, base_dir, swipes=d).summary
+    return payroll.payroll_month(d.day_stats, meals, overtime, leave)

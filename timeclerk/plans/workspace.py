@@ -32,6 +32,24 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Folders this process has made and not deleted yet.
+_runs: list[str] = []
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job` under the shared folder."""
-    return os.path.join(shared_dir(spark), "timeclerk", job, uuid.uuid4().hex)
+    _runs.append(os.path.join(shared_dir(spark), "timeclerk", job, uuid.uuid4().hex))
+    return _runs[-1]
+
+
+def clear_runs(spark: SparkSession) -> int:
+    """Delete the run folders that this process has made so far; return how many there were.
+
+    Reports are lazy and read their staged tables when they are used, so call this after
+    their results have been collected or written elsewhere.
+    """
+    found = 0
+    while _runs:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_runs.pop())
+        found += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return found

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"  # UTF-8 byte-order mark
 
+# Quotes are doubled, as spreadsheet programs expect, and white space at the edges of a value stays.
+EXACT_VALUES = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def sink_csv(df: DataFrame, path: str, skip_empty: bool = False) -> int:
     """Write `df` as a CSV data set with a header line that starts with the byte-order mark.
@@ -14,15 +17,14 @@ def sink_csv(df: DataFrame, path: str, skip_empty: bool = False) -> int:
     Spark's CSV writer has no BOM option, so the mark is written as the first
     character of the first column name, which puts it at the very start of
     every part file.  Each part is readable on its own; the rows are counted
-    while writing.  With `skip_empty`, an empty frame writes nothing and
-    returns 0.
+    while writing.  Values come back from `scan_csv` as they were, except that
+    an empty one becomes null.  With `skip_empty`, an empty frame writes
+    nothing and returns 0.
     """
     if skip_empty and df.isEmpty():
         return 0
     first = df.columns[0]
     named = df.withColumnRenamed(first, BOM + first)
     obs = Observation("csv_rows")
-    named.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("header", True).option(
-        "encoding", "UTF-8"
-    ).csv(path)
+    named.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(header=True, encoding="UTF-8", **EXACT_VALUES).csv(path)
     return int(obs.get["rows"])

@@ -1,20 +1,20 @@
-"""Bulk HTML statements: one escaped table per shift class, day or employee.
+"""Bulk HTML statements: escaped tables per shift class, employee or month, in pages of bounded size.
 
-Each layout turns report rows into HTML table rows with column expressions,
-groups them by the statement key with a sorted `collect_list`, and joins them
-into one document per key.  Groups are bounded by a class's members on a day,
-or one employee's days, so no statement gathers unbounded data; nothing goes
-through the Spark driver.
+Each layout turns report rows into HTML table rows with column expressions and
+numbers them within their statement.  A statement longer than a page is cut into
+several, and each page shows the headline figures of the whole statement, so one
+output row never gathers unbounded data and nothing goes through the Spark driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STATEMENT_SCHEMA = "report string, key string, row_count bigint, html string"
+STATEMENT_SCHEMA = "report string, key string, page int, row_count bigint, html string"
+PAGE_ROWS = 500
 
 
 def escape_html(c: Column) -> Column:
@@ -25,36 +25,38 @@ def escape_html(c: Column) -> Column:
     return out
 
 
-def _row_html(cols: Sequence[str]) -> Column:
-    return F.concat(F.lit("<tr>"), *[F.concat(F.lit("<td>"), escape_html(F.col(c)), F.lit("</td>")) for c in cols],
-                    F.lit("</tr>"))
+def _tagged(tag: str, values: Sequence[Column]) -> Column:
+    return F.concat(F.lit("<tr>"), *[F.concat(F.lit(f"<{tag}>"), escape_html(v), F.lit(f"</{tag}>")) for v in values], F.lit("</tr>"))
 
 
 def render_statements(
     df: DataFrame,
     report: str,
     key: Column,
-    columns: Sequence[str],
+    columns: Mapping[str, str],
     order: Sequence[str],
-    title: Column | None = None,
+    figures: Mapping[str, Column] | None = None,
+    page_rows: int = PAGE_ROWS,
 ) -> DataFrame:
-    """One statement per key value: an HTML table of `columns`, rows sorted by `order`."""
-    head = "<tr>" + "".join(f"<th>{c}</th>" for c in columns) + "</tr>"
-    rows = df.select(
-        key.cast("string").alias("key"),
-        F.struct(*[F.col(c) for c in order], _row_html(columns).alias("_html")).alias("_r"),
+    """Statements of `df`, one per value of `key`, as pages of up to `page_rows` table rows.
+
+    `columns` maps column names to headings.  `figures` maps labels to aggregates over
+    the statement's rows, shown above the table next to the number of rows.
+    """
+    rows = df.withColumn("_key", F.coalesce(key.cast("string"), F.lit("-")))
+    in_order = Window.partitionBy("_key").orderBy(*order)
+    pages = rows.select(
+        "_key", F.row_number().over(in_order).alias("n"), _tagged("td", [F.col(c) for c in columns]).alias("row")
     )
-    grouped = rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("row_count"), F.array_sort(F.collect_list("_r")).alias("_rows")
+    pages = pages.groupBy("_key", F.expr(f"CAST((n - 1) div {page_rows} + 1 AS int)").alias("page")).agg(
+        F.count("*").alias("row_count"), F.array_sort(F.collect_list(F.struct("n", "row"))).alias("rows")
     )
-    caption = escape_html(title if title is not None else F.col("key"))
+    labels = {"筆數": F.count("*"), **(figures or {})}
+    shown = [F.concat(F.lit(f"<dt>{label}</dt><dd>"), escape_html(value), F.lit("</dd>")) for label, value in labels.items()]
+    headlines = rows.groupBy("_key").agg(F.concat(*shown).alias("figures"))
     html = F.concat(
-        F.lit(f'<section class="{report}"><h2>'), caption, F.lit(f"</h2><table>{head}"),
-        F.array_join(F.transform("_rows", lambda r: r.getField("_html")), ""), F.lit("</table></section>"),
+        F.lit(f'<section class="{report}"><h2>'), escape_html(F.col("_key")), F.lit("</h2><dl>"), "figures", F.lit("</dl><table>"),
+        _tagged("th", [F.lit(heading) for heading in columns.values()]), F.array_join(F.transform("rows", lambda r: r["row"]), ""),
+        F.lit("</table></section>"),
     )
-    return grouped.select(F.lit(report).alias("report"), "key", "row_count", html.alias("html"))
-
-
-def write_statements(statements: DataFrame, path: str) -> None:
-    """Write statements as Parquet partitioned by report (one row per document)."""
-    statements.write.mode("errorifexists").partitionBy("report").parquet(path)
+    return pages.join(headlines, "_key").select(F.lit(report).alias("report"), F.col("_key").alias("key"), "page", "row_count", html.alias("html"))

@@ -2,48 +2,52 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timeclerk.plans.workspace import run_dir
+
 # Write modes as the attendance jobs name them, and Spark's names for them.
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
-def sink_table(
-    df: DataFrame,
-    path: str,
-    mode: str = "replace",
-    partition_by: Sequence[str] = (),
-    fmt: str = "parquet",
-) -> int:
-    """Write `df` to `path` in replace, append or fail mode; return the rows written.
+def _stored_rows(df: DataFrame, path: str) -> int:
+    """Rows of the Parquet table at `path`, from its file footers; with a schema given, a table without files has none."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
+
+
+def sink_table(df: DataFrame, path: str, mode: str = "replace", partition_by: Sequence[str] = ()) -> int:
+    """Write `df` to the Parquet table `path` in replace, append or fail mode; return the rows written.
 
-    The row count is observed while writing (no second pass).  An empty input
-    writes nothing and returns 0, whatever the mode.
+    `df` is computed once, into a staged copy.  An empty input writes nothing and
+    returns 0, whatever the mode; `replace_table` empties the table instead.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}")
-    obs = Observation("rows_written")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if df.isEmpty():
-        return 0
-    writer = observed.write.mode(WRITE_MODES[mode]).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return int(obs.get["rows"])
+    staged = os.path.join(run_dir(df.sparkSession, "sink_table_staging"), "rows")
+    df.write.parquet(staged)
+    rows = _stored_rows(df, staged)
+    if rows:
+        df.sparkSession.read.schema(df.schema).parquet(staged).write.mode(WRITE_MODES[mode]).partitionBy(*partition_by).parquet(path)
+    return rows
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Make `df` the whole content of the Parquet table `path`; return its rows.
+
+    Without rows the table is left empty but readable.  Spark writes no file for a
+    partitioned table without rows, so one that only holds the schema is added.
+    """
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows = _stored_rows(df, path)
+    if not rows:
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+    return rows
 
 
 def with_month_parts(df: DataFrame, date_col: str) -> DataFrame:
     """Add year and month partition columns taken from a date column."""
     return df.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
-
-
-def save_as_table(df: DataFrame, name: str, mode: str = "replace", partition_by: Sequence[str] = ()) -> None:
-    """Write `df` as a catalog table so reports can query it with SQL."""
-    writer = df.write.mode(WRITE_MODES[mode])
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)

@@ -7,10 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timeclerk.sinks.csv import BOM, EXACT_VALUES
 from timeclerk.sources.sheets import DRIVER_HEADERS, rename_columns
 
-BOM = "\ufeff"  # UTF-8 byte-order mark
-
 
 def scan_csv(
     spark: SparkSession,
@@ -22,18 +21,12 @@ def scan_csv(
     """Read CSV with a header as strings, map header names, drop all-empty lines.
 
     Every column is read as text (identifiers keep leading zeros); values keep
-    their white space and case; empty fields are null.  A byte-order mark at the
-    start of the header is removed from the first column name.
+    their white space, quotes, line breaks and case; empty fields are null.  A
+    byte-order mark at the start of the header is removed from the first column
+    name.  Since values may hold line breaks, a file is read by one task.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    df = spark.read.options(header=True, sep=sep, encoding=encoding, inferSchema=False, multiLine=True, **EXACT_VALUES).csv(path)
+    df = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
     if df.columns and df.columns[0].startswith(BOM):
         df = df.withColumnRenamed(df.columns[0], df.columns[0][len(BOM):])
     if headers:

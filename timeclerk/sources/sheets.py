@@ -85,25 +85,10 @@ def header_positions(
     )
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give per-row parsing at least one partition per task slot.
-
-    A small table stored as one Parquet row group is read by one task, so all
-    its parsing would run on one core.  Such a scan is spread by a hash of the
-    row key before the header join; a large table already arrives in many
-    splits and is left where it is read.  Hashing rather than round-robin
-    matters: round-robin output is only reproducible on a retry if every
-    partition is sorted first, and sorting rows that carry whole `cells`
-    arrays costs more than the parsing it spreads.
-    """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= slots:
-        return rows
-    return rows.repartition(slots, *KEY, "row_no")
-
-
 def _attach_positions(data: DataFrame, positions: DataFrame, broadcast_rows: int) -> DataFrame:
-    return spread(data).join(checked_broadcast(positions, broadcast_rows), KEY, "inner")
+    """Data rows with their sheet's header positions; in a sheet without the header row every header is absent."""
+    joined = data.join(checked_broadcast(positions, broadcast_rows), KEY, "left")
+    return joined.na.fill(0, [c for c in positions.columns if c.startswith("_pos_")])
 
 
 def scan_paged_export(
@@ -119,8 +104,8 @@ def scan_paged_export(
     The header is row `skip_rows + header_row + 1` of each sheet.  A data row
     lies below it and its `marker` cell, stripped, reads as an ASCII decimal
     number, which drops banners, repeated page headers and rows with an empty
-    running number.  A sheet without the marker column keeps every row below
-    the header.  Values are the cell text unchanged; empty cells are null and a
+    running number.  A sheet without the marker column, or without the header row,
+    keeps every row below it.  Values are the cell text unchanged; empty cells are null and a
     header missing from a sheet gives a null column.
     """
     header_row_no = skip_rows + header_row + 1

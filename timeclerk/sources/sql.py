@@ -16,8 +16,3 @@ def scan_sql(spark: SparkSession, query: str, params: Mapping[str, Any] | None =
     JDBC connector.
     """
     return spark.sql(query, args=dict(params or {}))
-
-
-def register_parquet_view(spark: SparkSession, name: str, path: str) -> None:
-    """Expose a written Parquet table to SQL under `name` for this session."""
-    spark.read.parquet(path).createOrReplaceTempView(name)

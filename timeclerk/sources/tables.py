@@ -2,7 +2,8 @@
 
 A data set folder holds one Parquet table per input: `punch_sheet_rows`,
 `roster_sheet_rows` and `leave_sheet_rows` (decoded worksheet rows) and
-`driver_list` (the parsed driver CSV).  Callers pass the folder; nothing here
+`driver_list` (the parsed driver CSV) and `shift_rules` (what the office
+expects of each shift class, one row per work segment).  Callers pass the folder; nothing here
 assumes a location.
 """
 
@@ -16,6 +17,7 @@ PUNCH_ROWS = "punch_sheet_rows"
 ROSTER_ROWS = "roster_sheet_rows"
 LEAVE_ROWS = "leave_sheet_rows"
 DRIVER_LIST = "driver_list"
+SHIFT_RULES = "shift_rules"
 
 
 def table_path(base_dir: str, name: str) -> str:

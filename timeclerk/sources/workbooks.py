@@ -20,6 +20,7 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from xml.etree import ElementTree as ET
@@ -55,6 +56,8 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+# Workbooks, without the ~$ lock files that office programs leave beside open ones.
+WORKBOOK_GLOB = "[!~]*.xlsx"
 # Worksheet rows handed back to Spark per Arrow batch by the decoder.
 OUTPUT_CHUNK_ROWS = 20_000
 
@@ -79,8 +82,9 @@ def _number_text(raw: str) -> str:
 
 
 def _text_of(node: ET.Element) -> str:
-    """Concatenated text of a shared or inline string (plain or rich runs)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Concatenated text of a shared or inline string (plain or rich runs), without phonetic hints."""
+    runs = [node, *node.iter(f"{_MAIN}r")]
+    return "".join(t.text or "" for run in runs for t in run.findall(f"{_MAIN}t"))
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -166,17 +170,18 @@ def _relative(path: str, root: str | None) -> str:
     return path
 
 
-def scan_workbooks(
+def decode_files(
     spark: SparkSession,
     path: str,
     sheet_names: Sequence[str] | None = None,
     relative_to: str | None = None,
-    glob: str = "*.xlsx",
+    glob: str = WORKBOOK_GLOB,
 ) -> DataFrame:
-    """Worksheet rows of every workbook under `path` (searched recursively).
+    """Worksheet rows of every workbook under `path`, and one closing row per file.
 
-    `sheet_names` keeps only those sheets (default all).  `relative_to` turns
-    file paths into paths relative to that folder.  A missing path is an error.
+    The closing row has a null row_no; its `problem` says why the file could not be
+    decoded, or is null if it could.  A file that breaks off half-way keeps the rows
+    read so far, so drop the rows of files with a problem.
     """
     files = (
         spark.read.format("binaryFile")
@@ -186,8 +191,16 @@ def scan_workbooks(
         .select("path", "modificationTime", "content")
     )
     wanted = None if sheet_names is None else list(sheet_names)
+    columns = ["file", "sheet", "sheet_no", "row_no", "modified", "cells", "problem"]
 
-    columns = ["file", "sheet", "sheet_no", "row_no", "modified", "cells"]
+    def rows_of(name: str, modified, content: bytes) -> Iterator[tuple]:
+        problem = None
+        try:
+            for sheet, no, row_no, cells in decode_workbook(content, wanted):
+                yield name, sheet, no, row_no, modified, cells, None
+        except (zipfile.BadZipFile, ET.ParseError, KeyError, IndexError, ValueError, EOFError, zlib.error) as error:
+            problem = f"not a readable workbook: {type(error).__name__}: {error}"
+        yield name, None, None, None, modified, None, problem
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # One input batch can hold thousands of workbooks; rows leave in
@@ -195,14 +208,35 @@ def scan_workbooks(
         for batch in batches:
             out = []
             for p, mtime, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-                name = _relative(p, relative_to)
-                for sheet, no, row_no, cells in decode_workbook(bytes(content), wanted):
-                    out.append((name, sheet, no, row_no, mtime, cells))
+                for row in rows_of(_relative(p, relative_to), mtime, bytes(content)):
+                    out.append(row)
                     if len(out) >= OUTPUT_CHUNK_ROWS:
-                        yield pd.DataFrame(out, columns=columns)
+                        yield _frame(out, columns)
                         out = []
             if out:
-                yield pd.DataFrame(out, columns=columns)
+                yield _frame(out, columns)
 
-    rows = files.mapInPandas(decode, _DECODED_SCHEMA)
+    rows = files.mapInPandas(decode, T.StructType([*_DECODED_SCHEMA.fields, T.StructField("problem", T.StringType())]))
     return rows.withColumn("modified", F.col("modified").cast("timestamp_ntz"))
+
+
+def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    """`rows` as a frame whose whole numbers stay whole next to nulls."""
+    return pd.DataFrame(rows, columns=columns).astype({"sheet_no": "Int32", "row_no": "Int64"})
+
+
+def scan_workbooks(
+    spark: SparkSession,
+    path: str,
+    sheet_names: Sequence[str] | None = None,
+    relative_to: str | None = None,
+    glob: str = WORKBOOK_GLOB,
+) -> DataFrame:
+    """Worksheet rows of every readable workbook under `path` (searched recursively).
+
+    `sheet_names` keeps only those sheets (default all).  `relative_to` turns
+    file paths into paths relative to that folder.  A missing path is an error.
+    Unreadable files give no rows and don't stop the others; `decode_files` names
+    them.
+    """
+    return decode_files(spark, path, sheet_names, relative_to, glob).where("row_no IS NOT NULL").drop("problem")

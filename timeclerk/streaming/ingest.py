@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.operators import allowance, punches, quality
+from timeclerk.plans.jobs import in_months
 from timeclerk.sinks.tables import with_month_parts
 from timeclerk.sources import sheets
 from timeclerk.sources.workbooks import SHEET_ROWS_SCHEMA
@@ -51,8 +52,8 @@ def _file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int) ->
         spark.readStream.format("parquet")
         .schema(SHEET_ROWS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        # exports can land long after the period they cover; never skip an old file
-        .option("maxFileAge", "3650d")
+        # exports can land long after the period they cover; older than this would be before any clock
+        .option("maxFileAge", "1000000d")
         .load(landing_dir)
     )
 
@@ -143,8 +144,7 @@ def start_night_meal_stream(
             valid.groupBy("account_id", "punch_date").agg(F.max("punch_time").alias("last_time")), "punch_date"
         ).persist()
         try:
-            touched = fresh.select(*MONTHS).distinct()
-            stored = _read_or_empty(spark, state_dir, DAY_LAST_SCHEMA).join(touched, MONTHS, "left_semi")
+            stored = in_months(_read_or_empty(spark, state_dir, DAY_LAST_SCHEMA), fresh)
             merged = (
                 stored.unionByName(fresh)
                 .groupBy("account_id", "punch_date", *MONTHS)
