@@ -39,8 +39,8 @@ HELD_OUT_FOLDS = 10
 FREQUENT_SHARE = 1 / 400
 MAX_DISCOUNTED = 5
 LARGE_DISCOUNT = 0.1
-# Pairs are counted in partitions that stand for about this much text each; a task needs some 20 times as much memory.
-PARTITION_BYTES = 16 << 20
+# Pairs are counted in partitions that stand for about this much text each; a task needs some 30 times as much memory.
+PARTITION_BYTES = 8 << 20
 SLICE_BYTES = 4 << 20
 SLICE_TEXTS = 32_767  # text numbers and the held-out flag share 16 bits
 
@@ -289,9 +289,9 @@ def _evaluator(frequent: Frequent, smoothing: float, id_type: pa.DataType):
                 schema.field("pair_counts"), pa.nulls(len(table), schema.field("pair_counts").type)
             ).cast(schema)
         kinds = (np.uint64, np.bool_, np.uint32, np.uint16, np.uint64, np.uint32, np.uint16)
-        rows = [[np.frombuffer(row[c], t) for c, t in zip(PACKED, kinds)] for row in table.select(PACKED).to_pylist()]
+        columns = [[np.frombuffer(v.as_buffer(), t) for v in table.column(c)] for c, t in zip(PACKED, kinds)]
         names = table.column("slice").to_pylist()
-        keys, by_second, n_pairs, places, others, n_tokens, texts = (np.concatenate(column) for column in zip(*rows))
+        keys, by_second, n_pairs, places, others, n_tokens, texts = (np.concatenate(column) for column in columns)
         keys, by_second = np.repeat(keys, n_pairs), np.repeat(by_second, n_pairs)
         border = np.where(by_second, np.uint64(START), np.uint64(END))
         known = np.concatenate([frequent.hashes, [np.uint64(0)]])
@@ -300,7 +300,7 @@ def _evaluator(frequent: Frequent, smoothing: float, id_type: pa.DataType):
         other = other.astype(np.uint64)
         other[rare] = others
 
-        pair = np.repeat(np.arange(len(keys)), n_tokens)
+        pair = np.repeat(np.arange(len(keys), dtype=np.int32), n_tokens)
         trained = np.bincount(pair, (texts & 1) == 0, len(keys))
         _, one, at = np.unique(mixed(mixed(keys) + other * np.uint64(2) + by_second), return_index=True, return_inverse=True)
         type_count = np.bincount(at, trained, len(one)).astype(np.int64)
@@ -313,10 +313,11 @@ def _evaluator(frequent: Frequent, smoothing: float, id_type: pa.DataType):
         context = np.where(by_second, other, keys)
 
         out = []
-        token_ends = np.cumsum([len(row[-1]) for row in rows])
-        for name, end, row in zip(names, token_ends, rows):
-            tokens = slice(end - len(row[-1]), end)
-            text = (row[-1] >> 1).astype(np.int64)
+        end = 0
+        for name, held_texts in zip(names, columns[-1]):
+            tokens = slice(end, end + len(held_texts))
+            end = tokens.stop
+            text = (held_texts >> 1).astype(np.int64)
             present = np.flatnonzero(np.bincount(text))
             sums = _sum_by({c: v[pair[tokens]] for c, v in values.items()}, text, present[-1] + 1)
             unseen = np.flatnonzero(n_pair[pair[tokens]] == 0)
