@@ -264,10 +264,10 @@ def brute_scores(rows: list[tuple], smoothing: float = 0.1) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("sizes", [(1 << 24, 1 << 23, 1 / 400), (2_000, 1_500, 1 / 20)])
+@pytest.mark.parametrize("sizes", [(1 << 24, 1 << 23, 1_000), (2_000, 1_500, 7)])
 def test_text_scores_match_brute_force(spark, monkeypatch, sizes):
     """With the small sizes, words and slices spread over many partitions."""
-    for name, value in zip(("PARTITION_BYTES", "SLICE_BYTES", "FREQUENT_SHARE"), sizes):
+    for name, value in zip(("PARTITION_BYTES", "SLICE_BYTES", "FREQUENT_WORDS"), sizes):
         monkeypatch.setattr(katz, name, value)
     vocabulary = prose(0, 60).split()
     rows = [(i, " ".join(vocabulary[(i * k * k + k) % (20 + i % 40)] for k in range(5 + i % 50)).title()) for i in range(120)]

@@ -15,9 +15,9 @@ probabilities after each word sum to one.
 Every token of the corpus needs a pair count, so pairs and counts have to meet.  Tokens are
 grouped by pair within slices of the corpus and sent to the partition of the pair's rarer
 kind of word, in a compact form.  There all counts of a word and its pairs are summed, and
-every token is evaluated on the spot.  A few hundred words make up most of any text.  Their
-counts, and those of pairs among them, are found beforehand and sent to all tasks, so no
-frequent word or pair gathers in one partition.
+every token is evaluated on the spot.  The thousand most frequent words make up much of any
+text.  Their counts, and those of pairs among them, are found beforehand and sent to all
+tasks, so no frequent word or pair gathers in one partition.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ from timeclerk.llm.storage import staged
 from timeclerk.llm.words import TextSlice, mixed, text_slices
 
 HELD_OUT_FOLDS = 10
-# A word is frequent when it is at least this share of all tokens, so there are at most 400.
-FREQUENT_SHARE = 1 / 400
+# Words whose pairs with each other are counted beforehand: every word that is a thousandth of all tokens or more is among them.
+FREQUENT_WORDS = 1_000
 MAX_DISCOUNTED = 5
 LARGE_DISCOUNT = 0.1
 # Pairs are counted in partitions that stand for about this much text each; a task needs some 30 times as much memory.
@@ -89,6 +89,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tokens, np.ndar
             rows = slice(texts.first_row, texts.first_row + len(texts))
             held_out = batch.column("held_out").to_numpy(zero_copy_only=False)[rows]
             yield _tokens(texts), held_out, batch.column("doc_id").slice(texts.first_row, len(texts))
+        pa.default_memory_pool().release_unused()  # else workers keep it while other tasks need it
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -358,16 +359,16 @@ def _frequent(training: DataFrame, words: DataFrame) -> Frequent:
     """The counts that all tasks get."""
     n_tokens, n_once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     end = np.array([END], np.uint64).view(np.int64)[0].item()
-    found = words.where((F.col("n") >= n_tokens * FREQUENT_SHARE) | (F.col("word") == end)).collect()
-    counts = {row["word"]: row["n"] for row in found}
-    n_texts = counts.pop(end, 0)
+    most = words.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    counts = {row["word"]: row["n"] for row in most}
+    n_texts = sum(row["n"] for row in words.where(F.col("word") == end).collect())
     hashes = np.sort(np.array(list(counts), np.int64).view(np.uint64))
     by_hash = [counts[h] for h in hashes.view(np.int64).tolist()]
     size = len(hashes) + 1
     frequent = Frequent(n_tokens, (n_once + 1) / (n_tokens + 2) if n_tokens else 1.0, hashes, np.array([*by_hash, n_texts]), np.zeros((size, size), np.int64))
     pairs = training.mapInArrow(_pair_counter(frequent), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    for row in pairs.toLocalIterator():
-        frequent.pairs.flat[row["pair"]] = row["n"]
+    pairs = pairs.toArrow()
+    frequent.pairs.flat[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
     return frequent
 
 

@@ -52,7 +52,7 @@ POWERS: dict[int, np.ndarray] = {}
 def _powers(base: int, count: int) -> np.ndarray:
     """The first `count` powers of `base` modulo 2^64."""
     if len(POWERS.get(base, ())) < count:
-        powers = np.full(1 << count.bit_length(), base, np.uint64)
+        powers = np.full((count // 2**18 + 1) * 2**18, base, np.uint64)
         powers[0] = 1
         POWERS[base] = np.multiply.accumulate(powers)
     return POWERS[base][:count]
