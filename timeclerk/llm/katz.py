@@ -41,7 +41,7 @@ MAX_DISCOUNTED = 5
 LARGE_DISCOUNT = 0.1
 # Pairs are counted in partitions that stand for about this much text each; a task needs some 30 times as much memory.
 PARTITION_BYTES = 8 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_TEXTS = 32_767  # text numbers and the held-out flag share 16 bits
 
 START, END = (int(x) for x in mixed(np.array([1, 2], np.uint64)))
@@ -327,14 +327,30 @@ def _evaluator(frequent: Frequent, smoothing: float, id_type: pa.DataType):
             out.append(_batch(schema, {"slice": name, "documents": documents, "unseen": backing}))
         used = one[type_count > 0]
         contexts = _context_sums(context[used], n_pair[used], n_word[used])
-        for begin in range(0, len(contexts["context"]), 50_000):
-            out.append(_batch(schema, {"contexts": {c: v[begin : begin + 50_000] for c, v in contexts.items()}}))
+        for begin in range(0, len(contexts["context"]), 10_000):
+            out.append(_batch(schema, {"contexts": {c: v[begin : begin + 10_000] for c, v in contexts.items()}}))
         out.append(_batch(schema, {"pair_counts": _count_of_counts(n_pair[used]).tolist()}))
         return pa.Table.from_batches(out)
 
     return evaluate
 
 
+def _text_sums(id_type: pa.DataType):
+    """A group function that adds up what the partitions found for the texts of one slice."""
+    fields = _schema(EVALUATED_SCHEMA, id_type).field("documents").type.value_type
+
+    def add(table: pa.Table) -> pa.Table:
+        found = pa.concat_arrays(table.column("documents").chunks).flatten()
+        text = found.field("text").to_numpy()
+        listed = np.flatnonzero(found.field("n_tokens").is_valid().to_numpy(zero_copy_only=False))  # every text once, in order
+        columns = {"text": found.field("text").take(listed), "doc_id": found.field("doc_id").take(listed), "n_tokens": found.field("n_tokens").take(listed)}
+        for name in SUMS:
+            columns[name] = pa.array(np.bincount(text, found.field(name).to_numpy(), len(listed))).cast(fields.field(name).type)
+        return pa.table({"slice": pa.array([table.column("slice")[0].as_py()] * len(listed)), **columns})
+
+    return add
+
+
 def _count_of_counts(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, ... up to one more than is discounted."""
     return np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)[1 : MAX_DISCOUNTED + 2]
@@ -416,10 +432,12 @@ def text_scores(documents: DataFrame, smoothing: float = 0.1) -> DataFrame:
     weights = _backoff(evaluated, frequent, discount)
     unseen = evaluated.select("slice", F.inline("unseen")).join(weights, "context").groupBy("slice", "text")
     unseen = unseen.agg(F.sum("log_weight").alias("logs"))
-    parts_of_texts = evaluated.select("slice", F.inline("documents")).unionByName(unseen, allowMissingColumns=True)
-    sums = parts_of_texts.groupBy("slice", "text").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", *SUMS)])
+    # A text has tokens in many partitions, so what they add is summed by slice, not as rows of single texts.
+    parts_of_texts = evaluated.select("slice", "documents").where("documents IS NOT NULL").groupBy("slice")
+    sums = parts_of_texts.applyInArrow(_text_sums(arrow_id), f"slice string, {TEXT.format(id_type=id_type)}")
+    sums = sums.join(unseen.withColumnRenamed("logs", "backed_off"), ["slice", "text"], "left")
     n_texts = int(frequent.counts[-1])
-    score = F.col("logs") - float(np.log10(max(n_texts, 1)))
+    score = F.col("logs") + F.coalesce("backed_off", F.lit(0.0)) - float(np.log10(max(n_texts, 1)))
     for r, d in enumerate(discount, 1):
         score = score + F.col(f"n{r}") * float(np.log10(d))
     return sums.select(
