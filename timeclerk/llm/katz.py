@@ -41,7 +41,7 @@ MAX_DISCOUNTED = 5
 LARGE_DISCOUNT = 0.1
 # Pairs are counted in partitions that stand for about this much text each; a task needs some 30 times as much memory.
 PARTITION_BYTES = 8 << 20
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 32_767  # text numbers and the held-out flag share 16 bits
 
 START, END = (int(x) for x in mixed(np.array([1, 2], np.uint64)))
@@ -283,6 +283,7 @@ def _evaluator(frequent: Frequent, smoothing: float, id_type: pa.DataType):
     schema = _schema(EVALUATED_SCHEMA, id_type)
 
     def evaluate(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         if table.column("part")[0].as_py() < 0:
             return pa.concat_tables([table.select(["slice", "documents"])], promote_options="default").append_column(
                 schema.field("contexts"), pa.nulls(len(table), schema.field("contexts").type)

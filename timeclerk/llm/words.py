@@ -15,6 +15,8 @@ import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes, which bounds a task's memory; a longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
+# So many texts of a batch are copied at a time.
+COPIED_TEXTS = 4_096
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
@@ -103,18 +105,17 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES, most
     """The texts of an Arrow column in slices of about `size` bytes and at most `most` texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    if not len(texts):
-        return
-    texts = texts.cast(pa.large_string()).fill_null("")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
-        end = min(max(end, row + 1), row + most, len(texts))
-        yield TextSlice(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
-        row = end
+    for begin in range(0, len(texts), COPIED_TEXTS):
+        part = texts.slice(begin, COPIED_TEXTS).cast(pa.large_string()).fill_null("")
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+        row = 0
+        while row < len(part):
+            end = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
+            end = min(max(end, row + 1), row + most, len(part))
+            yield TextSlice(begin + row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+            row = end
 
 
 def grams(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
