@@ -261,9 +261,9 @@ def leave_etl(
         "leave_summary": (summary, ("period",)),
     }
     written = [(name, replace_table(df, os.path.join(out_dir, name), by)) for name, (df, by) in tables.items()]
-    export = os.path.join(out_dir, "export", os.path.basename(work))  # each run exports to a folder of its own
-    sink_csv(priced, os.path.join(export, "leave_records"))
-    sink_csv(unparsed, os.path.join(export, "leave_unparsed"), skip_empty=True)
+    # An empty set is exported too, with its header alone, so that no rows of an earlier run stay.
+    sink_csv(priced, os.path.join(out_dir, "export", "leave_records"), replace=True)
+    sink_csv(unparsed, os.path.join(out_dir, "export", "leave_unparsed"), replace=True)
     replace_table(deductions.leave_totals(priced), os.path.join(out_dir, "leave_totals"))
     return _counts(spark, written)
 

@@ -11,7 +11,7 @@ BOM = "\ufeff"  # UTF-8 byte-order mark
 EXACT_VALUES = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def sink_csv(df: DataFrame, path: str, skip_empty: bool = False) -> int:
+def sink_csv(df: DataFrame, path: str, skip_empty: bool = False, replace: bool = False) -> int:
     """Write `df` as a CSV data set with a header line that starts with the byte-order mark.
 
     Spark's CSV writer has no BOM option, so the mark is written as the first
@@ -19,12 +19,15 @@ def sink_csv(df: DataFrame, path: str, skip_empty: bool = False) -> int:
     every part file.  Each part is readable on its own; the rows are counted
     while writing.  Values come back from `scan_csv` as they were, except that
     an empty one becomes null.  With `skip_empty`, an empty frame writes
-    nothing and returns 0.
+    nothing and returns 0.  A data set that exists is an error unless `replace`
+    is set.
     """
     if skip_empty and df.isEmpty():
         return 0
     first = df.columns[0]
     named = df.withColumnRenamed(first, BOM + first)
     obs = Observation("csv_rows")
-    named.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(header=True, encoding="UTF-8", **EXACT_VALUES).csv(path)
+    named.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
+        "overwrite" if replace else "errorifexists"
+    ).options(header=True, encoding="UTF-8", **EXACT_VALUES).csv(path)
     return int(obs.get["rows"])
