@@ -27,13 +27,14 @@ HELD_OUT_FOLDS = 5
 # Beginnings of words, in bytes, stand for the stem that inflected and compound words share.
 STEM_BYTES = (4, 5, 6, 8)
 MAX_FEATURES = 8_192
-LEAST_TEXTS = 4
-LEAST_LIFT = 3.0
+LEAST_TEXTS = 3
 CLASSIFIERS = 3
-EPOCHS = 30
+EPOCHS = 20
 BATCH = 512
 LEARNING_RATE = 0.05
-DECAY = 1e-4
+DECAY = 1e-3
+# A text that scores as toxic has at least this much more evidence than one without any known feature.
+LEAST_LOGIT = 1.5
 
 
 def features(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +66,7 @@ class Model:
             known = self.features[at] == values
             once = np.unique(owners[known] * len(self.features) + at[known])
             np.add.at(total, once // len(self.features), self.weights[once % len(self.features)])
-        return (1 / (1 + np.exp(-np.clip(total, -30, 30)))).mean(axis=1)
+        return 1 / (1 + np.exp(-np.clip(total.mean(axis=1), -30, 30)))
 
 
 def _known(features: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -74,32 +75,44 @@ def _known(features: np.ndarray, text: np.ndarray) -> np.ndarray:
     return at[features[at] == text]
 
 
-def _selected(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """The features that are in several toxic texts, and in a far larger share of them than of the unlabelled ones."""
+def _selected(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
+    """The features that toxic texts have more often than chance would give them.
+
+    How often clean texts have a feature follows from the unlabelled ones, less the toxic
+    share among those.  The evidence has to make up for the number of features tried.
+    """
     found, n_toxic = np.unique(np.concatenate(toxic), return_counts=True)
+    tried = len(found)
     found, n_toxic = found[n_toxic >= LEAST_TEXTS], n_toxic[n_toxic >= LEAST_TEXTS]
     if not len(found):
         return found
     n_others = np.zeros(len(found), np.int64)
     for text in unlabelled:
         n_others[_known(found, text)] += 1
-    lift = (n_toxic / len(toxic)) / ((n_others + 1) / (len(unlabelled) + 1))
-    strength = np.where(lift >= LEAST_LIFT, n_toxic * np.log(lift), 0)
-    best = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
-    return np.sort(found[best[strength[best] > 0]])
+    clean_share = (n_others / len(unlabelled) - prior * n_toxic / len(toxic)) / (1 - prior)
+    expected = (np.maximum(clean_share, 0) + 1 / len(unlabelled)) * len(toxic)
+    evidence = np.where(n_toxic > expected, n_toxic * np.log(n_toxic / expected) - n_toxic + expected, 0)
+    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
+    return np.sort(found[best[evidence[best] > np.log(tried) + 1]])
 
 
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Model:
-    """Fit the classifiers to the feature sets of toxic and unlabelled texts, `prior` being the share of toxic texts."""
+    """Fit the classifiers to the feature sets of toxic and unlabelled texts, `prior` being the share of toxic texts.
+
+    Each classifier's scores are shifted so that this share of the unlabelled texts scores
+    0.5 or more, as long as those have enough evidence against them.
+    """
     prior = min(max(prior, 1e-4), 0.9)
     start = np.log(prior / (1 - prior))
-    chosen = _selected(toxic, unlabelled) if toxic else np.zeros(0, np.uint32)
-    if not len(chosen) or not unlabelled:
+    chosen = _selected(toxic, unlabelled, prior) if toxic and unlabelled else np.zeros(0, np.uint32)
+    if not len(chosen):
         return Model(np.zeros(0, np.uint32), np.zeros((0, 1)), np.array([start]))
 
     toxic, unlabelled = ([_known(chosen, text) for text in texts] for texts in (toxic, unlabelled))
     fitted = [_fit(toxic, unlabelled, len(chosen), prior, start, np.random.default_rng(seed)) for seed in range(CLASSIFIERS)]
-    return Model(chosen, np.stack([w[:-1] for w in fitted], axis=1), np.array([w[-1] for w in fitted]))
+    weights = np.stack([w[:-1] for w in fitted], axis=1)
+    evidence = np.array([weights[text].sum(axis=0) for text in unlabelled])
+    return Model(chosen, weights, -np.maximum(np.quantile(evidence, 1 - prior, axis=0), LEAST_LOGIT))
 
 
 def _fit(toxic: list, unlabelled: list, n_features: int, prior: float, start: float, rng: np.random.Generator) -> np.ndarray:
@@ -123,6 +136,7 @@ def _fit(toxic: list, unlabelled: list, n_features: int, prior: float, start: fl
             step += 1
             mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
             weights = weights - LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+            weights[:-1] = np.maximum(weights[:-1], 0)  # every feature was selected as evidence of toxicity, so none speaks against it
     return weights
 
 

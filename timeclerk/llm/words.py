@@ -47,8 +47,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-# Powers that a task has computed so far, by base.
-POWERS: dict[int, np.ndarray] = {}
+class _Local(dict):
+    """A cache that stays where it is: the copy that travels with a task starts empty."""
+
+    def __reduce__(self):
+        return _Local, ()
+
+
+# Powers computed so far, by base.
+POWERS: dict[int, np.ndarray] = _Local()
 
 
 def _powers(base: int, count: int) -> np.ndarray:
