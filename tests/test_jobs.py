@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.sheets import leave_grid, punch_export, roster_sheet, swipe, text
 from timeclerk.operators import punches, quality
@@ -84,6 +85,32 @@ def test_incremental_equals_full_rebuild(spark, scratch_dir):
     assert len(day) == 2 and all(r.punch_times == ["07:32:51", "12:00:00", "21:05:00"] for r in day)
 
 
+def test_a_batch_loaded_again_or_after_a_stop_changes_nothing(spark, scratch_dir):
+    first, second = _exports(spark)
+    lines = punches.roster_lines(quality.validate_roster(sheets.scan_sheet_table(_roster(spark))))
+    path = os.path.join(scratch_dir, "integrated")
+    jobs.load_exports(spark, first.limit(0), lines, path, "initial", first=True)  # an empty start
+    assert jobs.stored_integrated(spark, path).count() == 0
+    for _ in range(2):
+        jobs.load_exports(spark, first, lines, path, "a")
+    broken = lines.withColumn("emp_id", F.raise_error(F.lit("stopped")))
+    with pytest.raises(Exception, match="stopped"):  # after the swipes are stored and before they are integrated
+        jobs.load_exports(spark, second, broken, path, "b")
+    assert _rows(jobs.stored_integrated(spark, path)) == _rows(_full_integrated(spark, first, _roster(spark)))
+    jobs.load_exports(spark, second, lines, path, "b")
+    everything = _full_integrated(spark, first.unionByName(second), _roster(spark))
+    assert _rows(jobs.stored_integrated(spark, path)) == _rows(everything)
+
+
+def test_loading_reads_only_the_months_it_touches(spark, scratch_dir):
+    rows = spark.createDataFrame([(2025, m, m) for m in range(1, 7)], "year int, month int, n int")
+    rows.write.partitionBy("year", "month").parquet(os.path.join(scratch_dir, "t"))
+    some = jobs.in_months(spark.read.parquet(os.path.join(scratch_dir, "t")), rows.where("month = 2"))
+    assert [r.n for r in some.collect()] == [2]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_leave_etl_tables_and_exports(spark, scratch_dir):
     grid = leave_grid(spark, "114年11月", [("C1", "Amy", {3: text("扣事1"), 18: text("公出")})])
     counts = {r.table_name: r.row_count for r in jobs.leave_etl(spark, grid, None, None, scratch_dir).collect()}

@@ -271,35 +271,39 @@ def leave_etl(
 # ---------------------------------------------------------------- incremental integration
 
 
-INTEGRATED_KEY = ["account_id", "punch_date", "shift_class"]
+MONTHS = ["year", "month"]
 
 
-def merge_integrated(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch's integrated rows into stored ones by (account, date, class).
-
-    A key in both gets the stored times plus the batch's, sorted; identity
-    comes from the batch (the same roster lines).  The class matches null to
-    null.  `stored` must not hold the batch's swipes already.
+def load_exports(
+    spark: SparkSession,
+    rows: DataFrame,
+    lines: DataFrame,
+    table_path: str,
+    batch: str,
+    first: bool = False,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> None:
+    """Add the swipes of some exports to the stored swipe table, and bring the integrated table up to date.
+
+    The clean swipes lie beside the integrated table, in `table_path` + "_swipes", by month
+    and `batch`.  Only the months that the exports touch are integrated again, from all
+    swipes stored for them; no other partition is read or written.  Loading a batch again
+    replaces its own swipes, so a load that was stopped half-way is simply repeated.  With
+    `first`, both tables start anew.
     """
-    s = stored.select(
-        *[F.col(c).alias(f"s_{c}") for c in ["account_id", "emp_id", "name", "shift_class", "punch_date", "punch_times"]]
-    )
-    b = batch.select(
-        *[F.col(c).alias(f"b_{c}") for c in ["account_id", "emp_id", "name", "shift_class", "punch_date", "punch_times"]]
-    )
-    cond = (
-        (F.col("s_account_id") == F.col("b_account_id")) & (F.col("s_punch_date") == F.col("b_punch_date"))
-        & F.col("s_shift_class").eqNullSafe(F.col("b_shift_class"))
-    )
-    m = s.join(b, cond, "full_outer")
-    empty = F.array().cast("array<string>")
-    return m.select(
-        *[F.coalesce(F.col(f"b_{c}"), F.col(f"s_{c}")).alias(c) for c in ["account_id", "emp_id", "name", "shift_class",
-                                                                             "punch_date"]],
-        F.array_sort(F.concat(F.coalesce("s_punch_times", empty), F.coalesce("b_punch_times", empty))).alias(
-            "punch_times"
-        ),
-    )
+    swipes_path = f"{table_path}_swipes"
+    scope = "static" if first else "dynamic"
+
+    def write(df: DataFrame, path: str, by: Sequence[str]) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*by).parquet(path)
+
+    valid = quality.validate_punches(sheets.scan_paged_export(rows, broadcast_rows=broadcast_rows))
+    valid = with_month_parts(valid, "punch_date").withColumn("batch", F.lit(batch))
+    write(valid, swipes_path, [*MONTHS, "batch"])
+    swipes = spark.read.schema(valid.schema).parquet(swipes_path)
+    touched = in_months(swipes, swipes.where(F.col("batch") == batch))
+    integrated = punches.integrate_punches(touched, lines, broadcast_rows).select(*punches.INTEGRATED)
+    write(with_month_parts(integrated, "punch_date"), table_path, MONTHS)
 
 
 def incremental_integrate(
@@ -310,30 +314,20 @@ def incremental_integrate(
     table_path: str,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Build the integrated table from the initial exports, then upsert a later batch.
+    """Build the integrated table from the initial exports, then load a later batch into it.
 
-    Only the (year, month) partitions the batch touches are rewritten
-    (dynamic partition overwrite); within them, keys the batch touches get the
-    stored times plus the batch's, other keys stay as they were.  Returns the
-    table as stored afterwards.
+    Returns the table as stored afterwards.
     """
-    work = run_dir(spark, "incremental_integrate")
     lines = punches.roster_lines(quality.validate_roster(sheets.scan_sheet_table(roster_rows)))
-    cols = ["account_id", "emp_id", "name", "shift_class", "punch_date", "punch_times"]
-
-    def integrate(rows: DataFrame) -> DataFrame:
-        valid = quality.validate_punches(sheets.scan_paged_export(rows, broadcast_rows=broadcast_rows))
-        return punches.integrate_punches(valid, lines, broadcast_rows).select(*cols)
-
-    months = ["year", "month"]
-    replace_table(with_month_parts(integrate(initial_rows), "punch_date"), table_path, months)
-    batch = _stage(with_month_parts(integrate(batch_rows), "punch_date"), work, "batch")
-    stored = in_months(spark.read.parquet(table_path), batch)
-    merged = _stage(with_month_parts(merge_integrated(stored, batch), "punch_date"), work, "merged")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*months).parquet(
-        table_path
-    )
-    return spark.read.parquet(table_path).select(*cols)
+    load_exports(spark, initial_rows, lines, table_path, "initial", first=True, broadcast_rows=broadcast_rows)
+    load_exports(spark, batch_rows, lines, table_path, "later", broadcast_rows=broadcast_rows)
+    return stored_integrated(spark, table_path)
+
+
+def stored_integrated(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored integrated table; without any swipe it has no rows."""
+    schema = "account_id string, emp_id string, name string, shift_class string, punch_date date, punch_times array<string>, year int, month int"
+    return spark.read.schema(schema).parquet(table_path).select(*punches.INTEGRATED)
 
 
 def in_months(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -343,7 +337,7 @@ def in_months(stored: DataFrame, batch: DataFrame) -> DataFrame:
     from reading the other partitions, which a join doesn't.
     """
     wanted = F.lit(False)
-    for row in batch.select("year", "month").distinct().collect():
+    for row in batch.select(*MONTHS).distinct().collect():
         wanted = wanted | ((F.col("year") == row["year"]) & (F.col("month") == row["month"]))
     return stored.where(wanted)
 
