@@ -285,11 +285,8 @@ def _evaluator(frequent: Frequent, smoothing: float, id_type: pa.DataType):
     def evaluate(table: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()
         if table.column("part")[0].as_py() < 0:
-            return pa.concat_tables([table.select(["slice", "documents"])], promote_options="default").append_column(
-                schema.field("contexts"), pa.nulls(len(table), schema.field("contexts").type)
-            ).append_column(schema.field("unseen"), pa.nulls(len(table), schema.field("unseen").type)).append_column(
-                schema.field("pair_counts"), pa.nulls(len(table), schema.field("pair_counts").type)
-            ).cast(schema)
+            found = [table.column(f.name).cast(f.type) if f.name in table.column_names else pa.nulls(len(table), f.type) for f in schema]
+            return pa.table(found, schema=schema)  # nothing but the texts' own rows, which only pass through
         kinds = (np.uint64, np.bool_, np.uint32, np.uint16, np.uint64, np.uint32, np.uint16)
         columns = [[np.frombuffer(v.as_buffer(), t) for v in table.column(c)] for c, t in zip(PACKED, kinds)]
         names = table.column("slice").to_pylist()

@@ -279,4 +279,5 @@ def without_contaminated(documents: DataFrame, tests: DataFrame, window_words: i
     keyed = documents.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text")
     hit = contamination(keyed, tests, window_words, near=0).where("contaminated")
     hit = hit.select(F.col("doc_id.doc_id").alias("_hit_id"), F.col("doc_id.text_hash").alias("_hit_hash")).distinct()
-    return documents.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (text_hash == F.col("_hit_hash")), "left_anti")
+    same = documents["doc_id"].eqNullSafe(hit["_hit_id"]) & (F.xxhash64(documents["text"]) == hit["_hit_hash"])
+    return documents.join(hit, same, "left_anti")

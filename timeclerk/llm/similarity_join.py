@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeclerk.llm.components import connected_components
@@ -137,7 +137,7 @@ def _whole(texts: pa.Array) -> TextSlice:
     return TextSlice(0, data, np.concatenate([[0], np.cumsum(sizes)]))
 
 
-def _candidates(texts: DataFrame, tree_labels: F.Column) -> DataFrame:
+def _candidates(texts: DataFrame, tree_labels: Column) -> DataFrame:
     """Pairs of texts that meet under a label and aren't linked yet: a, b with a < b."""
     met = texts.select("node", "component", F.explode(tree_labels).alias("label"))
     ends = met.groupBy("label").agg(
@@ -222,7 +222,11 @@ def one_of_each_class(documents: DataFrame) -> DataFrame:
     linked = staged(similar_documents(keyed).where("n_links > 0"), "linked_documents")
     marks = linked.groupBy("doc_id").agg((F.first("class_id") == F.first("doc_id")).alias("_stays"), F.count("*").alias("_rows"))
     marks = marks.where("NOT _stays OR _rows > 1").select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text_hash").alias("_hash"), "_stays")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
-    alone = documents.join(marks, same, "left_anti")
-    repeated = documents.join(marks.where("_stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+
+    def same(listed: DataFrame) -> Column:
+        return documents["doc_id"].eqNullSafe(listed["_id"]) & (F.xxhash64(documents["text"]) == listed["_hash"])
+
+    repeats = marks.where("_stays")
+    alone = documents.join(marks, same(marks), "left_anti")
+    repeated = documents.join(repeats, same(repeats), "left_semi").dropDuplicates(["doc_id", "text"])
     return alone.unionByName(repeated)
