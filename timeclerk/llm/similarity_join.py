@@ -28,6 +28,7 @@ SIMILARITY = 0.8
 RECALL = 0.995
 TREES = 16
 DEPTH = 8
+PAIRS_AT_ONCE = 256
 
 
 def prefix_lengths(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> list[int]:
@@ -110,25 +111,14 @@ def _verifier(similarity: float):
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.concat_arrays([batch.column("a_text"), batch.column("b_text")])
-            n = batch.num_rows
-            both = np.arange(2 * n).reshape(2, n).T.reshape(-1)  # the two texts of a pair next to each other
-            values = [shingle for shingle in _pairs_of(texts.take(pa.array(both)))]
-            keep = pa.array(np.concatenate(values) >= similarity) if values else pa.array([], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
+            for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                pairs = batch.slice(start, PAIRS_AT_ONCE)
+                found = _similarities(_whole(pairs.column("a_text")), _whole(pairs.column("b_text")))
+                yield pairs.select(["a", "b"]).filter(pa.array(found >= similarity))
 
     return verify
 
 
-def _pairs_of(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Similarities of texts 0 and 1, 2 and 3 and so on, slice by slice."""
-    step = 256
-    for start in range(0, len(texts), 2 * step):
-        part = texts.slice(start, 2 * step)
-        left, right = part.take(pa.array(range(0, len(part), 2))), part.take(pa.array(range(1, len(part), 2)))
-        yield _similarities(_whole(left), _whole(right))
-
-
 def _whole(texts: pa.Array) -> TextSlice:
     """All `texts` as one slice."""
     parts = list(text_slices(texts))
