@@ -174,7 +174,7 @@ def brute_repetition(text: str | None) -> tuple:
         longest += 1
     lines = [line for line in text.split("\n") if WORD.search(line)]
     symbols = len(re.findall(r"[#*$%&|<>]", text))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), covered(3), covered(10), longest
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), covered(3), covered(repetition.MIN_REPEAT_WORDS), longest
 
 
 def test_repetition_figures_match_brute_force(spark):

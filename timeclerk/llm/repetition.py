@@ -22,8 +22,8 @@ SYMBOLS = byte_set(*[(ord(c), ord(c)) for c in "#*$%&|<>"])
 MIN_TEXT_WORDS = 50
 WINDOW_WORDS = 3
 MAX_WINDOW_SHARE = 0.5
-# Runs of ten words hardly ever recur by chance, so they count as repetition whatever the language.
-MIN_REPEAT_WORDS = 10
+# Shorter repeats may be headings, refrains or set phrases, which good texts hold too.
+MIN_REPEAT_WORDS = 20
 MAX_REPEAT_SHARE = 0.3
 MAX_LONGEST_REPEAT = 200
 
@@ -147,7 +147,7 @@ def repetition_verdicts(
 
     Returns doc_id and, as longs: n_words; word_chars (characters in words); n_symbols;
     n_dup_lines (lines with a word that equal an earlier line); n_repeat_words (words in
-    three-word windows that occur more than once); repeated_words (words in repeats of ten
+    three-word windows that occur more than once); repeated_words (words in repeats of twenty
     words or more); longest_repeat (in words).  base_failed marks texts of under 50 words
     or with over half their words in repeated windows.  kept is false for those, and for
     texts in which repeats cover more than `max_share` of the words or one repeat is longer

@@ -99,8 +99,7 @@ def _selected(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Model:
     """Fit the classifiers to the feature sets of toxic and unlabelled texts, `prior` being the share of toxic texts.
 
-    Each classifier's scores are shifted so that this share of the unlabelled texts scores
-    0.5 or more, as long as those have enough evidence against them.
+    Scores are shifted so that 0.5 is where the estimated number of wrong verdicts is least.
     """
     prior = min(max(prior, 1e-4), 0.9)
     start = np.log(prior / (1 - prior))
@@ -111,8 +110,21 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
     toxic, unlabelled = ([_known(chosen, text) for text in texts] for texts in (toxic, unlabelled))
     fitted = [_fit(toxic, unlabelled, len(chosen), prior, start, np.random.default_rng(seed)) for seed in range(CLASSIFIERS)]
     weights = np.stack([w[:-1] for w in fitted], axis=1)
-    evidence = np.array([weights[text].sum(axis=0) for text in unlabelled])
-    return Model(chosen, weights, -np.maximum(np.quantile(evidence, 1 - prior, axis=0), LEAST_LOGIT))
+    evidence = [np.sort([weights[text].sum(axis=0).mean() for text in texts]) for texts in (toxic, unlabelled)]
+    return Model(chosen, weights, np.full(len(fitted), -max(_limit(*evidence, prior), LEAST_LOGIT)))
+
+
+def _limit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
+    """The evidence from which a text counts as toxic, from the sorted evidence in toxic and unlabelled texts.
+
+    Missed texts show among the toxic ones.  False alarms are the unlabelled texts above the
+    limit, less the toxic ones that belong there, and never fewer than none.
+    """
+    missed = np.searchsorted(toxic, toxic) / len(toxic)
+    above = 1 - np.searchsorted(unlabelled, toxic) / len(unlabelled)
+    best = toxic[np.argmin(prior * missed + np.maximum(above - prior * (1 - missed), 0))]
+    below = unlabelled[unlabelled < best]
+    return float(best + below[-1]) / 2 if len(below) else float(best)
 
 
 def _fit(toxic: list, unlabelled: list, n_features: int, prior: float, start: float, rng: np.random.Generator) -> np.ndarray:
