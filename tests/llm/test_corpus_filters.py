@@ -52,6 +52,25 @@ def test_similar_documents_match_brute_force(spark):
     assert all(min(map(int, ids)) == key for key, ids in classes.items())
 
 
+def test_copies_around_one_original_join_its_class(spark, monkeypatch):
+    """Every copy is similar to the original, but hardly any to another copy, and each such link counts."""
+    original = prose(0, 300, 300)
+    words = original.split(" ")
+    rows = [(0, original)]
+    for i in range(1, 400):
+        changed = np.random.default_rng(i).choice(60, 4, replace=False) * 5 + 2
+        rows.append((i, " ".join(f"edit{i}" if n in changed else w for n, w in enumerate(words))))
+    sets = [shingle_set(text) for _, text in rows]
+    near = [[len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets]
+    assert all(near[0]) and sum(map(sum, near)) < 0.1 * len(rows) ** 2
+    frame = documents(spark, rows)
+    assert {r.class_id for r in similarity_join.similar_documents(frame).collect()} == {0}
+    monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", 50)
+    found = {r.doc_id: r for r in similarity_join.similar_documents(frame, trees=40, depth=5).collect()}  # enough trees to miss no pair
+    assert {r.class_id for r in found.values()} == {0}
+    assert [found[i].n_links for i, _ in rows] == [sum(links) - 1 for links in near]
+
+
 def test_similarity_join_on_odd_rows(spark):
     found = {}
     for row in similarity_join.similar_documents(odd(spark)).collect():

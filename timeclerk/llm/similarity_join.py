@@ -1,13 +1,12 @@
-"""Join documents whose word n-grams are similar, with a forest of MinHash prefix trees.
+"""Join documents whose word n-grams are similar, with MinHash signatures.
 
-Every text gets `trees` signatures of `depth` MinHash values.  Sorted, the signatures
-of one tree are the leaves of a prefix trie, and texts meet where they share a prefix.
-The search begins at whole signatures, where nearly equal texts meet, and shortens the
-prefix until a pair at the wanted similarity meets in some tree with the wanted recall.
-What has been linked at a longer prefix isn't compared again at a shorter one.
+Every text gets `trees` signatures, each the hash of several MinHash values.  Texts with
+an equal signature meet in a group, and the signatures are as long as they can be while
+a pair at the wanted similarity still meets in some group with the wanted recall.
 
-Where many texts meet, each is compared with the two at the ends of the group, not with
-all others, and the trees vary the groups.  Every link is verified on the whole texts.
+All pairs of a group are compared on their whole shingle sets.  A large group is dealt
+into blocks, and every pair of blocks is a cell of its own, so no task holds the group.
+A cell passes on a count and a connection for each text, not a row for each pair.
 """
 
 from __future__ import annotations
@@ -16,25 +15,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeclerk.llm.components import connected_components
 from timeclerk.llm.storage import staged
-from timeclerk.llm.words import ALPHANUMERIC, BASE, TextSlice, grams, mixed, text_slices
+from timeclerk.llm.words import ALPHANUMERIC, BASE, SLICE_BYTES, TextSlice, grams, mixed, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.995
 TREES = 16
 DEPTH = 8
-PAIRS_AT_ONCE = 256
+# A cell compares the texts of at most two blocks of about this size.
+BLOCK_TEXTS = 256
+# Entries of the matrix of texts and shingles that are filled at a time.
+ENTRIES_AT_ONCE = 1 << 22
 
 
 def prefix_lengths(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> list[int]:
-    """The prefix lengths to search: the whole depth, then the longest one that reaches `recall`.
+    """How many of `depth` MinHash values can make up a signature: all, then the most that reach `recall`.
 
-    Two texts share a prefix of k values in one tree with probability similarity^k.
+    Two texts share the first k values in one tree with probability similarity^k.
     """
     for length in range(depth, 0, -1):
         if 1 - (1 - similarity**length) ** trees >= recall:
@@ -65,9 +68,9 @@ def shingles(texts: TextSlice, words: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     return values, owners
 
 
-def _signer(trees: int, depth: int, lengths: list[int]):
-    """A task function that replaces texts by the hashes of their signatures' prefixes: `trees` values per prefix length."""
-    factors = mixed(np.arange(1, trees * depth + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+def _signer(trees: int, length: int):
+    """A task function that replaces texts by their `trees` signatures, each made of `length` MinHash values."""
+    factors = mixed(np.arange(1, trees * length + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,17 +78,16 @@ def _signer(trees: int, depth: int, lengths: list[int]):
                 values, owners = shingles(texts)
                 rest = [batch.column(c).slice(texts.first_row, len(texts)) for c in ("doc_id", "text_key")]
                 heads = np.flatnonzero(np.diff(owners, prepend=-1))
-                labels = np.zeros((len(heads), len(lengths) * trees), np.uint64)
+                labels = np.zeros((len(heads), trees), np.uint64)
                 small = (values >> np.uint64(32)).astype(np.uint32)
-                for tree in range(trees):
-                    prefix = np.full(len(heads), tree + 1, np.uint64)
-                    for n in range(depth):
-                        least = np.minimum.reduceat(small * factors[tree * depth + n], heads) if len(heads) else prefix
-                        prefix = mixed(prefix * np.uint64(BASE) + least)
-                        if n + 1 in lengths:
-                            labels[:, lengths.index(n + 1) * trees + tree] = prefix
+                for tree in range(trees if len(heads) else 0):
+                    signature = np.full(len(heads), tree + 1, np.uint64)
+                    for n in range(length):
+                        least = np.minimum.reduceat(small * factors[tree * length + n], heads)
+                        signature = mixed(signature * np.uint64(BASE) + least)
+                    labels[:, tree] = signature
                 sizes = np.zeros(len(texts), np.int64)
-                sizes[owners[heads]] = labels.shape[1]
+                sizes[owners[heads]] = trees
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(labels.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([*rest, lists], ["doc_id", "text_key", "labels"])
@@ -93,33 +95,96 @@ def _signer(trees: int, depth: int, lengths: list[int]):
     return sign
 
 
-def _similarities(left: TextSlice, right: TextSlice) -> np.ndarray:
-    """Jaccard similarity of the shingle sets of left[i] and right[i]."""
-    sets = []
-    for texts in (left, right):
-        values, owners = shingles(texts)
-        sets.append(np.unique(values ^ mixed(owners.astype(np.uint64) + np.uint64(1)), return_index=True))
-        sets[-1] = (sets[-1][0], owners[sets[-1][1]])
-    (a, a_owner), (b, b_owner) = sets
-    shared = np.bincount(a_owner[np.isin(a, b, assume_unique=True)], minlength=len(left))
-    total = np.bincount(a_owner, minlength=len(left)) + np.bincount(b_owner, minlength=len(left)) - shared
-    return shared / np.maximum(total, 1)
-
-
-def _verifier(similarity: float):
-    """A task function that keeps the pairs of texts that are similar enough."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
-                pairs = batch.slice(start, PAIRS_AT_ONCE)
-                found = _similarities(_whole(pairs.column("a_text")), _whole(pairs.column("b_text")))
-                yield pairs.select(["a", "b"]).filter(pa.array(found >= similarity))
-
-    return verify
-
+def similarities(values: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """Jaccard similarity of all pairs among `count` shingle sets, values[i] being in the set owners[i]."""
+    _, columns = np.unique(values, return_inverse=True)
+    columns, owners = np.divmod(np.unique(columns * count + owners), count)
+    sizes = np.bincount(owners, minlength=count)
+    common = np.bincount(columns)[columns] > 1
+    columns, owners = columns[common], owners[common]
+    columns = np.cumsum(np.diff(columns, prepend=-1) > 0) - 1
+    n_columns = columns[-1] + 1 if len(columns) else 0
+    shared = np.zeros((count, count))
+    width = max(1, ENTRIES_AT_ONCE // count)
+    for begin in range(0, n_columns, width):
+        low, high = np.searchsorted(columns, [begin, begin + width])
+        held = np.zeros((count, min(width, n_columns - begin)), np.float32)
+        held[owners[low:high], columns[low:high] - begin] = 1
+        shared += held @ held.T
+    return shared / np.maximum(sizes[:, None] + sizes - shared, 1)
+
+
+def _connected(near: np.ndarray) -> np.ndarray:
+    """For each text, the first one that it is connected with; near[i, j] tells whether i and j are linked, and near[i, i] is true."""
+    first = np.arange(len(near))
+    while True:
+        following = np.where(near, first, len(near)).min(axis=1)
+        following = following[following]
+        if (following == first).all():
+            return first
+        first = following
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows, sorted by cell, in parts of about SLICE_BYTES that hold whole cells, and where the cells of a part begin and end."""
+
+    def parts(rows: pa.Table, borders: np.ndarray) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        sizes = np.concatenate([[0], np.cumsum(pc.binary_length(rows["text"]).to_numpy(), dtype=np.int64)])[borders]
+        cell = 0
+        while cell < len(borders) - 1:
+            end = max(cell + 1, int(np.searchsorted(sizes, sizes[cell] + SLICE_BYTES, "right")) - 1)
+            yield rows.slice(borders[cell], borders[end] - borders[cell]), borders[cell : end + 1] - borders[cell]
+            cell = end
+
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = (rows if rest is None else pa.concat_tables([rest, rows])).combine_chunks()
+        label, cell = rows["label"].to_numpy(), rows["cell"].to_numpy()
+        borders = np.flatnonzero(np.concatenate([[True], (label[1:] != label[:-1]) | (cell[1:] != cell[:-1])]))
+        yield from parts(rows, borders)  # up to the last cell, which may go on in the next batch
+        rest = rows.slice(borders[-1])
+    if rest is not None:
+        yield from parts(rest, np.array([0, rest.num_rows]))
+
+
+def _comparer(similarity: float, trees: int):
+    """A task function that compares the texts of each cell.
+
+    For every text with a similar one it returns a text that links connect it with, and the
+    number of its links.  A pair that meets in several groups is counted in the first one.
+    """
 
-def _whole(texts: pa.Array) -> TextSlice:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, borders in _whole_cells(batches):
+            values, owners = shingles(_whole(rows["text"]))
+            places = np.searchsorted(owners, borders)
+            nodes, blocks, label = (rows[c].to_numpy() for c in ("node", "block", "label"))
+            labels = rows["labels"].combine_chunks().flatten().to_numpy().reshape(-1, trees)
+            found = []
+            for begin, end, low, high in zip(borders[:-1], borders[1:], places[:-1], places[1:], strict=True):
+                near = similarities(values[low:high], owners[low:high] - begin, end - begin) >= similarity
+                np.fill_diagonal(near, True)
+                linked = np.flatnonzero(near.sum(axis=1) > 1)
+                if not len(linked):
+                    continue
+                near, own, block = near[np.ix_(linked, linked)], labels[begin:end][linked], blocks[begin:end][linked]
+                tree = np.flatnonzero(labels[begin] == label[begin])[0]
+                counted = near & ~(own[:, None, :tree] == own[None, :, :tree]).any(axis=2)
+                if (blocks[begin:end] != blocks[begin]).any():
+                    counted &= block[:, None] != block
+                np.fill_diagonal(counted, False)
+                node = nodes[begin:end][linked]
+                found.append((node, node[_connected(near)], counted.sum(axis=1)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found, strict=True)], ["a", "b", "n_links"])
+
+    return compare
+
+
+def _whole(texts: pa.ChunkedArray) -> TextSlice:
     """All `texts` as one slice."""
     parts = list(text_slices(texts))
     data = np.concatenate([p.data for p in parts])
@@ -127,19 +192,14 @@ def _whole(texts: pa.Array) -> TextSlice:
     return TextSlice(0, data, np.concatenate([[0], np.cumsum(sizes)]))
 
 
-def _candidates(texts: DataFrame, tree_labels: Column) -> DataFrame:
-    """Pairs of texts that meet under a label and aren't linked yet: a, b with a < b."""
-    met = texts.select("node", "component", F.explode(tree_labels).alias("label"))
-    ends = met.groupBy("label").agg(
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.min_by("node", "component").alias("low_node"),
-        F.max_by("node", "component").alias("high_node"),
-    )
-    near = met.join(ends.where("low < high"), "label")
-    low = near.where("component > low").select("node", F.col("low_node").alias("other"))
-    high = near.where("component < high").select("node", F.col("high_node").alias("other"))
-    return low.unionByName(high).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+def _cells(texts: DataFrame) -> DataFrame:
+    """The cells in which each text is compared: node, label, cell, and the text's block within the group of that label."""
+    met = texts.select("node", F.explode("labels").alias("label"))
+    groups = met.groupBy("label").agg(F.count("*").alias("size")).where("size > 1")
+    groups = groups.select("label", F.ceil(F.col("size") / BLOCK_TEXTS).alias("blocks"))
+    dealt = met.join(groups, "label").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return dealt.select("node", "label", (F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")).alias("cell"), "block")
 
 
 def similar_documents(
@@ -153,41 +213,32 @@ def similar_documents(
 
     Returns doc_id, class_id and n_links for every row.  Documents share a class when links
     of at least `similarity` (Jaccard) connect them; class_id is the smallest doc_id in it.
-    n_links counts the other rows with the same text, plus the verified links that the join
-    keeps between this text and different ones.  It keeps enough links to connect a class,
-    not every pair within it.
+    n_links counts the other rows with the same text, plus the different texts that are at
+    least that similar to this one.  A pair of texts at the limit is found with a probability
+    of `recall` or more, and a closer pair more surely.
 
     Words are runs of letters and digits, lower-cased.  Texts without a word, null included,
     are linked with nothing and have their own doc_id as class.  Rows without a doc_id take
     part; a class in which no row has one gets null.
     """
-    lengths = prefix_lengths(similarity, recall, trees, depth)
+    length = prefix_lengths(similarity, recall, trees, depth)[-1]
     id_type = documents.schema["doc_id"].dataType.simpleString()
     keyed = documents.select("doc_id", "text", F.md5("text").alias("text_key"))
-    signed = keyed.mapInArrow(_signer(trees, depth, lengths), f"doc_id {id_type}, text_key string, labels array<bigint>")
+    signed = keyed.mapInArrow(_signer(trees, length), f"doc_id {id_type}, text_key string, labels array<bigint>")
     signed = staged(signed, "signatures")
     distinct = signed.where("size(labels) > 0").groupBy("text_key")
     distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("labels").alias("labels"))
     texts = staged(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct_texts")
 
-    links, components = None, None
-    for position, _ in enumerate(lengths):
-        tree_labels = F.slice("labels", position * trees + 1, trees)
-        if components is None:
-            current = texts.withColumn("component", F.col("node"))
-        else:
-            current = texts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = staged(_candidates(current, tree_labels), "candidate_pairs")
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.drop("labels", "copies"), "node")
-        same_row = [keyed["text_key"] == involved["text_key"], keyed["doc_id"].eqNullSafe(involved["doc_id"])]
-        whole = staged(keyed.join(involved, same_row).select("node", "text").dropDuplicates(["node"]), "candidate_texts")
-        joined = pairs.join(whole.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
-        joined = joined.join(whole.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
-        verified = joined.select("a", "b", "a_text", "b_text").mapInArrow(_verifier(similarity), "a bigint, b bigint")
-        links = staged(verified if links is None else links.unionByName(verified), "verified_links")
-        components = connected_components(links)
-
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    cells = staged(_cells(texts), "cells")
+    involved = cells.select("node").distinct().join(texts.drop("copies"), "node")
+    same_row = [keyed["text_key"] == involved["text_key"], keyed["doc_id"].eqNullSafe(involved["doc_id"])]
+    whole = keyed.join(involved, same_row).select("node", "labels", "text").dropDuplicates(["node"])
+    compared = cells.join(whole, "node").repartition("label", "cell").sortWithinPartitions("label", "cell")
+    links = staged(compared.mapInArrow(_comparer(similarity, trees), "a bigint, b bigint, n_links bigint"), "links")
+    components = connected_components(links.where("a != b"))
+
+    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("degree"))
     grouped = texts.drop("labels").join(components, "node", "left").join(degrees, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node")).where("copies > 1 OR degree > 0")
     classes = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"))
