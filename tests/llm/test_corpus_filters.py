@@ -193,7 +193,7 @@ def brute_repetition(text: str | None) -> tuple:
         longest += 1
     lines = [line for line in text.split("\n") if WORD.search(line)]
     symbols = len(re.findall(r"[#*$%&|<>]", text))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), covered(3), covered(repetition.MIN_REPEAT_WORDS), longest
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), covered(3), covered(10), longest
 
 
 def test_repetition_figures_match_brute_force(spark):
@@ -209,6 +209,13 @@ def test_repetition_figures_match_brute_force(spark):
     assert found[1].kept and found[9].kept and found[8].base_failed and found[7].base_failed
 
 
+def test_a_sentence_scattered_over_a_text_counts_as_repetition(spark):
+    sentence = prose(7, 15)
+    text = " ".join(f"{sentence} {prose(100 + i, 18)}" for i in range(9))
+    found = repetition.repetition_verdicts(documents(spark, [(1, text)])).first()
+    assert found.repeated_words == 9 * 15 and not found.base_failed and not found.kept
+
+
 def test_repetition_rules_on_odd_rows(spark):
     found = repetition.repetition_verdicts(odd(spark)).collect()
     assert len(found) == 13 and sum(r.kept for r in found) == 6
