@@ -199,6 +199,19 @@ def test_archived_pages_read_back(spark, scratch_dir):
     assert warc.page_records(warc.read_archives(spark, archive(spark, scratch_dir + "/none", []))).count() == 0
 
 
+def test_all_records_of_one_member_are_read():
+    """The records are made up, and one of them is damaged on purpose."""
+
+    def record(payload: bytes, length: int) -> bytes:
+        return b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (length, payload)
+
+    packer = zlib.compressobj(wbits=31)
+    whole = b"".join([record(b"one", 3), record(b"two", 3), record(b"damaged", 5), record(b"three", 5)])
+    found = list(warc.salvage(packer.compress(whole) + packer.flush()))
+    assert [r.get("payload") for r in found] == [b"one", b"two", None, b"three"]
+    assert [r["is_gap"] for r in found] == [False, False, True, False] and found[2]["reason"] == "record length is wrong"
+
+
 def test_damaged_archives_are_salvaged():
     """The damage is made for the test."""
     page = {"revisits": False, "first_id": None, "url": "http://x"}

@@ -107,19 +107,27 @@ def _parse(record: bytes) -> tuple[dict, bytes, int] | str:
     return headers, payload, end + 4
 
 
-def _record_at(data: bytes, at: int) -> tuple[dict, bytes, int] | str:
-    """The record at `at`, compressed or not, with its length in the archive, or what is wrong with it."""
+def _plain_record(data: bytes, at: int) -> tuple[dict, bytes, int] | str:
+    """The uncompressed record at `at`, as from _parse; no more than this record is copied."""
+    end, head_end = len(data), data.find(RECORD_END, at)
+    if head_end >= 0:
+        for line in data[at:head_end].split(b"\r\n"):
+            name, _, value = line.partition(b":")
+            if name.strip().lower() == b"content-length" and value.strip().isdigit():
+                end = min(end, head_end + 8 + int(value))
+    return _parse(data[at:end])
+
+
+def _records_at(data: bytes, at: int) -> tuple[list[tuple[dict, bytes] | str], int] | str:
+    """The plain record or all records of the gzip member at `at`, with its length in the archive, or what is wrong with it.
+
+    Where a part of a member can't be read, the list says why in its place.
+    """
     if data[at : at + 3] != GZIP_MAGIC:
-        end = len(data)
         if data[at : at + len(VERSION)] != VERSION:
             return "neither a member nor a version line"
-        head_end = data.find(RECORD_END, at)
-        if head_end >= 0:  # copy no more than this record
-            for line in data[at:head_end].split(b"\r\n"):
-                name, _, value = line.partition(b":")
-                if name.strip().lower() == b"content-length" and value.strip().isdigit():
-                    end = min(end, head_end + 8 + int(value))
-        return _parse(data[at:end])
+        parsed = _plain_record(data, at)
+        return parsed if isinstance(parsed, str) else ([parsed[:2]], parsed[2])
     unpacker = zlib.decompressobj(31)
     parts, position = [], at
     try:
@@ -131,11 +139,19 @@ def _record_at(data: bytes, at: int) -> tuple[dict, bytes, int] | str:
     if not unpacker.eof:
         return "member is cut off"
     length = min(position, len(data)) - len(unpacker.unused_data) - at
-    record = b"".join(parts)
-    if not record:
-        return {}, b"", length  # an empty member holds no record
-    parsed = _parse(record)
-    return parsed if isinstance(parsed, str) else (parsed[0], parsed[1], length)
+    member = b"".join(parts)
+    found, position = [], 0
+    while position < len(member):
+        parsed = _plain_record(member, position)
+        if not isinstance(parsed, str):
+            found.append(parsed[:2])
+            position += parsed[2]
+            continue
+        if not found or not isinstance(found[-1], str):
+            found.append(parsed)
+        following = member.find(VERSION, position + 1)
+        position = following if following >= 0 else len(member)
+    return found[0] if len(found) == 1 and isinstance(found[0], str) else (found, length)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -143,7 +159,7 @@ def salvage(data: bytes) -> Iterator[dict]:
     at = 0
     gap, why = None, None
     while at < len(data):
-        found = _record_at(data, at)
+        found = _records_at(data, at)
         if isinstance(found, str):
             if gap is None:
                 gap, why = at, found
@@ -153,8 +169,12 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "is_gap": True, "reason": why}
             gap = None
-        headers, payload, length = found
-        if headers:
+        records, length = found
+        for one in records:
+            if isinstance(one, str):
+                yield {"offset": at, "length": length, "is_gap": True, "reason": one}
+                continue
+            headers, payload = one
             record = {"record_type": headers["warc-type"], "headers": list(headers.items()), "payload": payload}
             yield {"offset": at, "length": length, "is_gap": False, **record}
         at += length
@@ -166,8 +186,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records and gaps of all archives in the folder `path`.
 
     Returns archive, offset and length (bytes in the archive), is_gap, reason (of a gap),
-    record_type, headers (names in lower case) and payload.  Records may be gzip members or
-    plain.  Each archive is read by one task, which holds it in memory, so archives should
+    record_type, headers (names in lower case) and payload.  Records may be plain or in
+    gzip members; all records of a member have its offset and length.  Each archive is read by one task, which holds it in memory, so archives should
     be of a moderate size.  Empty archives have no rows.
     """
     schema = pa.schema(
