@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timeclerk.llm import katz, line_runs, mixing, phrase_index, repetition, sharding, similarity_join, toxicity
+from timeclerk.llm import katz, line_runs, mixing, packing, phrase_index, repetition, sharding, similarity_join, toxicity
 from timeclerk.llm.storage import table
 
 SHARDS = [f"shard-{number:05d}" for number in range(256)]
@@ -54,3 +54,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a backoff language model of the corpus."""
     return katz.text_scores(table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of every document in token sequences of at most 4096, with little padding."""
+    return packing.packed_pieces(table(spark, folder, "documents"))
