@@ -27,7 +27,7 @@ def test_word_by_word_ids_are_those_of_whole_texts():
     with open(VOCABULARY, encoding="utf-8") as file:
         tokenizer = token_ids.WordTokenizer(file.read())
     texts = [
-        prose(1, 300), "Don't STOP\n\n now!!  'tis 3.14%", "ÀÉÎ é ΟΔΟΣ ὈΔΥΣΣΕΎΣ İstanbul", "中文 混合 text　wide space", "a\x01b \x01 \x01\x01 c",
+        prose(1, 300), "Don't STOP\n\n now!!  'tis 3.14%", "ÀÉÎ é ΟΔΟΣ ὈΔΥΣΣΕΎΣ İstanbul", "中文 混合 text　wide space", "a\x01b \x01 \x01\x01 c", "what?! (so) it's, rock'n'roll. x's.",
         "<|endoftext|> <|startoftext|>", "", None, " \t ", "😀👍🏽 ‍ x",
     ]
     for _ in range(2):  # the second time from memory
