@@ -42,14 +42,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return _runs[-1]
 
 
-def clear_runs(spark: SparkSession) -> int:
+def clear_runs(spark: SparkSession, first: int = 0, last: int | None = None) -> int:
     """Delete the run folders that this process has made so far; return how many there were.
 
     Reports are lazy and read their staged tables when they are used, so call this after
-    their results have been collected or written elsewhere.
+    their results have been collected or written elsewhere.  `first` and `last` choose some of
+    `run_folders()` by their place in it.
     """
     found = 0
-    while _runs:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_runs.pop())
+    chosen = _runs[first:last]
+    _runs[first:last] = []
+    for folder in chosen:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         found += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
     return found
+
+
+def run_folders() -> list[str]:
+    """The folders that this process has made and not deleted yet, in the order they were made."""
+    return list(_runs)
