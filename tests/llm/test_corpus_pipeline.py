@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
 
 import corpus_pipeline
 from tests.llm.odd_rows import documents, prose
-from timeclerk.llm import reports
+from timeclerk.llm import mixing, reports
+from timeclerk.plans.workspace import run_folders
 
 
 def _folder(spark, path: str, rows: list[tuple], labels: list[tuple]) -> str:
@@ -42,3 +44,24 @@ def test_each_stage_takes_effect(spark, scratch_dir):
 
 def test_run_over_an_empty_corpus(spark, scratch_dir):
     assert corpus_pipeline.run(spark, _folder(spark, scratch_dir, [], [])).count() == 0
+
+
+def test_tables_in_between_go_once_a_stage_is_written(spark, scratch_dir):
+    folder = _folder(spark, scratch_dir, [(i, prose(i, 60), "a") for i in range(20)], [(i, 1, 0) for i in range(20)])
+    before = set(run_folders())
+    result = corpus_pipeline.run(spark, folder)
+    left = [path for path in run_folders() if path not in before and os.path.exists(path)]
+    assert result.count() and sum("corpus_pipeline" in path for path in left) == 1  # the stages' results
+    unwritten = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert corpus_pipeline.drop_contaminated(spark, unwritten, folder).count() == 20  # still reads tables of the stage before
+
+
+def test_mixing_splits_a_text_once(spark):
+    """Time grows with the length of a text, not with its square."""
+    seconds = []
+    for n_words in (20_000, 80_000):
+        mixed = mixing.mixed_documents(documents(spark, [(1, prose(1, n_words), "a"), (2, prose(2, 30), "b")]), block_words=64)
+        start = time.monotonic()
+        assert mixed.where("doc_id = 1").count()
+        seconds.append(time.monotonic() - start)
+    assert seconds[1] < 8 * seconds[0]

@@ -204,8 +204,15 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS, seed:
         .agg(F.sum("words").alias("drawn_words"), F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("pieces"))
     )
     words = F.filter(F.split(F.col("row.text"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    cut = F.array_join(
-        F.flatten(F.transform("pieces", lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), " "
+    # Bound to a name by the outer transform, so that a text is split once and not for every piece.
+    cut = F.get(
+        F.transform(
+            F.array(words),
+            lambda w: F.array_join(
+                F.flatten(F.transform("pieces", lambda p: F.slice(w, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), " "
+            ),
+        ),
+        0,
     )
     text = F.when(F.col("drawn_words") == F.col("size"), F.col("row.text")).otherwise(cut)
     mixed = rows.where("size > 0").join(drawn, "row_id").select(F.col("row").alias("row"), text.alias("mixed_text"))

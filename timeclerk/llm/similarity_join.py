@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timeclerk.functions.joins import checked_broadcast
 from timeclerk.llm.components import connected_components
 from timeclerk.llm.storage import staged
 from timeclerk.llm.words import ALPHANUMERIC, BASE, SLICE_BYTES, TextSlice, grams, mixed, text_slices
@@ -267,7 +268,8 @@ def one_of_each_class(documents: DataFrame) -> DataFrame:
     def same(listed: DataFrame) -> Column:
         return documents["doc_id"].eqNullSafe(listed["_id"]) & (F.xxhash64(documents["text"]) == listed["_hash"])
 
-    repeats = marks.where("_stays")
+    # Marks are two numbers each. While they are few, no text is shuffled; repeated rows are rare at any size.
+    repeats, marks = checked_broadcast(marks.where("_stays")), checked_broadcast(marks)
     alone = documents.join(marks, same(marks), "left_anti")
     repeated = documents.join(repeats, same(repeats), "left_semi").dropDuplicates(["doc_id", "text"])
     return alone.unionByName(repeated)
