@@ -17,6 +17,7 @@ from timeclerk.operators.sets import union_sources
 from timeclerk.plans import jobs, workspace
 from timeclerk.sinks.csv import sink_csv
 from timeclerk.sinks.statements import render_statements
+from timeclerk.sinks.tables import read_table
 from timeclerk.sources import sheets
 from timeclerk.sources.csv import scan_csv
 from timeclerk.sources.sql import scan_sql
@@ -43,7 +44,7 @@ def test_a_rerun_leaves_no_old_rows(spark, scratch_dir):
     counts = {r.table_name: r.row_count for r in jobs.punch_etl(spark, good, roster, None, scratch_dir).collect()}
     assert counts == {"punch": 1, "punch_rejects": 0, "roster": 1, "drivers": 0, "integrated_punch": 1}
     for name, rows in counts.items():
-        stored = spark.read.parquet(os.path.join(scratch_dir, name))
+        stored = read_table(spark, os.path.join(scratch_dir, name))
         assert stored.count() == rows
         assert {"year", "month"} <= set(stored.columns) or name in ("roster", "drivers")
 
@@ -78,12 +79,26 @@ def _workbook(path: str, frame) -> None:
     write_workbook(path, [("s", rows)])
 
 
+def _encrypted(source: str, target: str) -> None:
+    """A copy whose entries are marked as encrypted, as a workbook with a password would be."""
+    with open(source, "rb") as file:
+        content = bytearray(file.read())
+    for mark, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = content.find(mark)
+        while at >= 0:
+            content[at + flags] |= 1
+            at = content.find(mark, at + 4)
+    with open(target, "wb") as file:
+        file.write(content)
+
+
 def test_import_folders_reports_every_file(spark, scratch_dir):
     root = os.path.join(scratch_dir, "in")
     exports = punch_export(spark, [swipe("1", "A001", "1140210", "073251"), swipe("2", None, "1140210", "080000")])
     roster = roster_sheet(spark, [("Day", "E001", "Ann", "A001", "S1")])
     _workbook(f"{root}/exports/a/one.xlsx", exports)
     _workbook(f"{root}/roster/r.xlsx", roster)
+    _encrypted(f"{root}/exports/a/one.xlsx", f"{root}/exports/locked.xlsx")
     for name in ("broken.xlsx", "~$one.xlsx"):
         with open(f"{root}/exports/{name}", "w") as out:
             out.write("broken")
@@ -93,13 +108,13 @@ def test_import_folders_reports_every_file(spark, scratch_dir):
     found = {r.file: r for r in jobs.import_folders(spark, *folders, f"{scratch_dir}/out", relative_to=root).collect()}
     assert {f: (r.kind, r.is_read, r.rows_read, r.rows_loaded) for f, r in found.items()} == {
         "exports/a/one.xlsx": ("punch", True, 8, 1), "exports/broken.xlsx": ("punch", False, 0, 0),
-        "roster/r.xlsx": ("roster", True, 2, 1), "drivers.csv": ("driver", True, 2, 1),
+        "exports/locked.xlsx": ("punch", False, 0, 0), "roster/r.xlsx": ("roster", True, 2, 1), "drivers.csv": ("driver", True, 2, 1),
     }
     assert "BadZipFile" in found["exports/broken.xlsx"].reason and found["drivers.csv"].reason is None
-    flagged = spark.read.parquet(f"{scratch_dir}/out/integrated_punch").collect()
+    flagged = read_table(spark, f"{scratch_dir}/out/integrated_punch").collect()
     assert [(r.account_id, r.emp_id, r.punch_times) for r in flagged] == [("A001", "E001", ["07:32:51"])]
     without = jobs.import_folders(spark, folders[0], folders[1], None, f"{scratch_dir}/out", relative_to=root)
-    assert without.count() == 3 and spark.read.parquet(f"{scratch_dir}/out/drivers").count() == 0
+    assert without.count() == 4 and read_table(spark, f"{scratch_dir}/out/drivers").count() == 0
 
 
 def test_payroll_month_adds_up_what_an_employee_has(spark):

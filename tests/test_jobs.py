@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.sheets import leave_grid, punch_export, roster_sheet, swipe, text
 from timeclerk.operators import punches, quality
 from timeclerk.plans import jobs
+from timeclerk.sinks.tables import Tables, read_table
 from timeclerk.sources import sheets
 from timeclerk.streaming import ingest
 
@@ -53,7 +54,7 @@ def test_punch_etl_writes_five_tables(spark, scratch_dir):
     counts = {r.table_name: r.row_count for r in
               jobs.punch_etl(spark, first.unionByName(second), _roster(spark), drivers, scratch_dir).collect()}
     assert counts == {"punch": 7, "punch_rejects": 1, "roster": 3, "drivers": 1, "integrated_punch": 6}
-    stored = spark.read.parquet(os.path.join(scratch_dir, "integrated_punch"))
+    stored = read_table(spark, os.path.join(scratch_dir, "integrated_punch"))
     assert {(r.year, r.month) for r in stored.select("year", "month").distinct().collect()} == {(2025, 2), (2025, 3)}
 
 
@@ -102,6 +103,49 @@ def test_a_batch_loaded_again_or_after_a_stop_changes_nothing(spark, scratch_dir
     assert _rows(jobs.stored_integrated(spark, path)) == _rows(everything)
 
 
+def test_a_batch_changes_only_its_own_days(spark, scratch_dir):
+    first, second = _exports(spark)
+    lines = punches.roster_lines(quality.validate_roster(sheets.scan_sheet_table(_roster(spark))))
+    jobs.load_exports(spark, first, lines, scratch_dir, "a", first=True)
+    moved = lines.withColumn("shift_class", F.lit("Moved"))
+    late = punch_export(spark, [swipe("1", "A002", "1140211", "120000"), swipe("2", "A002", "1140405", "120000")], file="exports/c.xlsx")
+    jobs.load_exports(spark, late, moved, scratch_dir, "c")
+    classes = {(r.account_id, r.punch_date.isoformat()): r.shift_class for r in jobs.stored_integrated(spark, scratch_dir).collect()}
+    assert classes["A002", "2025-02-10"] == "Late" and classes["A002", "2025-02-11"] == classes["A002", "2025-04-05"] == "Moved"
+    corrected = punch_export(spark, [swipe("1", "A002", "1140211", "130000")], file="exports/c.xlsx")
+    jobs.load_exports(spark, corrected, moved, scratch_dir, "c")  # April is gone, and so is the old time
+    stored = {(r.account_id, r.punch_date.isoformat()): r.punch_times for r in jobs.stored_integrated(spark, scratch_dir).collect()}
+    assert ("A002", "2025-04-05") not in stored and stored["A002", "2025-02-11"] == ["13:00:00"] and stored["A002", "2025-02-10"] == ["13:00:00"]
+
+
+def test_a_stopped_job_leaves_all_tables_readable(spark, scratch_dir, monkeypatch):
+    first, second = _exports(spark)
+    jobs.punch_etl(spark, first, _roster(spark), None, scratch_dir)
+    names = ["punch", "punch_rejects", "roster", "drivers", "integrated_punch"]
+    before = {name: _rows(read_table(spark, f"{scratch_dir}/{name}")) for name in names}
+    write, written = Tables._write, []
+
+    def stop_at_the_last(self, name, *rest):
+        if name == "integrated_punch":
+            raise RuntimeError("stopped")
+        written.append(name)
+        return write(self, name, *rest)
+
+    monkeypatch.setattr(Tables, "_write", stop_at_the_last)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.punch_etl(spark, second, _roster(spark), None, scratch_dir)
+    assert len(written) == 4 and before == {name: _rows(read_table(spark, f"{scratch_dir}/{name}")) for name in names}
+    monkeypatch.undo()
+    with open(f"{scratch_dir}/versions/00000002.json", "w") as torn:  # a job that was stopped while it published
+        torn.write('{"punch": {"sche')
+    assert _rows(read_table(spark, f"{scratch_dir}/punch")) == before["punch"]
+    slow = Tables(spark, scratch_dir)
+    jobs.punch_etl(spark, second, _roster(spark), None, scratch_dir)
+    assert read_table(spark, f"{scratch_dir}/punch").count() == 4
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.publish()
+
+
 def test_loading_reads_only_the_months_it_touches(spark, scratch_dir):
     rows = spark.createDataFrame([(2025, m, m) for m in range(1, 7)], "year int, month int, n int")
     rows.write.partitionBy("year", "month").parquet(os.path.join(scratch_dir, "t"))
@@ -115,7 +159,7 @@ def test_leave_etl_tables_and_exports(spark, scratch_dir):
     grid = leave_grid(spark, "114年11月", [("C1", "Amy", {3: text("扣事1"), 18: text("公出")})])
     counts = {r.table_name: r.row_count for r in jobs.leave_etl(spark, grid, None, None, scratch_dir).collect()}
     assert counts == {"leave_days": 1, "leave_unparsed": 2, "leave_rejects": 0, "leave_summary": 1}
-    summary = spark.read.parquet(os.path.join(scratch_dir, "leave_summary")).first()
+    summary = read_table(spark, os.path.join(scratch_dir, "leave_summary")).first()
     assert (summary.shift_class, summary.is_driver, summary.personal_deduction) == ("-", False, 333)
     export = os.path.join(scratch_dir, "export", "leave_records")
     part = [p for p in os.listdir(export) if p.endswith(".csv")][0]
@@ -148,6 +192,30 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert spark.read.parquet(quarantine).count() == 1
 
 
+def test_a_night_meal_stream_stopped_while_writing_loses_no_month(spark, scratch_dir, monkeypatch):
+    first, second = _exports(spark)
+    lines = punches.roster_lines(quality.validate_roster(sheets.scan_sheet_table(_roster(spark))))
+    keys = spark.createDataFrame([], "account_id string, is_driver boolean")
+    landing = os.path.join(scratch_dir, "landing")
+    state, summary, checkpoint = (os.path.join(scratch_dir, n) for n in ("state", "summary", "cp"))
+
+    def run():
+        ingest.start_night_meal_stream(spark, landing, state, summary, checkpoint, lines, keys).awaitTermination()
+
+    _land(first, landing, "a", EARLY)
+    run()
+    before = _rows(ingest.read_summary(spark, summary))
+    _land(punch_export(spark, [swipe("1", "A001", "1140211", "230000")], file="exports/d.xlsx"), landing, "d", LATE)
+    write = Tables._write
+    monkeypatch.setattr(Tables, "_write", lambda self, name, *rest: write(self, name, *rest) if name == "state" else 1 / 0)
+    with pytest.raises(Exception, match="division"):
+        run()
+    monkeypatch.undo()
+    assert before and _rows(ingest.read_summary(spark, summary)) == before
+    run()
+    assert {r.days_text for r in ingest.read_summary(spark, summary).collect()} == {"10, 11"}
+
+
 def test_night_meal_stream_revises_earlier_months(spark, scratch_dir):
     first, second = _exports(spark)
     roster = _roster(spark)

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from tests.support.sheets import MODIFIED, rows_frame, text, number, roster_sheet
 from tests.support.xlsx import write_workbook
 from timeclerk.sinks.csv import sink_csv
-from timeclerk.sinks.tables import sink_table
+from timeclerk.sinks.tables import read_table, sink_table
 from timeclerk.sources import drivers, sheets
 from timeclerk.sources.csv import scan_csv, scan_driver_csv
 from timeclerk.sources.workbooks import decode_workbook, scan_workbooks
@@ -97,11 +97,11 @@ def test_sink_table_modes(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     assert sink_table(df, path, "replace", ("year", "month")) == 2
     assert sink_table(df, path, "append", ("year", "month")) == 2
-    assert spark.read.parquet(path).count() == 4
+    assert read_table(spark, path).count() == 4
     assert sink_table(df, path, "replace", ("year", "month")) == 2
-    assert sorted(r.v for r in spark.read.parquet(path).collect()) == ["a", "b"]
+    assert sorted(r.v for r in read_table(spark, path).collect()) == ["a", "b"]
     assert sink_table(df.limit(0), path, "replace") == 0
-    assert spark.read.parquet(path).count() == 2
+    assert read_table(spark, path).count() == 2
     with pytest.raises(AnalysisException):
         sink_table(df, path, "fail")
 

@@ -143,13 +143,6 @@ def listed_times(compact: DataFrame) -> DataFrame:
     )
 
 
-def integrate_day_stats(
-    valid: DataFrame, lines: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Integrated rows with only first_time, last_time and punch_count (no time list)."""
-    return attach_roster(day_stats(valid), lines, broadcast_rows)
-
-
 # ---------------------------------------------------------------- drivers
 
 

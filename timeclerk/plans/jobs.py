@@ -3,8 +3,8 @@
 Every job stages its checked rows once as Parquet in the run's folder under the
 shared checkpoint folder; all outputs are then derived from that staged copy,
 which cuts the lineage (a lost executor recomputes from the staged files, not
-from the workbooks) and lets the job check its inputs before it replaces any
-target table.
+from the workbooks) and lets the job check its inputs before it changes any
+table.  All tables of a job change together, when the last one is written.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.operators import deductions, leave, punches, quality
 from timeclerk.plans.workspace import run_dir
 from timeclerk.sinks.csv import sink_csv
-from timeclerk.sinks.tables import replace_table, sink_table, with_month_parts
+from timeclerk.sinks.tables import MONTHS, Tables, in_months, is_month, read_table, replace_table, sink_table, with_month_parts
 from timeclerk.sources import drivers, sheets
 from timeclerk.sources.csv import scan_driver_csv
 from timeclerk.sources.workbooks import decode_files
@@ -133,8 +133,9 @@ def punch_etl(
     rows with their errors), both partitioned by year and month; roster (the
     stacked roster sheets); drivers (valid driver-list lines, empty without a
     list); integrated_punch, partitioned by year and month.  All inputs are
-    checked before any table is replaced; with no valid swipe the job raises
-    NoValidSwipes and writes nothing.  Returns (table_name, row_count).
+    checked first; with no valid swipe the job raises NoValidSwipes and writes
+    nothing.  The tables change together, at the very end: read them with
+    `read_table`.  Returns (table_name, row_count).
     """
     work = run_dir(spark, "punch_etl")
     records = sheets.scan_paged_export(punch_rows, broadcast_rows=broadcast_rows)
@@ -165,7 +166,8 @@ def punch_etl(
         "drivers": (driver_rows, ()),
         "integrated_punch": (with_month_parts(integrated, "punch_date"), months),
     }
-    written = [(name, replace_table(df, os.path.join(out_dir, name), by)) for name, (df, by) in tables.items()]
+    with Tables(spark, out_dir) as stored:
+        written = [(name, stored.replace(name, df, by)) for name, (df, by) in tables.items()]
     log.info("rows written: %s", dict(written))
     return _counts(spark, written)
 
@@ -203,7 +205,7 @@ def import_folders(
 
     counts = {r["table_name"]: r["row_count"] for r in punch_etl(spark, rows["punch"], rows["roster"], drivers_read, out_dir).collect()}
     loaded = [
-        spark.read.parquet(os.path.join(out_dir, kind)).groupBy("file").agg(F.count("*").alias("rows_loaded")) for kind in decoded
+        read_table(spark, os.path.join(out_dir, kind)).groupBy("file").agg(F.count("*").alias("rows_loaded")) for kind in decoded
     ]
     report = reports[0].unionByName(reports[1]).join(loaded[0].unionByName(loaded[1]), "file", "left")
     if driver_csv:
@@ -260,50 +262,61 @@ def leave_etl(
         "leave_rejects": (rejects, ()),
         "leave_summary": (summary, ("period",)),
     }
-    written = [(name, replace_table(df, os.path.join(out_dir, name), by)) for name, (df, by) in tables.items()]
+    with Tables(spark, out_dir) as stored:
+        written = [(name, stored.replace(name, df, by)) for name, (df, by) in tables.items()]
+        stored.replace("leave_totals", deductions.leave_totals(priced))
     # An empty set is exported too, with its header alone, so that no rows of an earlier run stay.
     sink_csv(priced, os.path.join(out_dir, "export", "leave_records"), replace=True)
     sink_csv(unparsed, os.path.join(out_dir, "export", "leave_unparsed"), replace=True)
-    replace_table(deductions.leave_totals(priced), os.path.join(out_dir, "leave_totals"))
     return _counts(spark, written)
 
 
 # ---------------------------------------------------------------- incremental integration
 
 
-MONTHS = ["year", "month"]
+SWIPES, INTEGRATED_TABLE = "swipes", "integrated_punch"
 
 
 def load_exports(
     spark: SparkSession,
     rows: DataFrame,
     lines: DataFrame,
-    table_path: str,
+    folder: str,
     batch: str,
     first: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> None:
-    """Add the swipes of some exports to the stored swipe table, and bring the integrated table up to date.
+    """Add the swipes of some exports to the stored ones in `folder`, and bring the integrated table up to date.
 
-    The clean swipes lie beside the integrated table, in `table_path` + "_swipes", by month
-    and `batch`.  Only the months that the exports touch are integrated again, from all
-    swipes stored for them; no other partition is read or written.  Loading a batch again
-    replaces its own swipes, so a load that was stopped half-way is simply repeated.  With
-    `first`, both tables start anew.
+    Only accounts and days with a swipe in the batch are integrated again, from all their
+    swipes; every other row stays as it was, whatever the roster says by now, and months
+    without such days keep their files.  Loading a batch again replaces its earlier swipes,
+    and days that only had those are integrated again too.  Both tables change together at
+    the end, so a load that was stopped is simply repeated.  With `first`, both start anew.
     """
-    swipes_path = f"{table_path}_swipes"
-    scope = "static" if first else "dynamic"
-
-    def write(df: DataFrame, path: str, by: Sequence[str]) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*by).parquet(path)
-
     valid = quality.validate_punches(sheets.scan_paged_export(rows, broadcast_rows=broadcast_rows))
-    valid = with_month_parts(valid, "punch_date").withColumn("batch", F.lit(batch))
-    write(valid, swipes_path, [*MONTHS, "batch"])
-    swipes = spark.read.schema(valid.schema).parquet(swipes_path)
-    touched = in_months(swipes, swipes.where(F.col("batch") == batch))
-    integrated = punches.integrate_punches(touched, lines, broadcast_rows).select(*punches.INTEGRATED)
-    write(with_month_parts(integrated, "punch_date"), table_path, MONTHS)
+    with Tables(spark, folder) as stored:
+        earlier = stored.read(SWIPES, batch) if SWIPES in stored and not first else None
+        (stored.replace if first else stored.add)(SWIPES, with_month_parts(valid, "punch_date"), MONTHS, batch)
+        swipes = stored.read(SWIPES)
+        if first:
+            stored.replace(INTEGRATED_TABLE, _integrated(swipes, lines, broadcast_rows), MONTHS)
+            return
+        touched = stored.read(SWIPES, batch).select(*punches.DAY_KEY, *MONTHS)
+        if earlier is not None:
+            touched = touched.unionByName(earlier.select(*punches.DAY_KEY, *MONTHS))
+        months = [tuple(row) for row in touched.select(*MONTHS).distinct().collect()]  # one row each
+        if not months:
+            return
+        days = touched.select(*punches.DAY_KEY).distinct()
+        fresh = _integrated(swipes.where(is_month(months)).join(days, punches.DAY_KEY, "left_semi"), lines, broadcast_rows)
+        if INTEGRATED_TABLE in stored:
+            fresh = fresh.unionByName(stored.read(INTEGRATED_TABLE).where(is_month(months)).join(days, punches.DAY_KEY, "left_anti"))
+        stored.replace_months(INTEGRATED_TABLE, fresh, months)
+
+
+def _integrated(swipes: DataFrame, lines: DataFrame, broadcast_rows: int) -> DataFrame:
+    return with_month_parts(punches.integrate_punches(swipes, lines, broadcast_rows).select(*punches.INTEGRATED), "punch_date")
 
 
 def incremental_integrate(
@@ -311,7 +324,7 @@ def incremental_integrate(
     initial_rows: DataFrame,
     batch_rows: DataFrame,
     roster_rows: DataFrame,
-    table_path: str,
+    folder: str,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Build the integrated table from the initial exports, then load a later batch into it.
@@ -319,27 +332,14 @@ def incremental_integrate(
     Returns the table as stored afterwards.
     """
     lines = punches.roster_lines(quality.validate_roster(sheets.scan_sheet_table(roster_rows)))
-    load_exports(spark, initial_rows, lines, table_path, "initial", first=True, broadcast_rows=broadcast_rows)
-    load_exports(spark, batch_rows, lines, table_path, "later", broadcast_rows=broadcast_rows)
-    return stored_integrated(spark, table_path)
+    load_exports(spark, initial_rows, lines, folder, "initial", first=True, broadcast_rows=broadcast_rows)
+    load_exports(spark, batch_rows, lines, folder, "later", broadcast_rows=broadcast_rows)
+    return stored_integrated(spark, folder)
 
 
-def stored_integrated(spark: SparkSession, table_path: str) -> DataFrame:
+def stored_integrated(spark: SparkSession, folder: str) -> DataFrame:
     """The stored integrated table; without any swipe it has no rows."""
-    schema = "account_id string, emp_id string, name string, shift_class string, punch_date date, punch_times array<string>, year int, month int"
-    return spark.read.schema(schema).parquet(table_path).select(*punches.INTEGRATED)
-
-
-def in_months(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The partitions of `stored` whose (year, month) occurs in `batch`.
-
-    The months come to the driver, one row each, since a literal filter keeps Spark
-    from reading the other partitions, which a join doesn't.
-    """
-    wanted = F.lit(False)
-    for row in batch.select(*MONTHS).distinct().collect():
-        wanted = wanted | ((F.col("year") == row["year"]) & (F.col("month") == row["month"]))
-    return stored.where(wanted)
+    return Tables(spark, folder).read(INTEGRATED_TABLE).select(*punches.INTEGRATED)
 
 
 def split_by_modified(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:

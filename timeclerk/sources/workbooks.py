@@ -20,7 +20,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from xml.etree import ElementTree as ET
@@ -198,7 +197,7 @@ def decode_files(
         try:
             for sheet, no, row_no, cells in decode_workbook(content, wanted):
                 yield name, sheet, no, row_no, modified, cells, None
-        except (zipfile.BadZipFile, ET.ParseError, KeyError, IndexError, ValueError, EOFError, zlib.error) as error:
+        except Exception as error:  # whatever is wrong with one file, among them a password, never stops the others
             problem = f"not a readable workbook: {type(error).__name__}: {error}"
         yield name, None, None, None, modified, None, problem
 

@@ -12,41 +12,30 @@ Each micro-batch is handled with `foreachBatch` and written idempotently:
   replaces its own output instead of adding it twice;
 * the night-meal state keeps the latest swipe time per account and day, a
   maximum that a replay cannot change, and only the months a batch touches are
-  recomputed, so late swipes for earlier months revise those months.
+  recomputed, so late swipes for earlier months revise those months.  State and
+  summary change together, after both are written.
 """
 
 from __future__ import annotations
 
-import os
+import posixpath
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.operators import allowance, punches, quality
-from timeclerk.plans.jobs import in_months
-from timeclerk.sinks.tables import with_month_parts
+from timeclerk.sinks.tables import MONTHS, Tables, is_month, read_table, with_month_parts
 from timeclerk.sources import sheets
 from timeclerk.sources.workbooks import SHEET_ROWS_SCHEMA
 
-MONTHS = ["year", "month"]
-
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at `path`, or an empty frame before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.format("parquet")
@@ -114,9 +103,6 @@ def read_swipe_table(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- night-meal summary
 
 
-DAY_LAST_SCHEMA = "account_id string, punch_date date, last_time string, year int, month int"
-
-
 def start_night_meal_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -136,7 +122,15 @@ def start_night_meal_stream(
     staged tables.  Each batch folds its swipes into the per-day latest time of
     the months it touches, then recomputes the summary of exactly those months.
     No month is ever closed, so late swipes revise earlier months.
+
+    `state_dir` and `summary_dir` are stored tables of one folder, which change together:
+    a stream that is stopped while it writes leaves both as they were, and repeats its batch
+    when it starts again.
     """
+    folder, state = posixpath.split(state_dir.rstrip("/"))
+    summary_folder, summary_name = posixpath.split(summary_dir.rstrip("/"))
+    if folder != summary_folder:
+        raise ValueError("the state and the summary must lie in one folder")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = quality.validate_punches(sheets.scan_paged_export(batch, broadcast_rows=broadcast_rows))
@@ -144,23 +138,17 @@ def start_night_meal_stream(
             valid.groupBy("account_id", "punch_date").agg(F.max("punch_time").alias("last_time")), "punch_date"
         ).persist()
         try:
-            stored = in_months(_read_or_empty(spark, state_dir, DAY_LAST_SCHEMA), fresh)
-            merged = (
-                stored.unionByName(fresh)
-                .groupBy("account_id", "punch_date", *MONTHS)
-                .agg(F.max("last_time").alias("last_time"))
-            )
-            staged = os.path.join(state_dir + "_staging", f"batch={batch_id}-{uuid.uuid4().hex[:8]}")
-            merged.write.parquet(staged)
-            merged = spark.read.parquet(staged)
-            _overwrite_partitions(merged, state_dir, MONTHS)
-            days = punches.attach_roster(
-                merged.withColumn("first_time", F.col("last_time")).withColumn("punch_count", F.lit(1)),
-                lines, broadcast_rows,
-            )
-            flagged = punches.flag_drivers(days, driver_keys, broadcast_rows=broadcast_rows)
-            summary = allowance.night_meal_summary(allowance.night_meal_days(flagged, threshold))
-            _overwrite_partitions(summary, summary_dir, MONTHS)
+            months = [tuple(row) for row in fresh.select(*MONTHS).distinct().collect()]
+            if not months:
+                return
+            with Tables(spark, folder) as stored:
+                known = fresh.unionByName(stored.read(state).where(is_month(months))) if state in stored else fresh
+                merged = known.groupBy("account_id", "punch_date", *MONTHS).agg(F.max("last_time").alias("last_time"))
+                stored.replace_months(state, merged, months)
+                last_times = stored.read(state).where(is_month(months)).withColumns({"first_time": F.col("last_time"), "punch_count": F.lit(1)})
+                days = punches.attach_roster(last_times, lines, broadcast_rows)
+                flagged = punches.flag_drivers(days, driver_keys, broadcast_rows=broadcast_rows)
+                stored.replace_months(summary_name, allowance.night_meal_summary(allowance.night_meal_days(flagged, threshold)), months)
         finally:
             fresh.unpersist()
 
@@ -180,4 +168,4 @@ SUMMARY_COLUMNS = [
 
 
 def read_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
-    return spark.read.parquet(summary_dir).select(*SUMMARY_COLUMNS)
+    return read_table(spark, summary_dir).select(*SUMMARY_COLUMNS)
