@@ -83,9 +83,18 @@ def day_stats(valid: DataFrame) -> DataFrame:
                       time_text(F.col("_last")).alias("last_time"), "punch_count")
 
 
-def day_time_counts(valid: DataFrame) -> DataFrame:
-    """Per (account_id, punch_date): sorted (punch_time, swipes) pairs and the day statistics."""
-    per_second = valid.groupBy(*DAY_KEY, "punch_time").agg(F.count(F.lit(1)).alias("swipes"))
+def day_time_counts(valid: DataFrame, merge_exports: bool = False) -> DataFrame:
+    """Per (account_id, punch_date): sorted (punch_time, swipes) pairs and the day statistics.
+
+    With `merge_exports`, a second counts as often as the export file that holds it most
+    often.  A swipe found in two overlapping exports is then one swipe, while a real double
+    swipe stays two.
+    """
+    if merge_exports:
+        per_file = valid.groupBy(*DAY_KEY, "punch_time", "file").agg(F.count(F.lit(1)).alias("swipes"))
+        per_second = per_file.groupBy(*DAY_KEY, "punch_time").agg(F.max("swipes").alias("swipes"))
+    else:
+        per_second = valid.groupBy(*DAY_KEY, "punch_time").agg(F.count(F.lit(1)).alias("swipes"))
     days = per_second.groupBy(*DAY_KEY).agg(
         F.array_sort(F.collect_list(F.struct("punch_time", "swipes"))).alias("time_counts"),
         F.sum("swipes").cast("int").alias("punch_count"),

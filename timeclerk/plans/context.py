@@ -38,6 +38,8 @@ class SwipeData:
     back: one row per account and day (with its distinct times only where a
     report lists them), the swiping accounts, and the roster lines.  The swipes
     themselves are never copied.  Otherwise everything stays one lazy plan.
+    With `merge_exports`, swipes repeated by overlapping exports count once in
+    the day rows, as working hours need it.
     """
 
     def __init__(
@@ -48,9 +50,11 @@ class SwipeData:
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         with_drivers: bool = True,
         stage: bool = False,
+        merge_exports: bool = False,
     ):
         self.spark = spark
         self.base_dir = base_dir
+        self.merge_exports = merge_exports
         self.accept_hhmm = accept_hhmm
         self.broadcast_rows = broadcast_rows
         self.with_drivers = with_drivers
@@ -88,7 +92,7 @@ class SwipeData:
     @cached_property
     def day_times(self) -> DataFrame:
         """Per account and day: the distinct times with their swipe counts, and the day's figures."""
-        return self._staged(punches.day_time_counts(self.valid), "day_times")
+        return self._staged(punches.day_time_counts(self.valid, self.merge_exports), "day_times")
 
     @cached_property
     def days(self) -> DataFrame:

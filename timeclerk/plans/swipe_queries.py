@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclerk.operators import allowance, attendance, payroll, punches, quality, shifts
+from timeclerk.operators import allowance, attendance, payroll, persons, punches, quality, shifts
 from timeclerk.plans.context import LeaveData, SwipeData
 from timeclerk.sources import drivers, sheets, tables
 
@@ -294,7 +294,7 @@ def night_meal_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _matched_days(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = tables.read_table(spark, base_dir, tables.SHIFT_RULES)
-    return shifts.matched_days(SwipeData(spark, base_dir).compact, rules)
+    return shifts.matched_days(SwipeData(spark, base_dir, merge_exports=True).compact, rules)
 
 
 def shift_segments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -329,9 +329,25 @@ def night_meal_corrections(spark: SparkSession, base_dir: str, pay_day: int = 10
 
 def payroll_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each employee's attendance days, night-meal days, overtime and leave deductions per month."""
-    d = SwipeData(spark, base_dir, stage=True)
+    d = SwipeData(spark, base_dir, stage=True, merge_exports=True)
     rules = tables.read_table(spark, base_dir, tables.SHIFT_RULES)
     overtime = shifts.overtime_hours(shifts.shift_segments(shifts.matched_days(d.compact, rules)))
     meals = allowance.night_meal_days(d.flagged_day_stats)
     leave = LeaveData(spark, base_dir, swipes=d).summary
     return payroll.payroll_month(d.day_stats, meals, overtime, leave)
+
+
+# ---------------------------------------------------------------- people
+
+
+def person_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person behind every account id, found through shared card numbers."""
+    d = SwipeData(spark, base_dir)
+    drivers_listed = quality.validate_drivers(d.driver_list)
+    return persons.person_accounts([d.valid, drivers_listed], d.valid_roster)
+
+
+def unexplained_absences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per employee and month: workdays attended, on leave, and missed without any leave."""
+    d = SwipeData(spark, base_dir, stage=True)
+    return persons.unexplained_absences(d.lines, d.day_stats, LeaveData(spark, base_dir).days, d.bounds)
