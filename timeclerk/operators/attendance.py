@@ -12,6 +12,7 @@ which is the same result without materializing identities x days.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,8 +113,8 @@ def attendance_calendar(integrated: DataFrame, first: Column | dt.date | None, l
     )
 
 
-def attendance_sheet(calendar: DataFrame) -> DataFrame:
-    """Calendar rows banded by swipe count, with the print-form date and times."""
+def attendance_sheet(calendar: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Calendar rows banded by swipe count, with the print-form date and times, plus `extra` columns."""
     n = F.col("punch_count")
     band = F.when(n == 0, "none").when(n <= 2, "low").otherwise("normal")
     times = F.when((F.col("times_text") == "") | (n == 0), F.lit(PRINT_EMPTY)).otherwise(
@@ -121,7 +122,7 @@ def attendance_sheet(calendar: DataFrame) -> DataFrame:
     )
     return calendar.select(
         "account_id", "shift_class", "date", band.alias("band"), mm_dd("date").alias("print_date"),
-        times.alias("print_times"),
+        times.alias("print_times"), *extra,
     )
 
 

@@ -17,7 +17,7 @@ from timeclerk.operators import allowance, attendance, deductions, punches
 from timeclerk.plans import jobs
 from timeclerk.plans.context import LeaveData, SwipeData
 from timeclerk.plans.workspace import run_dir
-from timeclerk.sinks import statements
+from timeclerk.sinks import pages, statements
 from timeclerk.sinks.csv import sink_csv as write_csv
 from timeclerk.sinks.tables import sink_table as write_table
 from timeclerk.sinks.tables import with_month_parts
@@ -134,6 +134,45 @@ def sink_statements(spark: SparkSession, base_dir: str, day: str = "02-03") -> D
     return functools.reduce(DataFrame.unionByName, pages)
 
 
+def statement_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All daily, attendance, night-meal and deduction statements as HTML files; returns their table rows as read back."""
+    s = SwipeData(spark, base_dir, stage=True)
+    lv = LeaveData(spark, base_dir)
+    flagged = s.flagged.where("shift_class IS NOT NULL")
+    sheet = attendance.attendance_sheet(attendance.attendance_calendar(s.integrated, *s.bounds), extra=["emp_id", "weekday_zh", "punch_count"])
+    meals = allowance.night_meal_summary(allowance.night_meal_days(s.flagged_day_stats))
+    detail = deductions.leave_detail(lv.priced, extra=["source_text", "weekday_zh"])
+    name = F.concat(F.coalesce("name", F.lit("")), F.when(F.col("is_driver"), attendance.DRIVER_MARK).otherwise(""))
+    who = {"卡號": F.col("emp_id"), "公務帳號": F.col("account_id"), "姓名": name}
+    count = F.when(F.col("punch_count") == 0, attendance.PRINT_EMPTY).otherwise(F.col("punch_count").cast("string"))
+    reports = [
+        pages.page_rows(
+            flagged, "daily", F.col("punch_date"),
+            {"班別": F.col("shift_class"), **who, "次數": F.size("punch_times"), "刷卡時間": F.array_join("punch_times", ", ")},
+            ["shift_class", "emp_id", "account_id"],
+        ),
+        pages.page_rows(
+            sheet, "attendance", F.col("emp_id"), {"日期": F.col("print_date"), "星期": F.col("weekday_zh"), "次數": count, "刷卡時間": F.col("print_times")},
+            ["date", "account_id", "shift_class"],
+        ),
+        pages.page_rows(
+            meals, "night_meal", F.col("shift_class"),
+            {**who, "月份": F.col("month_label"), "誤餐日數": F.col("meal_days"), "日期": F.col("days_text")}, ["emp_id", "account_id", "month_label"],
+        ),
+        pages.page_rows(
+            detail, "deduction", F.col("emp_id"),
+            {
+                "日期": F.concat(F.date_format("date", "MM/dd"), F.lit(" ("), "weekday_zh", F.lit(")")), "假別": F.col("label"),
+                "天數": F.bround("leave_day", 2).cast("decimal(18,2)"), "扣款": F.concat(F.lit("$"), F.col("deduction").cast("string")), "原始註記": F.col("source_text"),
+            },
+            ["date", "entry_no"],
+        ),
+    ]
+    folder = os.path.join(run_dir(spark, "statement_files"), "pages")
+    pages.write_pages(functools.reduce(DataFrame.unionByName, reports), folder)
+    return pages.read_pages(spark, folder)
+
+
 def scan_sql(
     spark: SparkSession, base_dir: str, start: str = "2025-02-01", end: str = "2025-02-28"
 ) -> DataFrame:
