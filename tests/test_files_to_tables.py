@@ -18,7 +18,7 @@ from timeclerk.plans import jobs, workspace
 from timeclerk.sinks.csv import sink_csv
 from timeclerk.sinks.statements import render_statements
 from timeclerk.sinks.tables import read_table
-from timeclerk.sources import sheets
+from timeclerk.sources import sheets, workbooks
 from timeclerk.sources.csv import scan_csv
 from timeclerk.sources.sql import scan_sql
 
@@ -117,6 +117,43 @@ def test_import_folders_reports_every_file(spark, scratch_dir):
     assert without.count() == 4 and read_table(spark, f"{scratch_dir}/out/drivers").count() == 0
 
 
+def test_reimport_decodes_only_what_changed(spark, scratch_dir):
+    root, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    folders = [f"{root}/exports", f"{root}/roster", f"{root}/drivers.csv"]
+
+    def export(name, *swipes):
+        _workbook(f"{root}/exports/{name}.xlsx", punch_export(spark, [swipe(str(i), *each) for i, each in enumerate(swipes)]))
+
+    def imported(folder=out):
+        return {r.file.removeprefix("exports/"): (r.status, r.rows_loaded) for r in jobs.reimport_folders(spark, *folders, folder, relative_to=root).collect()}
+
+    def content(folder):
+        names = ("punch", "punch_rejects", "roster", "drivers", "integrated_punch")
+        return {name: sorted(map(str, read_table(spark, f"{folder}/{name}").collect())) for name in names}
+
+    export("same", ("A001", "1140110", "080000"), ("A001", "1140210", "080000"))
+    export("grows", ("A001", "1140210", "170000"), (None, "1140210", "080000"))
+    export("goes", ("A001", "1140310", "080000"), ("A002", "bad", "080000"))
+    _workbook(f"{root}/roster/r.xlsx", roster_sheet(spark, [("Day", "E001", "Ann", "A001", "S1")]))
+    with open(f"{root}/drivers.csv", "w", encoding="utf-8-sig") as file:
+        file.write("公務帳號,卡號,姓名\nA001,E001,Ann\n")
+    assert set(imported().values()) == {("new", 2), ("new", 1)}
+    os.remove(f"{root}/exports/goes.xlsx")
+    export("grows", ("A001", "1140210", "170000"), ("A001", "1140210", "180000"), ("A001", "1140401", "080000"))
+    export("comes", ("A002", "1140110", "090000"))
+    os.utime(f"{root}/exports/same.xlsx", (1, 1))
+    assert imported() == {
+        "same.xlsx": ("unchanged", 2), "grows.xlsx": ("changed", 3), "goes.xlsx": ("removed", 0), "comes.xlsx": ("new", 1),
+        "roster/r.xlsx": ("unchanged", 1), "drivers.csv": ("unchanged", 1),
+    }
+    imported(f"{scratch_dir}/anew")
+    assert content(out) == content(f"{scratch_dir}/anew")
+    versions = os.listdir(f"{out}/versions")
+    assert {status for status, _ in imported().values()} == {"unchanged"} and os.listdir(f"{out}/versions") == versions
+    decoded = workbooks.decode_changed(spark, folders[0], read_table(spark, f"{out}/files"), root)
+    assert decoded.count() == 3 and decoded.where("is_known").count() == 3  # closing rows only
+
+
 def test_payroll_month_adds_up_what_an_employee_has(spark):
     day = dt.date(2025, 2, 10)
     days = spark.createDataFrame([("E1", day), ("E1", day), ("E1", dt.date(2025, 3, 1)), (None, day)], "emp_id string, punch_date date")

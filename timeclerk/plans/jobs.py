@@ -26,7 +26,7 @@ from timeclerk.sinks.csv import sink_csv
 from timeclerk.sinks.tables import MONTHS, Tables, in_months, is_month, read_table, replace_table, sink_table, with_month_parts
 from timeclerk.sources import drivers, sheets
 from timeclerk.sources.csv import scan_driver_csv
-from timeclerk.sources.workbooks import decode_files
+from timeclerk.sources.workbooks import decode_changed, decode_files
 
 log = logging.getLogger(__name__)
 
@@ -154,14 +154,10 @@ def punch_etl(
     integrated = punches.integrate_punches(valid, lines, broadcast_rows).select(
         "account_id", "emp_id", "name", "shift_class", "punch_date", "punch_times"
     )
-    rejects = quality.rejected_rows(checked).select(
-        "file", "sheet", "row_no", *quality.PUNCH_RAW_COLUMNS, "errors",
-        F.try_to_date(F.substring("date_text", 1, 10), "yyyy-MM-dd").alias("_d"),
-    )
     months = ("year", "month")
     tables = {
         "punch": (with_month_parts(valid, "punch_date"), months),
-        "punch_rejects": (with_month_parts(rejects, "_d").drop("_d"), months),
+        "punch_rejects": (_rejects(checked), months),
         "roster": (roster_table, ()),
         "drivers": (driver_rows, ()),
         "integrated_punch": (with_month_parts(integrated, "punch_date"), months),
@@ -172,6 +168,15 @@ def punch_etl(
     return _counts(spark, written)
 
 
+def _rejects(checked: DataFrame) -> DataFrame:
+    """The rejected swipe rows with their errors, by the month of their date if it can be read."""
+    rejects = quality.rejected_rows(checked).select(
+        "file", "sheet", "row_no", *quality.PUNCH_RAW_COLUMNS, "errors",
+        F.try_to_date(F.substring("date_text", 1, 10), "yyyy-MM-dd").alias("_d"),
+    )
+    return with_month_parts(rejects, "_d").drop("_d")
+
+
 IMPORT_SCHEMA = "file string, kind string, is_read boolean, reason string, rows_read bigint, rows_loaded bigint"
 
 
@@ -220,6 +225,88 @@ def import_folders(
     )
 
 
+FILES = "files"  # what has been imported: path, file, kind, digest and problem
+
+
+def reimport_folders(
+    spark: SparkSession,
+    export_dir: str,
+    roster_dir: str,
+    driver_csv: str,
+    out_dir: str,
+    relative_to: str | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Bring the tables of `import_folders` in `out_dir` up to date with changed folders.
+
+    The table `files` remembers the digest of every imported file, so only new and changed
+    workbooks are decoded, whatever their file times say.  The rows of changed and removed
+    files go, and only the months they touch are written again; a changed roster integrates
+    all stored swipes anew.  All tables change together at the end, and none does if every
+    file is as before.  Returns file, status (new, changed, unchanged or removed) and
+    rows_loaded, the file's rows now in punch, roster or drivers.
+    """
+    work = run_dir(spark, "reimport_folders")
+    with Tables(spark, out_dir) as stored:
+        known = _stage(stored.read(FILES), work, "known") if FILES in stored else None
+        folders = {"punch": export_dir, "roster": roster_dir}
+        decoded = {kind: _stage(decode_changed(spark, folder, known, relative_to), work, kind) for kind, folder in folders.items()}
+        ends = [rows.where("row_no IS NULL").select("path", "file", F.lit(kind).alias("kind"), "digest", "problem") for kind, rows in decoded.items()]
+        name = driver_csv.removeprefix(relative_to.rstrip("/") + "/") if relative_to else driver_csv
+        driver_file = spark.read.format("binaryFile").load(driver_csv).select(
+            "path", F.lit(name).alias("file"), F.lit("driver").alias("kind"), F.sha2("content", 256).alias("digest"), F.lit(None).cast("string").alias("problem")
+        )
+        found = ends[0].unionByName(ends[1]).unionByName(driver_file)
+        before = (known if known is not None else found.limit(0)).select("file", F.col("kind").alias("old_kind"), F.col("digest").alias("old_digest"))
+        status = F.when(F.col("digest").isNull(), "removed").when(F.col("old_digest").isNull(), "new")
+        status = status.when(F.col("digest") == F.col("old_digest"), "unchanged").otherwise("changed")
+        files = found.join(before, "file", "full").withColumns({"status": status, "kind": F.coalesce("kind", "old_kind")})
+        files = _stage(files.drop("old_kind", "old_digest"), work, "files")
+        news = {row["kind"] for row in files.where("status != 'unchanged'").select("kind").distinct().collect()}
+        if news:
+            unread = files.where("problem IS NOT NULL").select("file")
+            stale = files.where("status IN ('changed', 'removed')").select("file")
+            rows = {kind: each.where("row_no IS NOT NULL").join(unread, "file", "left_anti") for kind, each in decoded.items()}
+            _update_tables(stored, work, news, rows, stale, scan_driver_csv(spark, driver_csv), broadcast_rows)
+            stored.replace(FILES, files.where("status != 'removed'").select("path", "file", "kind", "digest", "problem"))
+        loaded = [stored.read(kind).groupBy("file").agg(F.count("*").alias("rows_loaded")) for kind in decoded]
+        loaded.append(stored.read("drivers").agg(F.count("*").alias("rows_loaded")).select(F.lit(name).alias("file"), "rows_loaded"))
+        counts = loaded[0].unionByName(loaded[1]).unionByName(loaded[2])
+        return files.join(counts, "file", "left").select("file", "status", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"))
+
+
+def _update_tables(
+    stored: Tables, work: str, news: set[str], rows: Mapping[str, DataFrame], stale: DataFrame, driver_list: DataFrame, broadcast_rows: int
+) -> None:
+    """Take the rows of `stale` files out of the tables and the decoded `rows` in; `news` are the kinds of files that differ."""
+    checked = _stage(quality.check_punches(sheets.scan_paged_export(rows["punch"], broadcast_rows=broadcast_rows)), work, "checked")
+    touched = set()
+    for name, fresh in (("punch", with_month_parts(quality.typed_punches(checked), "punch_date")), ("punch_rejects", _rejects(checked))):
+        if name not in stored:
+            stored.replace(name, fresh, MONTHS)
+            continue
+        old = stored.read(name)
+        gone = old.join(stale, "file", "left_semi")
+        months = [tuple(row) for row in gone.select(*MONTHS).unionByName(fresh.select(*MONTHS)).distinct().collect()]  # one row each
+        if months:
+            stored.replace_months(name, old.where(is_month(months)).join(stale, "file", "left_anti").select(old.columns).unionByName(fresh), months)
+        touched |= set(months) if name == "punch" else set()
+    if stored.read("punch").isEmpty():
+        raise NoValidSwipes("no valid swipe row; nothing was changed")
+    if "roster" in news or "roster" not in stored:
+        roster = sheets.scan_sheet_table(rows["roster"], broadcast_rows=broadcast_rows)
+        if "roster" in stored:
+            roster = roster.unionByName(stored.read("roster").join(stale, "file", "left_anti"))
+        stored.replace("roster", roster)
+    if "driver" in news or "drivers" not in stored:
+        stored.replace("drivers", quality.validate_drivers(driver_list))
+    lines = punches.roster_lines(quality.validate_roster(stored.read("roster")))
+    if "roster" in news or INTEGRATED_TABLE not in stored:
+        stored.replace(INTEGRATED_TABLE, _integrated(stored.read("punch"), lines, broadcast_rows), MONTHS)
+    elif touched:
+        stored.replace_months(INTEGRATED_TABLE, _integrated(stored.read("punch").where(is_month(touched)), lines, broadcast_rows), sorted(touched))
+
+
 # ---------------------------------------------------------------- leave job
 
 

@@ -11,16 +11,21 @@ import hashlib
 import html
 import posixpath
 import re
+import sys
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import quote
 
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+# The writer runs in Python workers, which may not have this package installed, so it travels with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FORMAT = "statement_pages"
 HEAD = (
     '<!DOCTYPE html>\n<html lang="zh-Hant">\n<head>\n<meta charset="utf-8">\n<title>{title}</title>\n<style>'

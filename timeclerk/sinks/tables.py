@@ -27,8 +27,8 @@ MONTHS = ["year", "month"]
 class Tables:
     """The tables of a folder as they are now, with changes that count once they are published.
 
-    As a context manager it publishes at the end of the block, or removes what it wrote if
-    the block fails.
+    As a context manager it publishes at the end of the block if anything has changed, or
+    removes what it wrote if the block fails.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,9 +40,9 @@ class Tables:
         return self
 
     def __exit__(self, kind, error, trace) -> None:
-        if kind is None:
+        if kind is None and self._made:
             self.publish()
-        else:
+        elif kind is not None:
             for path in self._made:
                 self._files(path)[0].delete(self._files(path)[1], True)
 

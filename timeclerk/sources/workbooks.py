@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timeclerk.functions.joins import checked_broadcast
+
 CELL_TYPE = T.StructType([T.StructField("value", T.StringType()), T.StructField("is_text", T.BooleanType())])
 SHEET_ROWS_SCHEMA = T.StructType(
     [
@@ -169,6 +171,11 @@ def _relative(path: str, root: str | None) -> str:
     return path
 
 
+def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
+    return files.select("path", "modificationTime", "content")
+
+
 def decode_files(
     spark: SparkSession,
     path: str,
@@ -182,32 +189,47 @@ def decode_files(
     decoded, or is null if it could.  A file that breaks off half-way keeps the rows
     read so far, so drop the rows of files with a problem.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", "modificationTime", "content")
-    )
+    files = _files(spark, path, glob).withColumns({"digest": F.lit(None).cast("string"), "is_known": F.lit(False)})
+    return _decoded(files, sheet_names, relative_to).drop("path", "digest", "is_known")
+
+
+def decode_changed(
+    spark: SparkSession, path: str, known: DataFrame | None, relative_to: str | None = None, glob: str = WORKBOOK_GLOB
+) -> DataFrame:
+    """As `decode_files`, but workbooks in `known` (path, digest) with the same content give only their closing row.
+
+    Closing rows also have the file's path, the SHA-256 digest of its content, and is_known.
+    Every file is read once; only new and changed ones are decoded.
+    """
+    files = _files(spark, path, glob).withColumn("digest", F.sha2("content", 256))
+    if known is None:
+        return _decoded(files.withColumn("is_known", F.lit(False)), None, relative_to)
+    files = files.join(checked_broadcast(known.select("path", "digest", F.lit(True).alias("is_known"))), ["path", "digest"], "left")
+    files = files.withColumn("is_known", F.coalesce("is_known", F.lit(False)))
+    return _decoded(files.withColumn("content", F.when(~F.col("is_known"), F.col("content"))), None, relative_to)
+
+
+def _decoded(files: DataFrame, sheet_names: Sequence[str] | None, relative_to: str | None) -> DataFrame:
+    """Rows of `files` (path, modificationTime, content, digest, is_known)."""
     wanted = None if sheet_names is None else list(sheet_names)
-    columns = ["file", "sheet", "sheet_no", "row_no", "modified", "cells", "problem"]
+    columns = ["file", "sheet", "sheet_no", "row_no", "modified", "cells", "problem", "path", "digest", "is_known"]
 
-    def rows_of(name: str, modified, content: bytes) -> Iterator[tuple]:
-        problem = None
+    def rows_of(path: str, modified, content: bytes | None, digest: str | None, is_known: bool) -> Iterator[tuple]:
+        name, problem = _relative(path, relative_to), None
         try:
-            for sheet, no, row_no, cells in decode_workbook(content, wanted):
-                yield name, sheet, no, row_no, modified, cells, None
+            for sheet, no, row_no, cells in [] if is_known else decode_workbook(bytes(content), wanted):
+                yield name, sheet, no, row_no, modified, cells, None, None, None, None
         except Exception as error:  # whatever is wrong with one file, among them a password, never stops the others
             problem = f"not a readable workbook: {type(error).__name__}: {error}"
-        yield name, None, None, None, modified, None, problem
+        yield name, None, None, None, modified, None, problem, path, digest, is_known
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # One input batch can hold thousands of workbooks; rows leave in
         # chunks so a task's memory does not grow with the files it reads.
         for batch in batches:
             out = []
-            for p, mtime, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-                for row in rows_of(_relative(p, relative_to), mtime, bytes(content)):
+            for file in zip(*(batch[name] for name in ("path", "modificationTime", "content", "digest", "is_known"))):
+                for row in rows_of(*file):
                     out.append(row)
                     if len(out) >= OUTPUT_CHUNK_ROWS:
                         yield _frame(out, columns)
@@ -215,13 +237,14 @@ def decode_files(
             if out:
                 yield _frame(out, columns)
 
-    rows = files.mapInPandas(decode, T.StructType([*_DECODED_SCHEMA.fields, T.StructField("problem", T.StringType())]))
+    extra = [T.StructField(name, T.StringType()) for name in ("problem", "path", "digest")] + [T.StructField("is_known", T.BooleanType())]
+    rows = files.mapInPandas(decode, T.StructType([*_DECODED_SCHEMA.fields, *extra]))
     return rows.withColumn("modified", F.col("modified").cast("timestamp_ntz"))
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
     """`rows` as a frame whose whole numbers stay whole next to nulls."""
-    return pd.DataFrame(rows, columns=columns).astype({"sheet_no": "Int32", "row_no": "Int64"})
+    return pd.DataFrame(rows, columns=columns).astype({"sheet_no": "Int32", "row_no": "Int64", "is_known": "boolean"})
 
 
 def scan_workbooks(
