@@ -253,8 +253,10 @@ def reimport_folders(
         decoded = {kind: _stage(decode_changed(spark, folder, known, relative_to), work, kind) for kind, folder in folders.items()}
         ends = [rows.where("row_no IS NULL").select("path", "file", F.lit(kind).alias("kind"), "digest", "problem") for kind, rows in decoded.items()]
         name = driver_csv.removeprefix(relative_to.rstrip("/") + "/") if relative_to else driver_csv
-        driver_file = spark.read.format("binaryFile").load(driver_csv).select(
-            "path", F.lit(name).alias("file"), F.lit("driver").alias("kind"), F.sha2("content", 256).alias("digest"), F.lit(None).cast("string").alias("problem")
+        parts = spark.read.format("binaryFile").load(driver_csv).select("path", F.sha2("content", 256).alias("digest"))
+        digests = F.array_join(F.array_sort(F.collect_list("digest")), ",")  # one, unless the CSV is a folder of parts
+        driver_file = parts.agg(F.min("path").alias("path"), F.sha2(digests, 256).alias("digest")).select(
+            "path", F.lit(name).alias("file"), F.lit("driver").alias("kind"), "digest", F.lit(None).cast("string").alias("problem")
         )
         found = ends[0].unionByName(ends[1]).unionByName(driver_file)
         before = (known if known is not None else found.limit(0)).select("file", F.col("kind").alias("old_kind"), F.col("digest").alias("old_digest"))
