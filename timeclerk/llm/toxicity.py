@@ -198,7 +198,9 @@ def learn(documents: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, m
 
     def drawn(wanted: int, available: int, seed: int) -> Column:
         share = min(1.0, wanted / max(available, 1))
-        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000)
+        # A number in [0, 1) with 60 random bits, fine enough for any number of documents.
+        draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 60)) / float(1 << 60)
+        return draw < share if share < 1 else F.lit(True)
 
     ids = labels.where("is_toxic").where(drawn(max_toxic, n_toxic, 1)).select("doc_id")
     toxic = training.join(F.broadcast(ids), "doc_id").withColumn("is_toxic", F.lit(True))
