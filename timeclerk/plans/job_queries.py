@@ -48,7 +48,7 @@ def punch_etl(spark: SparkSession, base_dir: str) -> DataFrame:
 def leave_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "leave_etl_tables")
     return jobs.leave_etl(
-        spark, tables.leave_rows(spark, base_dir), SwipeData(spark, base_dir).day_stats,
+        spark, tables.leave_rows(spark, base_dir), SwipeData(spark, base_dir, stage=True).swiping_identities,
         tables.driver_list(spark, base_dir), out,
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeclerk.operators import allowance, attendance, payroll, persons, punches, quality, shifts
-from timeclerk.plans.context import LeaveData, SwipeData
+from timeclerk.plans.context import LeaveData, SwipeData, staged
 from timeclerk.sources import drivers, sheets, tables
 
 # The day and search term the reports use when none is given.
@@ -85,7 +85,8 @@ def rejects_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_until_error(spark: SparkSession, base_dir: str) -> DataFrame:
     d = SwipeData(spark, base_dir)
-    return quality.validate_until_error(d.checked, broadcast_rows=d.broadcast_rows)
+    checked = staged(d.checked, "until_error", "checked")  # read twice, parsed once
+    return quality.validate_until_error(checked, broadcast_rows=d.broadcast_rows)
 
 
 def validate_not_null(spark: SparkSession, base_dir: str, field: str = "account_id") -> DataFrame:
