@@ -65,6 +65,30 @@ def test_scan_workbooks_hands_back_rows_in_chunks(spark, scratch_dir, monkeypatc
     assert sorted(got) == sorted(expected)
 
 
+def test_large_workbooks_are_cut_at_their_sheets(spark, scratch_dir, monkeypatch):
+    from timeclerk.sources import workbooks
+
+    root = os.path.join(scratch_dir, "large")
+    os.makedirs(root)
+    long_sheet = [(n, [(f"名{n * 7919 % 1000}", True), (str(n), False)]) for n in range(1, 400)]
+    write_workbook(os.path.join(root, "long.xlsx"), [("第一頁", SHEET_A), ("a", long_sheet), ("說明", SHEET_B), ("b", long_sheet), ("c", SHEET_B)])
+    write_workbook(os.path.join(root, "short.xlsx"), [("說明", SHEET_B)])
+    with open(os.path.join(root, "long.xlsx"), "rb") as file:
+        content = file.read()
+    with open(os.path.join(root, "torn.xlsx"), "wb") as file:
+        file.write(content[:-100])
+    whole = workbooks.decode_files(spark, root, relative_to=root).where("row_no IS NOT NULL").collect()
+    monkeypatch.setattr(workbooks, "PIECE_BYTES", 2_000)
+    assert [names for names, _ in workbooks.cut_workbook(content, piece_bytes=2_000)] == [["第一頁"], ["a"], ["說明"], ["b"], ["c"]]
+    assert [names for names, _ in workbooks.cut_workbook(content, ["c", "說明"], 2_000)] == [["說明", "c"]]
+    decoded = workbooks.decode_files(spark, root, relative_to=root)
+    assert sorted(decoded.where("row_no IS NOT NULL").collect(), key=str) == sorted(whole, key=str) and len(whole) == 805
+    ends = {r.file: r.problem for r in workbooks.closing_rows(decoded).collect()}
+    assert set(ends) == {"long.xlsx", "short.xlsx", "torn.xlsx"} and "BadZipFile" in ends["torn.xlsx"] and ends["long.xlsx"] is None
+    only = scan_workbooks(spark, root, sheet_names=["c"], relative_to=root).collect()
+    assert [(r.file, r.sheet_no) for r in only] == [("long.xlsx", 5)]
+
+
 def test_missing_folder_is_an_error(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         scan_workbooks(spark, os.path.join(scratch_dir, "nowhere")).collect()

@@ -26,7 +26,7 @@ from timeclerk.sinks.csv import sink_csv
 from timeclerk.sinks.tables import MONTHS, Tables, in_months, is_month, read_table, replace_table, sink_table, with_month_parts
 from timeclerk.sources import drivers, sheets
 from timeclerk.sources.csv import scan_driver_csv
-from timeclerk.sources.workbooks import decode_changed, decode_files
+from timeclerk.sources.workbooks import closing_rows, decode_changed, decode_files
 
 log = logging.getLogger(__name__)
 
@@ -202,7 +202,7 @@ def import_folders(
     }
     rows, reports = {}, []
     for kind, files in decoded.items():
-        ends = files.where("row_no IS NULL").select("file", F.lit(kind).alias("kind"), F.col("problem").alias("reason"))
+        ends = closing_rows(files).select("file", F.lit(kind).alias("kind"), F.col("problem").alias("reason"))
         unread = ends.where("reason IS NOT NULL").select("file")
         rows[kind] = files.where("row_no IS NOT NULL").drop("problem").join(unread, "file", "left_anti")
         reports.append(ends.join(rows[kind].groupBy("file").agg(F.count("*").alias("rows_read")), "file", "left"))
@@ -251,7 +251,7 @@ def reimport_folders(
         known = _stage(stored.read(FILES), work, "known") if FILES in stored else None
         folders = {"punch": export_dir, "roster": roster_dir}
         decoded = {kind: _stage(decode_changed(spark, folder, known, relative_to), work, kind) for kind, folder in folders.items()}
-        ends = [rows.where("row_no IS NULL").select("path", "file", F.lit(kind).alias("kind"), "digest", "problem") for kind, rows in decoded.items()]
+        ends = [closing_rows(rows).select("path", "file", F.lit(kind).alias("kind"), "digest", "problem") for kind, rows in decoded.items()]
         name = driver_csv.removeprefix(relative_to.rstrip("/") + "/") if relative_to else driver_csv
         parts = spark.read.format("binaryFile").load(driver_csv).select("path", F.sha2("content", 256).alias("digest"))
         digests = F.array_join(F.array_sort(F.collect_list("digest")), ",")  # one, unless the CSV is a folder of parts

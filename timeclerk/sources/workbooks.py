@@ -6,11 +6,12 @@ readers, and emits one row per worksheet row:
 
     file, sheet, sheet_no, row_no, modified, cells array<struct<value, is_text>>
 
-A workbook is a zip archive and cannot be split, so parallelism comes from the
-number of files; sheet selection is applied inside the decoder, so unwanted
-sheets are never parsed.  `cells` runs left to right up to the last non-empty
-cell, with null for empty cells.  Number cells come back as their shortest
-decimal text with is_text false.
+A workbook is a zip archive that Spark cannot split, so large ones are first cut
+into smaller workbooks at their sheets, which go to tasks of their own.  Small
+ones are decoded by the task that reads them.  Unwanted sheets are never
+unpacked.  `cells` runs left to right up to the last non-empty cell, with null
+for empty cells.  Number cells come back as their shortest decimal text with
+is_text false.
 """
 
 from __future__ import annotations
@@ -61,6 +62,10 @@ _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 WORKBOOK_GLOB = "[!~]*.xlsx"
 # Worksheet rows handed back to Spark per Arrow batch by the decoder.
 OUTPUT_CHUNK_ROWS = 20_000
+# Workbooks over this size are cut at their sheets into pieces of about this size.
+PIECE_BYTES = 4 << 20
+# What a piece takes over from its workbook besides sheets.
+_COMMON_PARTS = ("xl/workbook.xml", "xl/_rels/workbook.xml.rels", "xl/sharedStrings.xml")
 
 
 def _column_index(ref: str) -> int:
@@ -160,6 +165,30 @@ def decode_workbook(content: bytes, sheet_names: Sequence[str] | None = None) ->
                 yield name, no, row_no, cells
 
 
+def cut_workbook(content: bytes, sheet_names: Sequence[str] | None = None, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[list[str], bytes]]:
+    """Workbooks that share out the wanted sheets of one workbook, each with the names of the sheets it holds.
+
+    Neighbouring sheets stay together up to `piece_bytes`; a larger sheet is a piece of its own.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        pieces, size = [{}], 0
+        for name, part in _sheet_parts(zf):
+            if sheet_names is not None and name not in sheet_names:
+                continue
+            size += zf.getinfo(part).compress_size
+            if pieces[-1] and size > piece_bytes:
+                pieces.append({})
+                size = zf.getinfo(part).compress_size
+            pieces[-1][name] = part
+        common = [part for part in _COMMON_PARTS if part in zf.namelist()]
+        for piece in pieces:
+            out = io.BytesIO()
+            with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as smaller:
+                for part in [*common, *piece.values()]:
+                    smaller.writestr(part, zf.read(part))
+            yield list(piece), out.getvalue()
+
+
 def _relative(path: str, root: str | None) -> str:
     if root is None:
         return path
@@ -173,7 +202,7 @@ def _relative(path: str, root: str | None) -> str:
 
 def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
-    return files.select("path", "modificationTime", "content")
+    return files.select("path", "modificationTime", "length", "content")
 
 
 def decode_files(
@@ -183,10 +212,11 @@ def decode_files(
     relative_to: str | None = None,
     glob: str = WORKBOOK_GLOB,
 ) -> DataFrame:
-    """Worksheet rows of every workbook under `path`, and one closing row per file.
+    """Worksheet rows of every workbook under `path`, and closing rows that say how each file ended.
 
-    The closing row has a null row_no; its `problem` says why the file could not be
-    decoded, or is null if it could.  A file that breaks off half-way keeps the rows
+    A closing row has a null row_no; its `problem` says why the file could not be
+    decoded, or is null if it could.  A large workbook has one for each piece, which
+    `closing_rows` brings together.  A file that breaks off half-way keeps the rows
     read so far, so drop the rows of files with a problem.
     """
     files = _files(spark, path, glob).withColumns({"digest": F.lit(None).cast("string"), "is_known": F.lit(False)})
@@ -196,7 +226,7 @@ def decode_files(
 def decode_changed(
     spark: SparkSession, path: str, known: DataFrame | None, relative_to: str | None = None, glob: str = WORKBOOK_GLOB
 ) -> DataFrame:
-    """As `decode_files`, but workbooks in `known` (path, digest) with the same content give only their closing row.
+    """As `decode_files`, but workbooks in `known` (path, digest) with the same content give only closing rows.
 
     Closing rows also have the file's path, the SHA-256 digest of its content, and is_known.
     Every file is read once; only new and changed ones are decoded.
@@ -209,14 +239,52 @@ def decode_changed(
     return _decoded(files.withColumn("content", F.when(~F.col("is_known"), F.col("content"))), None, relative_to)
 
 
+def closing_rows(decoded: DataFrame) -> DataFrame:
+    """One row for each file of `decode_files` or `decode_changed`: what they tell of it, and its problem, if any."""
+    about = [name for name in ("file", "path", "digest", "is_known") if name in decoded.columns]
+    return decoded.where("row_no IS NULL").groupBy(about).agg(F.min("problem").alias("problem"))
+
+
+_FILE_COLUMNS = ["path", "modificationTime", "content", "digest", "is_known", "sheets"]
+
+
 def _decoded(files: DataFrame, sheet_names: Sequence[str] | None, relative_to: str | None) -> DataFrame:
-    """Rows of `files` (path, modificationTime, content, digest, is_known)."""
-    wanted = None if sheet_names is None else list(sheet_names)
+    """Rows of `files` (path, modificationTime, length, content, digest, is_known)."""
+    wanted = F.lit(None) if sheet_names is None else F.array(*[F.lit(name) for name in sheet_names])
+    files = files.withColumn("sheets", wanted.cast("array<string>"))
+    is_large = F.col("length") > PIECE_BYTES
+    # Only the listing is read for this sum, and each content once: the scan itself selects files by length.
+    large_bytes = files.where(is_large).agg(F.sum("length")).first()[0]
+    if not large_bytes:
+        return _sheet_rows_of(files.select(_FILE_COLUMNS), relative_to)
+    small = files.where(~is_large).select(_FILE_COLUMNS)
+    pieces = files.where(is_large).select(_FILE_COLUMNS).mapInPandas(_cut_files, small.schema)
+    pieces = pieces.repartition(large_bytes // PIECE_BYTES + 1)
+    return _sheet_rows_of(small, relative_to).unionByName(_sheet_rows_of(pieces, relative_to))
+
+
+def _cut_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces of workbooks, in the columns of the workbooks; what can't be cut stays whole, for the decoder to report."""
+    for batch in batches:
+        for path, modified, content, digest, is_known, sheets in zip(*(batch[name] for name in _FILE_COLUMNS)):
+            pieces = [(sheets, content)]
+            try:
+                if not is_known:
+                    pieces = list(cut_workbook(bytes(content), None if sheets is None else list(sheets), PIECE_BYTES))
+            except Exception:  # the decoder says what is wrong with the file
+                pass
+            for names, piece in pieces:
+                yield pd.DataFrame([(path, modified, piece, digest, is_known, names)], columns=_FILE_COLUMNS)
+
+
+def _sheet_rows_of(files: DataFrame, relative_to: str | None) -> DataFrame:
+    """Rows of `files` in _FILE_COLUMNS; `sheets` names the sheets to decode, null all."""
     columns = ["file", "sheet", "sheet_no", "row_no", "modified", "cells", "problem", "path", "digest", "is_known"]
 
-    def rows_of(path: str, modified, content: bytes | None, digest: str | None, is_known: bool) -> Iterator[tuple]:
+    def rows_of(path: str, modified, content: bytes | None, digest: str | None, is_known: bool, sheets) -> Iterator[tuple]:
         name, problem = _relative(path, relative_to), None
         try:
+            wanted = None if sheets is None else list(sheets)
             for sheet, no, row_no, cells in [] if is_known else decode_workbook(bytes(content), wanted):
                 yield name, sheet, no, row_no, modified, cells, None, None, None, None
         except Exception as error:  # whatever is wrong with one file, among them a password, never stops the others
@@ -228,7 +296,7 @@ def _decoded(files: DataFrame, sheet_names: Sequence[str] | None, relative_to: s
         # chunks so a task's memory does not grow with the files it reads.
         for batch in batches:
             out = []
-            for file in zip(*(batch[name] for name in ("path", "modificationTime", "content", "digest", "is_known"))):
+            for file in zip(*(batch[name] for name in _FILE_COLUMNS)):
                 for row in rows_of(*file):
                     out.append(row)
                     if len(out) >= OUTPUT_CHUNK_ROWS:
