@@ -73,13 +73,6 @@ def employee_directory(integrated: DataFrame) -> DataFrame:
     return integrated.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def search_employees(directory: DataFrame, term: str) -> DataFrame:
-    """Identities whose card, account, name or class contains `term`, ignoring case."""
-    text = F.lower(F.concat_ws(" ", *[F.col(c) for c in IDENTITY]))
-    out = directory if term == "" else directory.filter(text.contains(term.lower()))
-    return out.select(*IDENTITY)
-
-
 # ---------------------------------------------------------------- calendar
 
 
@@ -280,5 +273,5 @@ def daily_totals(flagged: DataFrame, day: str) -> DataFrame:
 __all__ = [
     "absence_streaks", "attendance_calendar", "attendance_rate_by_class", "attendance_sheet",
     "attendance_totals", "available_dates", "daily_punches", "daily_totals", "date_bounds", "date_spine",
-    "employee_attendance", "employee_directory", "identities", "search_employees",
+    "employee_attendance", "employee_directory", "identities",
 ]

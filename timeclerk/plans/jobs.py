@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from timeclerk.functions.dates import clock_time_text, roc_date_text
 from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.operators import deductions, leave, punches, quality
+from timeclerk.operators.employee_search import employee_index
 from timeclerk.plans.workspace import run_dir
 from timeclerk.sinks.csv import sink_csv
 from timeclerk.sinks.tables import MONTHS, Tables, in_months, is_month, read_table, replace_table, sink_table, with_month_parts
@@ -225,6 +226,18 @@ def import_folders(
     )
 
 
+EMPLOYEE_INDEX = "employee_index"
+
+
+def index_employees(spark: SparkSession, folder: str) -> int:
+    """Store an index of everyone in the integrated table of `folder`, for `find_employees`; return its rows.
+
+    `reimport_folders` keeps it up to date from then on.
+    """
+    with Tables(spark, folder) as stored:
+        return stored.replace(EMPLOYEE_INDEX, employee_index(stored.read(INTEGRATED_TABLE)))
+
+
 FILES = "files"  # what has been imported: path, file, kind, digest and problem
 
 
@@ -270,6 +283,8 @@ def reimport_folders(
             stale = files.where("status IN ('changed', 'removed')").select("file")
             rows = {kind: each.where("row_no IS NOT NULL").join(unread, "file", "left_anti") for kind, each in decoded.items()}
             _update_tables(stored, work, news, rows, stale, scan_driver_csv(spark, driver_csv), broadcast_rows)
+            if EMPLOYEE_INDEX in stored:
+                stored.replace(EMPLOYEE_INDEX, employee_index(stored.read(INTEGRATED_TABLE)))
             stored.replace(FILES, files.where("status != 'removed'").select("path", "file", "kind", "digest", "problem"))
         loaded = [stored.read(kind).groupBy("file").agg(F.count("*").alias("rows_loaded")) for kind in decoded]
         loaded.append(stored.read("drivers").agg(F.count("*").alias("rows_loaded")).select(F.lit(name).alias("file"), "rows_loaded"))

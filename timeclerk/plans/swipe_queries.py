@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeclerk.operators import allowance, attendance, payroll, persons, punches, quality, shifts
+from timeclerk.operators import allowance, attendance, employee_search, payroll, persons, punches, quality, shifts
 from timeclerk.plans.context import LeaveData, SwipeData, staged
 from timeclerk.sources import drivers, sheets, tables
 
@@ -236,7 +236,9 @@ def employee_directory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_employees(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
-    return attendance.search_employees(attendance.employee_directory(SwipeData(spark, base_dir).day_stats), term)
+    """Identities with `term` in their card, account, name or class, found through an index of the swiping ones."""
+    index = employee_search.employee_index(SwipeData(spark, base_dir).swiping_identities)
+    return employee_search.find_employees(staged(index, "swipes", "employee_index"), term)
 
 
 def attendance_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
