@@ -97,6 +97,28 @@ def test_mix_reaches_its_targets(spark):
     assert all(abs(taken[s] - t) <= 2 * mixing.BLOCK_WORDS for s, t in targets.items())
 
 
+def test_every_shard_of_the_mix_has_its_own_draw_of_sources(spark):
+    rows = [(i, " ".join(f"{'abc'[i % 3]}{i}.{w}" for w in range(i % 90)), "abc"[i % 3]) for i in range(900)] + [(900, None, None), (901, " ", None)]
+    frame = documents(spark, rows)
+    blocks = mixing.mixed_blocks(frame, block_words=8, shard_slots=500).collect()
+    assert sorted((b.shard, b.slot) for b in blocks) == [divmod(place, 500) for place in range(len(blocks))] and len(blocks) > 4_500
+    share = {source: sum(b.source == source for b in blocks) / len(blocks) for source in "abc"}
+    counts = [[sum(b.source == s for b in blocks if b.shard == shard) for s in "abc"] for shard in range(len(blocks) // 500)]
+    for drawn in counts:
+        assert all(abs(n - 500 * p) < 5 * (500 * p * (1 - p)) ** 0.5 for n, p in zip(drawn, share.values()))
+    assert len(set(map(tuple, counts))) > len(counts) // 2  # drawn, not dealt evenly
+    taken = {r.doc_id: r.taken for r in mixing.mix_shares(frame, block_words=8).collect()}
+    found = dict.fromkeys(taken, 0)
+    for b in blocks:
+        words = b.text.split(" ")
+        assert len(words) == b.n_words <= 8 and all(w[0] == b.source for w in words)
+        for word in words:
+            found[int(word[1:].split(".")[0])] += 1
+    assert found == taken
+    assert mixing.mixed_blocks(none(spark)).count() == 0
+    assert sum(b.n_words for b in mixing.mixed_blocks(odd(spark)).collect()) == sum(r.taken for r in mixing.mix_shares(odd(spark)).collect())
+
+
 def test_mixed_documents_hold_the_words_that_are_taken(spark):
     rows = [(i, prose(i, 200), "ab"[i > 30]) for i in range(40)] + [(50, "", "a"), (51, None, None)]
     frame = documents(spark, rows)

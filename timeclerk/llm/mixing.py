@@ -177,6 +177,45 @@ def mix_shares(
     return taken.select(columns).unionByName(empty.select(columns))
 
 
+def mixed_blocks(
+    documents: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    max_repeats: int = MAX_REPEATS,
+    block_words: int = BLOCK_WORDS,
+    shard_slots: int = SHARD_SLOTS,
+    seed: int = 0,
+) -> DataFrame:
+    """The mix laid out by output shard: one row per slot, with shard, slot, source, n_words and text.
+
+    Every shard but the last has `shard_slots` slots, numbered from 0, and its own draw of
+    source counts, so each shard is a small copy of the whole mix.  A text holds the words of
+    one block, joined by single spaces; only the last block of a source can be shorter than
+    `block_words`.  Null is a source of its own, null and empty texts give no words, and
+    repeated rows are packed one by one.
+    """
+    rows = documents.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row_id"), word_count(F.col("text")).alias("size"))
+    rows = staged(rows.where("size > 0"), "mix_input")
+    sizes = rows.drop("text")
+    targets = staged(source_targets(sizes, weights, max_repeats), "source_targets")
+    placed = packed(numbered_sizes(sizes, targets)).select("source_no", "start", "size", "row_id")
+    slots = drawn_slots(targets, block_words, max_repeats, shard_slots, seed).groupBy("source_no", "block")
+    slots = slots.agg(F.collect_list(F.struct("shard", "slot")).alias("slots"))  # one for each pass over the source
+    pieces = block_pieces(placed, block_words).join(slots.hint("merge"), ["source_no", "block"]).groupBy("row_id", "source_no")
+    pieces = pieces.agg(F.collect_list(F.struct("block", "slots", "start", "first_word", "words")).alias("pieces"))
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+    def cut(w: Column, p: Column) -> Column:
+        text = F.array_join(F.slice(w, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), " ")
+        return F.struct(p["block"].alias("block"), p["slots"].alias("slots"), p["start"].alias("start"), p["words"].alias("words"), text.alias("piece"))
+
+    # As below, the outer transform has every text split once.
+    texts = F.flatten(F.transform(F.array(words), lambda w: F.transform("pieces", lambda p: cut(w, p))))
+    blocks = rows.join(pieces, "row_id").select("source_no", "source", F.inline(texts)).groupBy("source_no", "source", "block")
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("start", "piece"))), lambda p: p["piece"])
+    blocks = blocks.agg(F.first("slots").alias("slots"), F.sum("words").alias("n_words"), F.array_join(in_order, " ").alias("text"))
+    return blocks.select("source", "n_words", "text", F.inline("slots")).select("shard", "slot", "source", "n_words", "text")
+
+
 def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
     """The mix as documents, in the columns of `documents`.
 
