@@ -73,8 +73,7 @@ def test_available_dates(example):
 
 
 def test_calendar_is_identities_times_days(example):
-    first, last = attendance.date_bounds(example["valid"])
-    cal = attendance.attendance_calendar(example["integrated"], first, last)
+    cal = attendance.attendance_calendar(example["integrated"], attendance.attended_months(example["integrated"]))
     rows = cal.collect()
     assert len(rows) == 9
     assert {r.account_id for r in rows} == {"A001", "A002", "A009"}
@@ -85,8 +84,8 @@ def test_calendar_is_identities_times_days(example):
 
 
 def test_employee_attendance(example):
-    first, last = attendance.date_bounds(example["valid"])
-    out = {r.emp_id: r for r in attendance.employee_attendance(example["integrated"], example["keys"], first, last).collect()}
+    months = attendance.attended_months(example["integrated"])
+    out = {r.emp_id: r for r in attendance.employee_attendance(months, example["keys"]).collect()}
     assert (out["E001"].rows_with_punches, out["E001"].total_rows) == (1, 3)
     assert (out["E002"].names, out["E002"].rows_with_punches, out["E002"].total_rows) == ("Bo (司機)", 2, 3)
 

@@ -3,10 +3,11 @@
 The calendar is identities x days by definition, so it is generated per
 identity with `explode(sequence(first, last))`, where the two bounds of the
 swipe dates are scalar subqueries (Spark evaluates them once, merged into one
-aggregation), never with a cross join.  Figures that only need
-counts over the calendar (totals, per-employee rows, absence runs, class
-rates) are computed from the integrated rows and the number of spine days,
-which is the same result without materializing identities x days.
+aggregation), never with a cross join.
+
+Who swiped when fits in a small table (`attended_months`): one row per identity and
+month, whose integer has bit d - 1 set if there are swipes on day d.  The calendar finds
+its missing days there, and its totals and per-employee figures need nothing else.
 """
 
 from __future__ import annotations
@@ -80,25 +81,44 @@ def identities(integrated: DataFrame) -> DataFrame:
     return integrated.select(*IDENTITY).distinct()
 
 
-def attendance_calendar(integrated: DataFrame, first: Column | dt.date | None, last: Column | dt.date | None) -> DataFrame:
-    """Every identity that ever swiped, on every day from `first` to `last`.
+def attended_months(days: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
+    """Per combination of `keys` and month: `month` (its first day) and `days`, with bit d - 1 set for swipes on day d.
+
+    `days` is any table with `keys` and punch_date, repeated dates included: swipes, day rows
+    or integrated rows.  Rows are combined before they are shuffled, to one integer a month.
+    """
+    bit = F.expr("shiftleft(1, day(punch_date) - 1)")
+    return days.groupBy(*keys, F.trunc("punch_date", "month").alias("month")).agg(F.bit_or(bit).alias("days"))
+
+
+def attended_bounds(months: DataFrame) -> tuple[Column, Column]:
+    """First and last day with swipes in `attended_months`, as lazy scalar subqueries (null without swipes)."""
+    days = F.col("days")
+    lowest, highest = F.bit_count(days.bitwiseAND(-days) - 1), F.length(F.bin(days)) - 1
+    return months.agg(F.min(F.date_add("month", lowest))).scalar(), months.agg(F.max(F.date_add("month", highest))).scalar()
+
 
-    Days with swipes are the integrated rows themselves (times joined by ', ');
-    the other days get '' and 0.  Only the narrow (identity, date) pairs are
-    shuffled to find each identity's missing days, so the time lists never
-    move and no join is needed.  The missing days are a hash-based difference
-    of the spine and the identity's dates, linear in the span rather than
-    quadratic.  Rostered people who never swiped are absent.
+def attendance_calendar(integrated: DataFrame, months: DataFrame) -> DataFrame:
+    """Every identity that ever swiped, on every day from the first to the last with swipes.
+
+    `months` are the `attended_months` of `integrated`.  Days with swipes are the integrated
+    rows themselves (times joined by ', '); the other days, whose bits are not set, get ''
+    and 0.  The time lists are never shuffled and no join is needed.  Rostered people who
+    never swiped are absent.
     """
     present = integrated.select(
         *IDENTITY, F.col("punch_date").alias("date"),
         F.array_join("punch_times", ", ").alias("times_text"), F.size("punch_times").cast("int").alias("punch_count"),
     )
-    per_identity = integrated.groupBy(*IDENTITY).agg(F.collect_set("punch_date").alias("_dates")).withColumn(
-        "_spine", F.sequence(_as_col(first), _as_col(last))
+    first, last = attended_bounds(months)
+    known = months.groupBy(*IDENTITY).agg(F.map_from_entries(F.collect_list(F.struct("month", "days"))).alias("_known"))
+    spans = known.withColumns({"_first": first, "_last": last}).withColumn(
+        "_month", F.explode(F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("INTERVAL 1 MONTH")))
     )
-    gaps = per_identity.select(
-        *IDENTITY, F.explode(F.array_except("_spine", "_dates")).alias("date"),
+    spans = spans.withColumn("_days", F.coalesce(F.try_element_at("_known", F.col("_month")), F.lit(0)))
+    in_month = F.sequence(F.greatest("_month", "_first"), F.least(F.last_day("_month"), "_last"))
+    gaps = spans.select(
+        *IDENTITY, F.explode(F.filter(in_month, lambda d: F.getbit("_days", F.day(d) - 1) == 0)).alias("date"),
         F.lit("").alias("times_text"), F.lit(0).alias("punch_count"),
     )
     return present.unionByName(gaps).select(
@@ -124,45 +144,39 @@ def _spine_days(first: Column | dt.date | None, last: Column | dt.date | None) -
 
 
 def attendance_totals(
-    integrated: DataFrame, driver_keys: DataFrame, first: Column | dt.date | None, last: Column | dt.date | None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    months: DataFrame, driver_keys: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Headline figures of the calendar, computed from its identities and the spine length.
+    """Headline figures of the calendar, computed from the `attended_months` of its identities.
 
     employee_count: distinct non-null emp_id; calendar_rows: identities x days;
     first and last date; driver_accounts: distinct calendar accounts that are
     driver keys.
     """
-    days = _spine_days(first, last)
-    ids = flag_drivers(identities(integrated), driver_keys, broadcast_rows=broadcast_rows)
+    first, last = attended_bounds(months)
+    ids = flag_drivers(identities(months), driver_keys, broadcast_rows=broadcast_rows)
     agg = ids.agg(
         F.count_distinct("emp_id").alias("employee_count"),
-        (F.count(F.lit(1)) * days).cast("bigint").alias("calendar_rows"),
         F.count(F.lit(1)).alias("_ids"),
         F.count_distinct(F.when(F.col("is_driver"), F.col("account_id"))).alias("driver_accounts"),
     )
-    has = F.col("_ids") > 0
     return agg.select(
-        "employee_count", "calendar_rows",
-        F.when(has, _as_col(first)).alias("first_date"),
-        F.when(has, _as_col(last)).alias("last_date"),
-        "driver_accounts",
+        "employee_count", (F.col("_ids") * _spine_days(first, last)).cast("bigint").alias("calendar_rows"),
+        first.alias("first_date"), last.alias("last_date"), "driver_accounts",
     )
 
 
 def employee_attendance(
-    integrated: DataFrame, driver_keys: DataFrame, first: Column | dt.date | None, last: Column | dt.date | None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    months: DataFrame, driver_keys: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per non-null emp_id: accounts, names (driver-marked), classes, rows with swipes and all rows.
 
-    Each integrated row is one calendar row with swipes, and every identity has
-    one calendar row per spine day, so both counts come from the integrated
-    rows without building the calendar.
+    Each bit set in `months` (the `attended_months` of all identities) is one calendar row
+    with swipes, and every identity has one calendar row per spine day, so both counts come
+    without building the calendar.
     """
-    days = _spine_days(first, last)
-    per_identity = integrated.filter(F.col("emp_id").isNotNull()).groupBy(*IDENTITY).agg(
-        F.count_if(F.col("punch_count") > 0).alias("present")
+    days = _spine_days(*attended_bounds(months))
+    per_identity = months.filter(F.col("emp_id").isNotNull()).groupBy(*IDENTITY).agg(
+        F.sum(F.bit_count("days")).alias("present")
     )
     flagged = flag_drivers(per_identity, driver_keys, broadcast_rows=broadcast_rows)
     per_emp = flagged.groupBy("emp_id").agg(
@@ -272,6 +286,6 @@ def daily_totals(flagged: DataFrame, day: str) -> DataFrame:
 
 __all__ = [
     "absence_streaks", "attendance_calendar", "attendance_rate_by_class", "attendance_sheet",
-    "attendance_totals", "available_dates", "daily_punches", "daily_totals", "date_bounds", "date_spine",
+    "attendance_totals", "attended_bounds", "attended_months", "available_dates", "daily_punches", "daily_totals", "date_bounds", "date_spine",
     "employee_attendance", "employee_directory", "identities",
 ]

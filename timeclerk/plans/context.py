@@ -146,6 +146,14 @@ class SwipeData:
         accounts = self._staged(accounts.select("account_id").distinct(), "accounts")
         return punches.attach_roster(accounts, self.lines, self.broadcast_rows)
 
+    @cached_property
+    def attended_months(self) -> DataFrame:
+        """The days with swipes of every identity, one row of bits a month."""
+        found = self.__dict__
+        days = self.days if "day_times" in found or "days" in found else self.valid
+        months = attendance.attended_months(days, ["account_id"])
+        return self._staged(punches.attach_roster(months, self.lines, self.broadcast_rows), "attended_months")
+
     @cached_property
     def bounds(self):
         """First and last swipe date, from the day rows the report uses anyway."""

@@ -94,7 +94,7 @@ def sink_statements(spark: SparkSession, base_dir: str, day: str = "02-03") -> D
     s = SwipeData(spark, base_dir, stage=True)
     lv = LeaveData(spark, base_dir, swipes=s)
     daily = punches.flag_drivers(attendance.daily_punches(s.integrated, day), s.driver_keys, broadcast_rows=s.broadcast_rows)
-    calendar = attendance.attendance_calendar(s.integrated, *s.bounds)
+    calendar = attendance.attendance_calendar(s.integrated, s.attended_months)
     sheet = attendance.attendance_sheet(calendar)
     meals = allowance.night_meal_summary(allowance.night_meal_days(s.flagged_day_stats))
     detail = deductions.leave_detail(lv.priced, extra=["source_text"])
@@ -139,7 +139,7 @@ def statement_files(spark: SparkSession, base_dir: str) -> DataFrame:
     s = SwipeData(spark, base_dir, stage=True)
     lv = LeaveData(spark, base_dir)
     flagged = s.flagged.where("shift_class IS NOT NULL")
-    sheet = attendance.attendance_sheet(attendance.attendance_calendar(s.integrated, *s.bounds), extra=["emp_id", "weekday_zh", "punch_count"])
+    sheet = attendance.attendance_sheet(attendance.attendance_calendar(s.integrated, s.attended_months), extra=["emp_id", "weekday_zh", "punch_count"])
     meals = allowance.night_meal_summary(allowance.night_meal_days(s.flagged_day_stats))
     detail = deductions.leave_detail(lv.priced, extra=["source_text", "weekday_zh"])
     name = F.concat(F.coalesce("name", F.lit("")), F.when(F.col("is_driver"), attendance.DRIVER_MARK).otherwise(""))

@@ -243,22 +243,22 @@ def search_employees(spark: SparkSession, base_dir: str, term: str = DEFAULT_TER
 
 def attendance_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     d = SwipeData(spark, base_dir, stage=True)
-    return attendance.attendance_calendar(d.integrated, *d.bounds)
+    return attendance.attendance_calendar(d.integrated, d.attended_months)
 
 
 def attendance_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     d = SwipeData(spark, base_dir, stage=True)
-    return attendance.attendance_sheet(attendance.attendance_calendar(d.integrated, *d.bounds))
+    return attendance.attendance_sheet(attendance.attendance_calendar(d.integrated, d.attended_months))
 
 
 def attendance_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     d = SwipeData(spark, base_dir, stage=True)
-    return attendance.attendance_totals(d.day_stats, d.driver_keys, *d.bounds, broadcast_rows=d.broadcast_rows)
+    return attendance.attendance_totals(d.attended_months, d.driver_keys, broadcast_rows=d.broadcast_rows)
 
 
 def employee_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
     d = SwipeData(spark, base_dir, stage=True)
-    return attendance.employee_attendance(d.day_stats, d.driver_keys, *d.bounds, broadcast_rows=d.broadcast_rows)
+    return attendance.employee_attendance(d.attended_months, d.driver_keys, broadcast_rows=d.broadcast_rows)
 
 
 def daily_totals(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
