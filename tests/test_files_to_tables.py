@@ -61,6 +61,26 @@ def test_header_join_without_a_broadcast_gives_the_same_rows(spark):
     assert sorted(joined.collect()) == sorted(sheets.scan_paged_export(rows).collect())
 
 
+def test_saved_sheets_join_their_headers_without_a_shuffle(spark, scratch_dir):
+    """Sheets with different column orders, one of them without rows below its header."""
+    at = dt.datetime(2025, 1, 1)
+    headers = {"a": ["序號", "公務帳號"], "b": ["公務帳號", "序號"], "c": ["序號"], "d": ["班別", "序號"]}
+    found = [(f"{name}.xlsx", "s", 1, 6, at, [text(h) for h in row]) for name, row in headers.items()]
+    found += [(f"{name}.xlsx", "s", 1, n, at, [number(str(n)), number("5")]) for name in "abd" for n in range(7, 12)]
+    rows = rows_frame(spark, found)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        saved = sheets.save_by_sheet(rows, "sheets_saved_for_test", f"{scratch_dir}/sheets", buckets=3)
+        for scan in (sheets.scan_paged_export, sheets.filter_numeric_rows, sheets.scan_sheet_table):
+            joined = scan(saved, broadcast_rows=0)
+            assert sorted(joined.collect(), key=repr) == sorted(scan(rows).collect(), key=repr)
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS sheets_saved_for_test")
+
+
 def test_huge_leave_amounts_are_rejected_and_stop_nothing(spark):
     cells = {1: text("事假1234567890123"), 2: text("事假" + "9" * 40), 3: text("事假1"), 4: text("公出")}
     rows = leave_grid(spark, "114年11月", [("E001", "Ann", cells)])

@@ -5,7 +5,8 @@ Worksheet rows (`file, sheet, sheet_no, row_no, modified, cells`) come from
 Column meaning is taken from a header row of the same sheet, never from
 position, so the data rows are joined to a small per-sheet table of header
 positions.  That table has one fixed-width row per sheet and is broadcast
-behind a row-count check; the worksheet rows themselves are never shuffled.
+behind a row-count check, so the worksheet rows themselves aren't shuffled.  Where there
+are more sheets than that, `save_by_sheet` shuffles the rows once for all later scans.
 """
 
 from __future__ import annotations
@@ -52,6 +53,21 @@ PUNCH_MARKER = "序號"
 PUNCH_SKIP_ROWS = 5
 
 KEY = ["file", "sheet"]
+# A bucket of saved rows is one task of a scan; a sheet has a million rows at most.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def save_by_sheet(rows: DataFrame, table: str, path: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Save worksheet rows as the new catalog table `table`, with each sheet in one bucket, and return that table.
+
+    The scans below join a sheet's rows to its header.  In a saved table both lie in the same
+    bucket, so they join without a shuffle however many sheets there are.  The table is kept
+    at `path`, or in the warehouse without one.  By default `buckets` follows from the row count.
+    """
+    buckets = buckets or rows.count() // ROWS_PER_BUCKET + 1
+    writer = rows.repartition(buckets, *KEY).write.format("parquet").bucketBy(buckets, *KEY).sortBy(*KEY, "row_no")
+    writer.saveAsTable(table, path=path) if path else writer.saveAsTable(table)
+    return rows.sparkSession.table(table)
 
 
 def cell_value(cells: Column, position: Column) -> Column:
