@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -221,6 +222,20 @@ def test_archived_pages_read_back(spark, scratch_dir):
     assert warc.page_records(warc.read_archives(spark, archive(spark, scratch_dir + "/none", []))).count() == 0
 
 
+def test_archives_end_at_their_size(spark, scratch_dir):
+    """Random payloads, which can't be compressed, some of them longer than an archive."""
+    draw = random.Random(5)
+    pages = [(i, "u", draw.randbytes(1_000_000 if i % 40 == 7 else 9_000).hex()) for i in range(600)]
+    path = f"{scratch_dir}/warc"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path, archive_bytes=500_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert len(sizes) > 10 and max(sizes) < 510_000 + 1_200_000
+    records = warc.read_archives(spark, path).persist()
+    assert records.where("is_gap").count() == 0
+    assert sorted((r.headers["warc-record-id"], bytes(r.payload).decode()) for r in records.collect()) == sorted((f"<urn:page:{i}>", html) for i, _, html in pages)
+    records.unpersist()
+
+
 def test_all_records_of_one_member_are_read():
     """The records are made up, and one of them is damaged on purpose."""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_REVISIT_BYTES = 100
-RECORDS_PER_FILE = 10_000
+# An archive ends once it has this many bytes: its reader holds all of it in memory.
+ARCHIVE_BYTES = 64 << 20
+ROWS_PER_ARCHIVE = 256
 PAGE_URN = "urn:page:"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 
@@ -58,10 +60,30 @@ def _member(page: dict, date: str) -> bytes:
     member = zlib.compress(record, 6, 31)
     # The text writer ends every value with a zero byte, which the length field at a member's end
     # supplies. A record too long for that is followed by an empty member.
-    return member[:-1] if member[-1] == 0 else member + zlib.compress(b"", 6, 31)[:-1]
+    return member[:-1] if member[-1] == 0 else member + NO_RECORD
 
 
-def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+NO_RECORD = zlib.compress(b"", 6, 31)[:-1]
+
+
+def _values(members: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Members joined into values of about `size` bytes for the text writer, which counts values and not bytes.
+
+    A value k times as long is followed by k - 1 empty members, so that it counts k times.
+    """
+    held, length = [], 0
+    for member in members:
+        held.append(member)
+        length += len(member) + 1
+        if length >= size:
+            yield b"\0".join(held)
+            yield from [NO_RECORD] * (length // size - 1)
+            held, length = [], 0
+    if held:
+        yield b"\0".join(held)
+
+
+def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record for every row of `pages` (page_id, url, html) to archives in the new folder `path`.
 
     Of pages with equal payloads of at least 100 bytes, the one with the smallest page_id
@@ -69,6 +91,7 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_
     are responses.  Rows that repeat that smallest id are responses too.  A null html is an
     empty payload, and a page without an id never serves as the one referred to if another
     has one.  Spark's text writer makes the files, so `path` may be in any store it can reach.
+    An archive ends at about `archive_bytes`; only its last record can go beyond.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     revisits = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
@@ -77,12 +100,12 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                members = [_member(page, date) for page in batch.slice(start, 256).to_pylist()]
-                raw = pa.array(members, pa.binary())
+                members = (_member(page, date) for page in batch.slice(start, 256).to_pylist())
+                raw = pa.array(_values(members, archive_bytes // ROWS_PER_ARCHIVE), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.StringArray.from_buffers(len(raw), *raw.buffers()[1:])], ["value"])
 
     members = rows.mapInArrow(encode, "value string")
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path)
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", ROWS_PER_ARCHIVE).text(path)
 
 
 def _parse(record: bytes) -> tuple[dict, bytes, int] | str:
