@@ -26,8 +26,10 @@ from timeclerk.llm.words import ALPHANUMERIC, text_slices
 
 WINDOW_WORDS = 10
 NEAR_PLACES = 2
-# Test texts are searched for in blocks of about this many bytes, since a block is sent to every task.
+# Test texts are searched for in blocks of about this many bytes. A block is sent to every task, in some five times its size.
 BLOCK_BYTES = 16 << 20
+# So many windows are put in order of rarity at a time.
+ORDERED_WINDOWS = 1 << 16
 
 SEGMENT_SCHEMA = "segment string, documents array<struct<doc_id:{id_type},n_words:bigint>>, terms binary, counts binary, places binary"
 MATCH_SCHEMA = "segment string, document int, item_id string, exact boolean, first bigint, last bigint"
@@ -71,17 +73,23 @@ def build_index(documents: DataFrame) -> DataFrame:
 class Phrases:
     """The windows of a block of test texts.
 
-    `terms` are the sorted term hashes.  Row i of `offsets` and `numbers` lists the words
-    of window i from the rarest: their offsets in the window and positions in `terms`.
-    Where a text is shorter than a window, its rarest word is repeated.
+    `terms` are the sorted term hashes, and `words` the words of all texts in a row, as
+    positions in `terms`.  Window i begins at `begin[i]` there, and row i of `offsets` lists
+    the places of its words in it, from the rarest.  Where a text is shorter than a window,
+    its rarest word is repeated.
     """
 
     terms: np.ndarray
+    words: np.ndarray
     items: list[str]
     item: np.ndarray
+    begin: np.ndarray
     length: np.ndarray
     offsets: np.ndarray
-    numbers: np.ndarray
+
+    def numbers(self, windows: np.ndarray | slice, n: int) -> np.ndarray:
+        """The n-th rarest word of each of `windows`, as its position in `terms`."""
+        return self.words[self.begin[windows] + self.offsets[windows, n]]
 
 
 def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -138,16 +146,17 @@ def _term_counts(index: DataFrame, terms: np.ndarray) -> np.ndarray:
 def _phrases(index: DataFrame, items: pa.Table, size: int) -> Phrases:
     """The windows of test texts, with their words ordered from the rarest in `index`."""
     hashes, text, begin, length = _windows(items.column("text"), size)
-    terms, numbers = np.unique(hashes, return_inverse=True)
+    terms, words = np.unique(hashes, return_inverse=True)
     rarity = _term_counts(index, terms)
-    inside = np.arange(size) < length[:, None]
-    offsets = np.where(inside, np.arange(size), 0)
-    words = numbers[begin[:, None] + offsets]
-    by_rarity = np.argsort(np.where(inside, rarity[words], np.iinfo(np.int64).max), axis=1, kind="stable")
-    offsets, words = (np.take_along_axis(x, by_rarity, 1) for x in (offsets, words))
-    beyond = np.arange(size) >= length[:, None]
-    offsets, words = (np.where(beyond, x[:, :1], x) for x in (offsets, words))
-    return Phrases(terms, items.column("item_id").to_pylist(), text, length, offsets, words)
+    offsets = np.zeros((len(begin), size), np.min_scalar_type(size))
+    for first in range(0, len(begin), ORDERED_WINDOWS):
+        rows = slice(first, first + ORDERED_WINDOWS)
+        inside = np.arange(size) < length[rows, None]
+        counts = rarity[words[begin[rows, None] + np.where(inside, np.arange(size), 0)]]
+        order = np.argsort(np.where(inside, counts, np.iinfo(np.int64).max), axis=1, kind="stable")
+        offsets[rows] = np.where(inside, order, order[:, :1])  # the words inside come first
+    text, begin, length, words = (x.astype(np.int32) for x in (text, begin, length, words))
+    return Phrases(terms, words, items.column("item_id").to_pylist(), text, begin, length, offsets)
 
 
 def _occurrences(segment: dict, phrases: Phrases, near: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,13 +167,13 @@ def _occurrences(segment: dict, phrases: Phrases, near: int) -> tuple[np.ndarray
     size = phrases.offsets.shape[1]
     word_at = np.full(places.max() + 2 * (size + near) + 1, -1, np.int32)  # the lists of all terms, laid out by place
     word_at[places + size + near] = which
-    rarest = phrases.numbers[:, 0]
+    rarest = phrases.numbers(slice(None), 0)
     window = np.repeat(np.arange(len(rarest)), count[rarest])
     within = np.arange(len(window)) - np.repeat(np.cumsum(count[rarest]) - count[rarest], count[rarest])
     start = places[(np.cumsum(count) - count)[rarest[window]] + within] - phrases.offsets[window, 0]
     for n in range(1, size):
         place = start + phrases.offsets[window, n] + size + near
-        word = phrases.numbers[window, n]
+        word = phrases.numbers(window, n)
         same = word_at[place] == word
         for off in range(1, near + 1):
             same |= (word_at[place - off] == word) | (word_at[np.minimum(place + off, len(word_at) - 1)] == word)
