@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from timeclerk.operators import punches, shifts
 
@@ -77,3 +78,13 @@ def test_overtime_is_counted_once_per_employee_and_day(spark):
     days = _days(spark, {"A1": times, "A2": ["08:00:00", "09:00:00"], "A3": times}, lines)
     rows = shifts.overtime_hours(shifts.shift_segments(days)).collect()
     assert [tuple(r) for r in rows] == [("E1", DAY, 9.0, 2.0, 3.0)]
+
+
+def test_a_shared_account_with_tens_of_thousands_of_swipes_a_day(spark):
+    times = [f"{t // 3600:02}:{t // 60 % 60:02}:{t % 60:02}" for t in range(0, 86_400, 3)]
+    began = time.monotonic()
+    days = _days(spark, times)
+    matched = sorted((r.segment, r.in_time) for r in shifts.shift_segments(days).where("segment IS NOT NULL").collect())
+    assert matched == [("afternoon", "13:00:00"), ("extra", "18:00:00"), ("morning", "08:00:00")]
+    assert shifts.rest_gap_check(shifts.shift_segments(days)).count() == len(times) // 2 - 1
+    assert time.monotonic() - began < 60  # minutes, if anything were computed anew for each segment

@@ -6,7 +6,9 @@ segment of the day and every segment at most one rule, nearest pairs first.
 
 All of this happens within the day row of an account, which holds the day's
 times as an array, so the segments need no shuffle of their own: the reports
-below only unpack what `matched_days` has put together.
+below only unpack what `matched_days` has put together.  A shared account can have
+tens of thousands of segments a day, so whatever is looked up for each segment is
+computed once for the day, and the work grows with the number of segments.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timeclerk.functions.barriers import computed_once
 from timeclerk.functions.joins import checked_broadcast
 from timeclerk.operators.punches import expand_times
 
@@ -66,7 +69,7 @@ def _matches(segments: Column, rules: Column) -> Column:
             ),
         )
     )
-    near = F.array_sort(F.filter(pairs, lambda p: p["distance"] <= MAX_SHIFT_MINUTES * 60))
+    near = F.sort_array(F.filter(pairs, lambda p: p["distance"] <= MAX_SHIFT_MINUTES * 60))
     none = F.array().cast("array<struct<distance:int,rule:int,segment:int>>")
 
     def take(taken: Column, pair: Column) -> Column:
@@ -78,12 +81,14 @@ def _matches(segments: Column, rules: Column) -> Column:
 
 def matched_days(compact: DataFrame, rules: DataFrame) -> DataFrame:
     """Day rows of rostered accounts with their segments, rules and matches, each an array."""
-    days = compact.where("shift_class IS NOT NULL").select(*DAY, _segments(expand_times(F.col("time_counts"))).alias("segments"))
-    days = days.join(checked_broadcast(class_rules(rules)), "shift_class", "left")
+    days = compact.where("shift_class IS NOT NULL").select(*DAY, expand_times(F.col("time_counts")).alias("times"))
+    days = computed_once(days, ["times"]).select(*DAY, _segments(F.col("times")).alias("segments"))
+    days = computed_once(days, ["segments"]).join(checked_broadcast(class_rules(rules)), "shift_class", "left")
     no_rules = F.expr("filter(rules, r -> false)")
-    return days.withColumn("rules", F.coalesce("rules", no_rules)).withColumn(
+    days = days.withColumn("rules", F.coalesce("rules", no_rules)).withColumn(
         "matches", F.when(F.col("rules").isNotNull(), _matches(F.col("segments"), F.col("rules")))
     )
+    return computed_once(days, ["matches"])
 
 
 def shift_segments(days: DataFrame) -> DataFrame:
