@@ -230,3 +230,9 @@ def test_night_meal_stream_revises_earlier_months(spark, scratch_dir):
     got = {(r.shift_class, r.account_id, r.month, r.days_text) for r in ingest.read_summary(spark, summary).collect()}
     # A001's 21:05 in February counts in both its classes; A002's late 23:00 swipe revises February
     assert got == {("Day", "A001", 2, "10"), ("Late", "A001", 2, "10"), ("Late", "A002", 2, "10")}
+
+def test_a_table_in_folders_is_written_by_several_tasks_even_from_one_large_file(spark, scratch_dir):
+    rows = spark.range(0, 60_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 512).alias("text"), F.lit(2025).alias("year"), F.lit(2).alias("month"))
+    with Tables(spark, scratch_dir) as stored:
+        assert stored.replace("texts", rows, ["year", "month"]) == 60_000
+    assert read_table(spark, os.path.join(scratch_dir, "texts")).select(F.input_file_name()).distinct().count() > 1

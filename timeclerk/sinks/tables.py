@@ -108,7 +108,7 @@ class Tables:
         part = {"id": uuid.uuid4().hex, "batch": batch, "hidden": [], "months": None}
         path = posixpath.join(self.folder, name, f"part={part['id']}")
         self._made.append(path)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        (dealt(rows) if partition_by else rows).write.partitionBy(*partition_by).parquet(path)
         # Counted from the files' footers; with a schema given, a folder without files has no rows.
         return part, self.spark.read.schema(rows.schema).parquet(path).count()
 
@@ -134,6 +134,15 @@ class Tables:
         return number, {}
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """`rows` in tasks of about equal bytes, however large the files they come from.
+
+    Spark sorts the rows of a task by folder before it writes them to several, and a task
+    that reads one large compressed file would need gigabytes for that.
+    """
+    return rows.hint("rebalance", *["`" + name.replace("`", "``") + "`" for name in rows.columns])
+
+
 def is_month(months: Iterable[Sequence[int]]) -> Column:
     """Whether a row lies in one of `months` (year, month): a literal condition, which keeps Spark from reading others."""
     found = F.lit(False)
