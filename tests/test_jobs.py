@@ -236,3 +236,12 @@ def test_a_table_in_folders_is_written_by_several_tasks_even_from_one_large_file
     with Tables(spark, scratch_dir) as stored:
         assert stored.replace("texts", rows, ["year", "month"]) == 60_000
     assert read_table(spark, os.path.join(scratch_dir, "texts")).select(F.input_file_name()).distinct().count() > 1
+
+
+def test_files_that_landed_together_are_one_batch_of_the_swipe_table(spark, scratch_dir):
+    landing, table, quarantine, checkpoint = (os.path.join(scratch_dir, k) for k in ("landing", "table", "quarantine", "cp"))
+    for day in range(10, 15):
+        rows = punch_export(spark, [swipe("1", "A001", f"11402{day}", "080000")], file=f"exports/{day}.xlsx", modified=EARLY)
+        rows.coalesce(1).write.mode("append").parquet(landing)
+    ingest.start_punch_ingest(spark, landing, table, quarantine, checkpoint).awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(table).groupBy("batch").count().collect()] == [(0, 5)]

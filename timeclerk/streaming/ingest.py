@@ -5,7 +5,8 @@ whole workbooks (so a sheet's header row arrives with its data rows).  The
 file source tracks which files were processed in the query's checkpoint, so a
 stopped job resumes where it left off and every file is processed once.
 
-Each micro-batch is handled with `foreachBatch` and written idempotently:
+A micro-batch takes the files that have landed up to a size in bytes, or up to
+`files_per_batch` files if that is given.  It is handled with `foreachBatch` and written idempotently:
 
 * swipes and rejected rows are written under (year, month, batch) partitions
   with dynamic partition overwrite, so a batch replayed after a failure
@@ -27,20 +28,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from timeclerk.functions.joins import DEFAULT_BROADCAST_ROWS
 from timeclerk.operators import allowance, punches, quality
-from timeclerk.sinks.tables import MONTHS, Tables, is_month, read_table, with_month_parts
+from timeclerk.sinks.tables import MONTHS, Tables, dealt, is_month, read_table, with_month_parts
 from timeclerk.sources import sheets
 from timeclerk.sources.workbooks import SHEET_ROWS_SCHEMA
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    dealt(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def _file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
+# Files that have landed are taken together up to this size, since every batch has a fixed cost.
+BATCH_BYTES = 1 << 30
+
+
+def _file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None) -> DataFrame:
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.format("parquet")
         .schema(SHEET_ROWS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         # exports can land long after the period they cover; older than this would be before any clock
         .option("maxFileAge", "1000000d")
         .load(landing_dir)
@@ -61,7 +67,7 @@ def start_punch_ingest(
     table_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> StreamingQuery:
