@@ -245,3 +245,14 @@ def test_files_that_landed_together_are_one_batch_of_the_swipe_table(spark, scra
         rows.coalesce(1).write.mode("append").parquet(landing)
     ingest.start_punch_ingest(spark, landing, table, quarantine, checkpoint).awaitTermination()
     assert [tuple(r) for r in spark.read.parquet(table).groupBy("batch").count().collect()] == [(0, 5)]
+
+def test_files_that_landed_together_are_one_batch_of_the_night_meals(spark, scratch_dir):
+    landing, state, summary, checkpoint = (os.path.join(scratch_dir, k) for k in ("landing", "state", "summary", "cp"))
+    for day in range(10, 15):
+        rows = punch_export(spark, [swipe("1", "A001", f"11402{day}", "220000")], file=f"exports/{day}.xlsx", modified=EARLY)
+        rows.coalesce(1).write.mode("append").parquet(landing)
+    lines = spark.createDataFrame([("A001", "porters", "E1", "Ann")], "account_id string, shift_class string, emp_id string, name string")
+    keys = spark.createDataFrame([], "account_id string")
+    ingest.start_night_meal_stream(spark, landing, state, summary, checkpoint, lines, keys).awaitTermination()
+    assert [r.days_text for r in ingest.read_summary(spark, summary).collect()] == ["10, 11, 12, 13, 14"]
+    assert [name for name in os.listdir(os.path.join(checkpoint, "commits")) if not name.startswith(".")] == ["0"]
