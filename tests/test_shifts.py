@@ -88,3 +88,12 @@ def test_a_shared_account_with_tens_of_thousands_of_swipes_a_day(spark):
     assert matched == [("afternoon", "13:00:00"), ("extra", "18:00:00"), ("morning", "08:00:00")]
     assert shifts.rest_gap_check(shifts.shift_segments(days)).count() == len(times) // 2 - 1
     assert time.monotonic() - began < 60  # minutes, if anything were computed anew for each segment
+
+
+def test_overtime_of_a_shared_account_on_a_busy_day(spark):
+    times = [f"{t // 3600:02}:{t // 60 % 60:02}:{t % 60:02}" for t in range(0, 86_400, 6)]
+    began = time.monotonic()
+    rows = shifts.overtime_hours(shifts.shift_segments(_days(spark, times))).collect()
+    # two regular segments and one of overtime, six seconds each
+    assert [tuple(r) for r in rows] == [("E1", DAY, 0.0033, 0.0017, 0.0025)]
+    assert time.monotonic() - began < 60  # minutes, if anything were computed anew for each segment
