@@ -39,9 +39,19 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _starts_plain(c: Column) -> Column:
+    """True when the first character is certainly no white space: visible ASCII, or beyond the last white space, U+3000."""
+    return ((c >= "!") & (c < "\x7f")) | (c >= "\u3001")
+
+
 def ustrip(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends; null stays null."""
-    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
+    """Remove Unicode white space at both ends; null stays null.
+
+    btrim searches its whole set for each character, so texts with nothing to strip,
+    which are nearly all, are told by two comparisons and kept as they are.
+    """
+    c = col_of(c)
+    return F.when(_starts_plain(c) & _starts_plain(F.substring(c, -1, 1)), c).otherwise(F.btrim(c, F.lit(WHITESPACE_CHARS)))
 
 
 def is_blank(c: Column | str) -> Column:

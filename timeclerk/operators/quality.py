@@ -23,7 +23,7 @@ from timeclerk.functions.text import blank_to_null, decimal_value, ustrip
 
 ERRORS = "errors"
 ERROR_TYPE = T.ArrayType(
-    T.StructType([T.StructField("field", T.StringType()), T.StructField("error", T.StringType())])
+    T.StructType([T.StructField("field", T.StringType(), False), T.StructField("error", T.StringType())]), False
 )
 
 # Raw columns of a swipe record as a paged export yields them.
@@ -45,13 +45,16 @@ def with_errors(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the `errors` array: one (field, error) struct per failing rule.
 
     The array is evaluated once per row, so the valid and rejected splits
-    filter on the finished column instead of repeating every rule.
+    filter on the finished column instead of repeating every rule.  Only rows
+    with a failing rule build one: Spark has no compiled code for `array_compact`.
     """
     items = [
         F.when(r.message.isNotNull(), F.struct(F.lit(r.field).alias("field"), r.message.alias("error")))
         for r in rules
     ]
-    errs = F.array_compact(F.array(*items)) if items else F.array().cast(ERROR_TYPE)
+    errs = F.array().cast(ERROR_TYPE)
+    if items:
+        errs = F.when(F.coalesce(*[r.message for r in rules]).isNotNull(), F.array_compact(F.array(*items))).otherwise(errs)
     return computed_once(df.withColumn(ERRORS, errs), [ERRORS])
 
 
