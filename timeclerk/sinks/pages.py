@@ -1,6 +1,6 @@
 """Statements as HTML files that people open: one file per report and page, written by the executors.
 
-Rows arrive sorted by page and go straight into the page's file, so a task holds one row
+Spark renders the table rows.  They arrive sorted by page and go straight into the page's file, so a task holds one row
 at a time, however long a page is.  A page gets its name once it is complete.  Every table
 row stands on a line of its own, which lets Spark read the pages back in splits.
 """
@@ -58,7 +58,10 @@ def write_pages(rows: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{folder} exists already")
     spark.dataSource.register(StatementPages)
     dealt = rows.repartition("report", "page").sortWithinPartitions("report", "page", "place", "cells")
-    dealt.write.format(FORMAT).mode("append").save(folder)
+    cells = F.array_join(F.transform("cells", lambda cell: F.concat(F.lit("<td>"), _escaped(F.coalesce(cell, F.lit(""))), F.lit("</td>"))), "")
+    line = F.concat(F.lit('<tr data-report="'), _escaped(F.col("report")), F.lit('" data-page="'), _escaped(F.col("page")), F.lit('">'), cells, F.lit("</tr>"))
+    headings = F.array_join(F.transform("headings", lambda heading: F.concat(F.lit("<th>"), _escaped(heading), F.lit("</th>"))), "")
+    dealt.select("report", "page", headings.alias("headings"), line.alias("line")).write.format(FORMAT).mode("append").save(folder)
 
 
 class StatementPages(DataSource):
@@ -95,10 +98,8 @@ class _PageWriter(DataSourceWriter):
                 part = f"{final}.{uuid.uuid4().hex}.part"
                 files.create_dir(posixpath.dirname(final), recursive=True)
                 out = files.open_output_stream(part)
-                headings = "".join(f"<th>{html.escape(heading)}</th>" for heading in row.headings)
-                out.write(HEAD.format(title=html.escape(f"{row.report} {row.page}"), headings=headings).encode())
-            cells = "".join(f"<td>{_escaped(cell or '')}</td>" for cell in row.cells)
-            out.write(f'<tr data-report="{_escaped(row.report)}" data-page="{_escaped(row.page)}">{cells}</tr>\n'.encode())
+                out.write(HEAD.format(title=html.escape(f"{row.report} {row.page}"), headings=row.headings).encode())
+            out.write(f"{row.line}\n".encode())
         close()
         return WriterCommitMessage()
 
@@ -108,9 +109,11 @@ def _file_name(page: str) -> str:
     return (name if len(name) <= LONGEST_NAME else hashlib.sha256(page.encode()).hexdigest()) + ".html"
 
 
-def _escaped(text: str) -> str:
-    """`text` escaped, without line breaks."""
-    return html.escape(text).replace("\n", "&#10;").replace("\r", "&#13;")
+def _escaped(text: Column) -> Column:
+    """`text` escaped as by `html.escape`, without line breaks."""
+    for plain, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;"), ("\n", "&#10;"), ("\r", "&#13;")):
+        text = F.replace(text, F.lit(plain), F.lit(entity))
+    return text
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
