@@ -67,6 +67,15 @@ def test_hot_account_is_integrated_exactly(spark):
     assert sorted(r.position for r in seq.collect()) == list(range(1, len(hot) + 1))
 
 
+def test_swipes_of_overlapping_exports_are_shuffled_once_before_the_day(spark):
+    day = dt.date(2025, 3, 3)
+    rows = [("A1", day, "08:00:00", "a"), ("A1", day, "08:00:00", "a"), ("A1", day, "08:00:00", "b"), ("A1", day, "17:00:00", "b")]
+    valid = spark.createDataFrame(rows, "account_id string, punch_date date, punch_time string, file string")
+    days = punches.day_time_counts(valid, merge_exports=True)
+    assert _plan(days).count("Exchange hashpartitioning") == 2
+    assert [tuple(x) for x in days.first().time_counts] == [("08:00:00", 2), ("17:00:00", 1)]
+
+
 def test_headcount_estimate_bounds(spark):
     folder = data_dir("sf0.01")
     approx = {r.punch_date: r for r in swipe_queries.approx_daily_headcount(spark, folder).collect()}

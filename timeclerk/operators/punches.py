@@ -88,15 +88,17 @@ def day_time_counts(valid: DataFrame, merge_exports: bool = False) -> DataFrame:
 
     With `merge_exports`, a second counts as often as the export file that holds it most
     often.  A swipe found in two overlapping exports is then one swipe, while a real double
-    swipe stays two.
+    swipe stays two.  The swipes of a second are brought together first, so that counting them per
+    file and taking the largest count need one shuffle.
     """
     if merge_exports:
-        per_file = valid.groupBy(*DAY_KEY, "punch_time", "file").agg(F.count(F.lit(1)).alias("swipes"))
+        together = valid.select(*DAY_KEY, "punch_time", "file").repartition(*DAY_KEY, "punch_time")
+        per_file = together.groupBy(*DAY_KEY, "punch_time", "file").agg(F.count(F.lit(1)).alias("swipes"))
         per_second = per_file.groupBy(*DAY_KEY, "punch_time").agg(F.max("swipes").alias("swipes"))
     else:
         per_second = valid.groupBy(*DAY_KEY, "punch_time").agg(F.count(F.lit(1)).alias("swipes"))
     days = per_second.groupBy(*DAY_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("punch_time", "swipes"))).alias("time_counts"),
+        F.sort_array(F.collect_list(F.struct("punch_time", "swipes"))).alias("time_counts"),
         F.sum("swipes").cast("int").alias("punch_count"),
     )
     tc = F.col("time_counts")
