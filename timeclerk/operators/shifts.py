@@ -47,13 +47,13 @@ def class_rules(rules: DataFrame) -> DataFrame:
 
 
 def _segments(times: Column) -> Column:
-    """Sorted times paired into (segment_no, in_time, out_time, previous_out)."""
+    """Sorted times paired into (segment_no, in_time, out_time, previous_out, start), with the check-in's seconds as `start`."""
     pairs = F.sequence(F.lit(1), F.ceil(F.size(times) / 2).cast("int"))
     return F.transform(
         pairs,
         lambda n: F.struct(
             n.alias("segment_no"), F.get(times, 2 * n - 2).alias("in_time"), F.get(times, 2 * n - 1).alias("out_time"),
-            F.when(n > 1, F.get(times, 2 * n - 3)).alias("previous_out"),
+            F.when(n > 1, F.get(times, 2 * n - 3)).alias("previous_out"), seconds(F.get(times, 2 * n - 2)).alias("start"),
         ),
     )
 
@@ -65,7 +65,7 @@ def _matches(segments: Column, rules: Column) -> Column:
             rules,
             lambda r, i: F.transform(
                 segments,
-                lambda s: F.struct(F.abs(seconds(s["in_time"]) - r["start"]).alias("distance"), i.alias("rule"), s["segment_no"].alias("segment")),
+                lambda s: F.struct(F.abs(s["start"] - r["start"]).alias("distance"), i.alias("rule"), s["segment_no"].alias("segment")),
             ),
         )
     )
@@ -103,7 +103,7 @@ def shift_segments(days: DataFrame) -> DataFrame:
     return rows.select(
         *DAY, "x.s.segment_no", "x.s.in_time", "x.s.out_time", "x.s.previous_out", F.when(F.col("x.s.out_time").isNotNull(), hours).alias("hours"),
         "x.r.segment", "x.r.required", "x.r.window_start", "x.r.min_hours", "x.r.late_minutes", "x.r.severe_minutes", "x.r.is_overtime", "x.r.rate",
-        ((seconds(F.col("x.s.in_time")) - F.col("x.r.start")) / 60).cast("int").alias("minutes_late"),
+        ((F.col("x.s.start") - F.col("x.r.start")) / 60).cast("int").alias("minutes_late"),
     )
 
 
