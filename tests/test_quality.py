@@ -53,6 +53,16 @@ def test_odd_values(spark):
     assert (summary.checked_count, summary.valid_count, summary.rejected_count, summary.error_count) == (10, 4, 6, 7)
 
 
+def test_running_numbers_at_the_limits_of_a_long(spark):
+    numbers = ["0" * 17 + "1", "9" * 18, "9223372036854775807", "9223372036854775808", "+7", "7.0"]
+    checked = _checked(spark, [swipe(n, "A1", "1140210", "073251") for n in numbers])
+    found = {r.seq_no: (r.v_seq_no, [e.error for e in r.errors]) for r in checked.collect()}
+    assert found == {
+        numbers[0]: (1, []), numbers[1]: (10**18 - 1, []), numbers[2]: (2**63 - 1, []),
+        numbers[3]: (None, ["seq_no is out of range"]), "+7": (7, []), "7.0": (7, []),
+    }
+
+
 def test_rejects_by_file_and_until_error(spark):
     checked = _checked(spark)
     per_field = {r.field: r for r in quality.rejects_by_file(checked).collect()}

@@ -33,6 +33,8 @@ PUNCH_COLUMNS = ["file", "sheet", "row_no", "seq_no", "emp_id", "account_id", "n
 PUNCH_FIELDS = ["account_id", "punch_date", "punch_time", "seq_no"]
 
 MAX_ID_LENGTH = 50
+# Digits that are a whole number and fit a long, whatever they are: nearly every running number.
+PLAIN_NUMBER = r"^[0-9]{1,18}$"
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ def punch_rules(date_text: Column, time_text: Column) -> list[Rule]:
         ),
         Rule(
             "seq_no",
-            F.when(seq.isNull() | (F.length(ustrip(seq)) == 0), F.lit(None).cast("string"))
+            F.when(seq.isNull() | seq.rlike(PLAIN_NUMBER) | (F.length(ustrip(seq)) == 0), F.lit(None).cast("string"))
             .when(seq_num.isNull(), F.lit("seq_no must be an integer"))
             .when(seq_num != F.floor(seq_num), F.lit("seq_no must be a whole number"))
             .when(seq_num.try_cast("bigint").isNull(), F.lit("seq_no is out of range")),
