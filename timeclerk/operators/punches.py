@@ -92,7 +92,9 @@ def day_time_counts(valid: DataFrame, merge_exports: bool = False) -> DataFrame:
     file and taking the largest count need one shuffle.
     """
     if merge_exports:
-        together = valid.select(*DAY_KEY, "punch_time", "file").repartition(*DAY_KEY, "punch_time")
+        # With a number of its own, the shuffle's partitions aren't merged into a few whose counts take gigabytes.
+        partitions = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        together = valid.select(*DAY_KEY, "punch_time", "file").repartition(partitions, *DAY_KEY, "punch_time")
         per_file = together.groupBy(*DAY_KEY, "punch_time", "file").agg(F.count(F.lit(1)).alias("swipes"))
         per_second = per_file.groupBy(*DAY_KEY, "punch_time").agg(F.max("swipes").alias("swipes"))
     else:
