@@ -72,7 +72,7 @@ def test_swipes_of_overlapping_exports_are_shuffled_once_before_the_day(spark):
     rows = [("A1", day, "08:00:00", "a"), ("A1", day, "08:00:00", "a"), ("A1", day, "08:00:00", "b"), ("A1", day, "17:00:00", "b")]
     valid = spark.createDataFrame(rows, "account_id string, punch_date date, punch_time string, file string")
     days = punches.day_time_counts(valid, merge_exports=True)
-    assert _plan(days).count("Exchange hashpartitioning") == 2
+    assert _plan(days).count("Exchange hashpartitioning") == 1
     assert [tuple(x) for x in days.first().time_counts] == [("08:00:00", 2), ("17:00:00", 1)]
 
 

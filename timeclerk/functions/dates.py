@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from timeclerk.functions.text import col_of, ustrip
+from timeclerk.functions.text import WHITESPACE_CHARS, col_of
 
 # Weekday characters with Sunday first, as attendance reports print them.
 WEEKDAYS_SUNDAY_FIRST = "日一二三四五六"
@@ -15,20 +18,31 @@ WEEKDAYS_MONDAY_FIRST = "一二三四五六日"
 ROC_YEAR_OFFSET = 1911
 
 
+def _rewritten(raw: Column | str, forms: Sequence[tuple[str, Callable[[Column], Column]]]) -> Column:
+    """A text that matches a pattern of `forms` as its function writes it; others stripped.
+
+    Texts are tried as they are first, since nearly all have nothing to strip.  Java only compiles
+    methods of up to 8,000 bytes, so stripping is one short call here: it stands in the code many times.
+    """
+    raw = col_of(raw)
+    stripped = F.btrim(raw, F.lit(WHITESPACE_CHARS))
+    cases = [(text, *form) for text in (raw, stripped) for form in forms]
+    return reduce(lambda rest, case: F.when(case[0].rlike(case[1]), case[2](case[0])).otherwise(rest), reversed(cases), stripped)
+
+
 def roc_date_text(raw: Column | str) -> Column:
     """Seven-digit ROC dates YYYMMDD become ISO text; anything else passes stripped.
 
     There is no calendar check, so 1140132 becomes 2025-01-32; validation
     rejects such values later with their own message.
     """
-    s = ustrip(raw)
-    iso = F.concat_ws(
+    iso = lambda s: F.concat_ws(
         "-",
         (F.substring(s, 1, 3).cast("int") + ROC_YEAR_OFFSET).cast("string"),
         F.substring(s, 4, 2),
         F.substring(s, 6, 2),
     )
-    return F.when(s.rlike(r"^[0-9]{7}$"), iso).otherwise(s)
+    return _rewritten(raw, [(r"^[0-9]{7}$", iso)])
 
 
 def clock_time_text(raw: Column | str, accept_hhmm: bool = False) -> Column:
@@ -38,12 +52,11 @@ def clock_time_text(raw: Column | str, accept_hhmm: bool = False) -> Column:
     through stripped, so a number cell such as 73251 (leading zero lost) stays
     as it is and fails validation.
     """
-    s = ustrip(raw)
-    hh, mm, ss = F.substring(s, 1, 2), F.substring(s, 3, 2), F.substring(s, 5, 2)
-    out = F.when(s == "", F.lit(None).cast("string")).when(s.rlike(r"^[0-9]{6}$"), F.concat_ws(":", hh, mm, ss))
+    pair = lambda s, at: F.substring(s, at, 2)
+    forms = [(r"^[0-9]{6}$", lambda s: F.concat_ws(":", pair(s, 1), pair(s, 3), pair(s, 5)))]
     if accept_hhmm:
-        out = out.when(s.rlike(r"^[0-9]{4}$"), F.concat_ws(":", hh, mm, F.lit("00")))
-    return out.otherwise(s)
+        forms.append((r"^[0-9]{4}$", lambda s: F.concat_ws(":", pair(s, 1), pair(s, 3), F.lit("00"))))
+    return _rewritten(raw, [*forms, (r"^$", lambda s: F.lit(None).cast("string"))])
 
 
 def iso_date(text: Column) -> Column:

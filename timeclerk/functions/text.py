@@ -72,8 +72,12 @@ def ascii_digits(c: Column | str) -> Column:
 
 
 def is_decimal_text(c: Column | str) -> Column:
-    """True when the stripped value is an ASCII decimal number (no NaN, no exponent)."""
-    return F.coalesce(ustrip(c).rlike(DECIMAL_PATTERN), F.lit(False))
+    """True when the stripped value is an ASCII decimal number (no NaN, no exponent).
+
+    Nearly all numbers have nothing to strip, so the value is tried as it is first.
+    """
+    c = col_of(c)
+    return F.coalesce(c.rlike(DECIMAL_PATTERN) | F.btrim(c, F.lit(WHITESPACE_CHARS)).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
 def decimal_value(c: Column | str, precision: str = "decimal(38,6)") -> Column:
