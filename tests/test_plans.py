@@ -76,6 +76,15 @@ def test_swipes_of_overlapping_exports_are_shuffled_once_before_the_day(spark):
     assert [tuple(x) for x in days.first().time_counts] == [("08:00:00", 2), ("17:00:00", 1)]
 
 
+def test_swipes_are_not_counted_before_their_day_is_brought_together(spark):
+    day = dt.date(2025, 3, 3)
+    valid = spark.createDataFrame([("A1", day, "08:00:00"), ("A1", day, "08:00:00")], "account_id string, punch_date date, punch_time string")
+    days = punches.day_time_counts(valid)
+    before_shuffle = _plan(days).split("Exchange hashpartitioning")[1:]
+    assert len(before_shuffle) == 1 and "Aggregate" not in before_shuffle[0]
+    assert [tuple(x) for x in days.first().time_counts] == [("08:00:00", 2)]
+
+
 def test_headcount_estimate_bounds(spark):
     folder = data_dir("sf0.01")
     approx = {r.punch_date: r for r in swipe_queries.approx_daily_headcount(spark, folder).collect()}

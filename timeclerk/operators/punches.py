@@ -1,11 +1,10 @@
 """Integrate valid swipes into one row per account, day and shift class.
 
-Scale notes.  A shared contractor account can hold a tenth of all swipes, so
-an account-day's raw swipes aren't gathered in a single task unless a report
-merges exports and lists them all: swipes are first counted per (account, date,
-second) with map-side partial aggregation, which caps an account-day at 86,400
-distinct entries, and only those compact (time, count) pairs are shuffled to the
-account-day.  Scalar day statistics
+Scale notes.  A shared contractor account can hold a tenth of all swipes, but
+its swipes of one day are a small part of them.  So the swipes are shuffled by
+account and day, then counted per second, which caps an account-day at 86,400
+(time, count) pairs.  Counting before the shuffle would merge hardly any swipes,
+and its memory would grow with the files that a task reads.  Scalar day statistics
 (first, last, count) never build a list at all.  Roster lines join after the
 aggregation, as a size-checked broadcast.
 """
@@ -89,18 +88,18 @@ def day_time_counts(valid: DataFrame, merge_exports: bool = False) -> DataFrame:
 
     With `merge_exports`, a second counts as often as the export file that holds it most
     often.  A swipe found in two overlapping exports is then one swipe, while a real double
-    swipe stays two.  The swipes of an account's day are brought together first, so that all counting
-    and the day row itself need one shuffle.  The reports that merge exports list every swipe of a
-    day in its row anyway, and even a shared account's day is a small part of all swipes.
+    swipe stays two.  The swipes of an account's day are brought together first, so that all
+    counting and the day row itself need one shuffle.
     """
+    # With a number of its own, the shuffle's partitions aren't merged into a few whose counts take gigabytes.
+    partitions = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = [*DAY_KEY, "punch_time", *(["file"] if merge_exports else [])]
+    together = valid.select(columns).repartition(partitions, *DAY_KEY)
     if merge_exports:
-        # With a number of its own, the shuffle's partitions aren't merged into a few whose counts take gigabytes.
-        partitions = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        together = valid.select(*DAY_KEY, "punch_time", "file").repartition(partitions, *DAY_KEY)
         per_file = together.groupBy(*DAY_KEY, "punch_time", "file").agg(F.count(F.lit(1)).alias("swipes"))
         per_second = per_file.groupBy(*DAY_KEY, "punch_time").agg(F.max("swipes").alias("swipes"))
     else:
-        per_second = valid.groupBy(*DAY_KEY, "punch_time").agg(F.count(F.lit(1)).alias("swipes"))
+        per_second = together.groupBy(*DAY_KEY, "punch_time").agg(F.count(F.lit(1)).alias("swipes"))
     days = per_second.groupBy(*DAY_KEY).agg(
         F.sort_array(F.collect_list(F.struct("punch_time", "swipes"))).alias("time_counts"),
         F.sum("swipes").cast("int").alias("punch_count"),
